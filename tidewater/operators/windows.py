@@ -12,8 +12,8 @@ User functions come in three shapes:
   whole.
 * ``fold_windows``: a seed and an ordered step ``(acc, row) -> acc``; with a ``merge`` for
   partial accumulators it folds per input partition and merges the partials in order.
-* ``apply_to_windows``: a pandas function that sees every row of a window (streamed to it as
-  Arrow batches, so a large window does not have to fit in memory at once).
+* ``apply_to_windows``: a pandas function that sees every row of a window at once; many
+  windows share one call, and a window is never cut in two.
 """
 
 from __future__ import annotations
@@ -153,27 +153,79 @@ def fold_windows(
     return with_window_bounds(merged.select(WINDOW_START_US, *key_cols, result.alias(out_col)), size_ms)
 
 
+def _same_key(frame: pd.DataFrame, key: tuple) -> pd.Series:
+    """Rows of ``frame`` whose key columns equal ``key`` (nulls equal nulls)."""
+    same = pd.Series(True, index=frame.index)
+    for column, value in zip(frame.columns, key):
+        values = frame[column]
+        same &= (values.isna() & pd.isna(value)) if pd.isna(value) else (values == value)
+    return same
+
+
+def complete_groups(
+    batches: Iterator[pd.DataFrame], group_cols: list[str]
+) -> Iterator[pd.DataFrame]:
+    """Regroup batches of rows sorted by ``group_cols`` so no group is split between frames.
+
+    Only the last, possibly unfinished group of a batch is held back, so memory stays bounded by
+    one batch plus the largest group.
+    """
+    pending: list[pd.DataFrame] = []
+    pending_key: tuple | None = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        keys = batch[group_cols]
+        last_key = tuple(keys.iloc[-1])
+        in_last = _same_key(keys, last_key)
+        head, tail = batch[~in_last], batch[in_last]
+        if len(head):
+            yield pd.concat([*pending, head], ignore_index=True)
+            pending = [tail]
+        elif pending_key is not None and bool(_same_key(keys.iloc[:1], pending_key).iloc[0]):
+            pending.append(tail)
+        else:
+            if pending:
+                yield pd.concat(pending, ignore_index=True)
+            pending = [tail]
+        pending_key = last_key
+    if pending:
+        yield pd.concat(pending, ignore_index=True)
+
+
 def apply_to_windows(
     df: DataFrame,
     key_cols: Sequence[str],
     ts_col: str,
     size_ms: int,
     slide_ms: int,
-    fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run ``fn(key, batches)`` once per sliding window and key over all of its rows.
-
-    ``key`` is ``(window_start_us, *keys)``; ``batches`` yields the window's rows (``columns``,
-    default all) as pandas frames. Each row is copied into the ``size / slide`` windows holding
-    it; the function must return frames matching ``schema``.
+    """Run ``fn`` over the rows of every sliding window and key, each window whole in one call.
+
+    ``fn`` receives a pandas frame with ``_window_start_us`` (epoch microseconds), the key columns
+    and ``columns`` (default: all other columns), holding all rows of one or more complete
+    windows, and returns result rows matching ``schema``. Rows are copied into the
+    ``size / slide`` windows holding them, hash-partitioned by window and key, sorted, and
+    streamed through ``mapInPandas``: many windows share one Python call, and no window is ever
+    cut in two.
     """
     key_cols = list(key_cols)
-    columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols]
+    columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols and c != ts_col]
+    group_cols = [WINDOW_START_US, *key_cols]
     expanded = df.select(
         F.explode(_window_starts_of_pane(_pane_us(ts_col, slide_ms), size_ms, slide_ms)).alias(WINDOW_START_US),
         *key_cols,
         *[c for c in columns if c not in key_cols],
     )
-    return expanded.groupBy(WINDOW_START_US, *key_cols).applyInPandas(fn, schema)
+    arranged = expanded.repartition(*group_cols).sortWithinPartitions(*group_cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in complete_groups(batches, group_cols):
+            out = fn(frame)
+            if out is not None and len(out):
+                yield out
+
+    return arranged.mapInPandas(run, schema)

@@ -3,14 +3,12 @@ function that sees each window's rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.windows import apply_to_windows, reduce_windows, sliding_sum
+from ..operators.windows import WINDOW_START_US, apply_to_windows, reduce_windows, sliding_sum
 from ..sources.tables import read_table
 
 SIZE_MS = 2500
@@ -36,27 +34,22 @@ WINDOW_SUM_SCHEMA = T.StructType(
 
 
 def make_window_sum(size_ms: int):
-    """A window function that sums ``value`` and counts rows, reading the window batch by batch."""
-
-    def window_sum(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start_us, group_key = int(key[0]), int(key[1])
-        total, seen_value, rows = 0, False, 0
-        for batch in batches:
-            values = batch["value"]
-            rows += len(batch)
-            present = values.dropna()
-            if len(present):
-                seen_value = True
-                total += int(present.astype("int64").sum())
-        start = pd.Timestamp(start_us * 1000, unit="ns", tz="UTC")
-        end = start + pd.Timedelta(milliseconds=size_ms)
-        yield pd.DataFrame(
+    """A window function: per window and key, the sum of non-null ``value`` (null when every
+    value is null) and the number of rows, vectorised over all windows in the frame it gets."""
+
+    def window_sum(frame: pd.DataFrame) -> pd.DataFrame:
+        grouped = frame.groupby([WINDOW_START_US, "key"], sort=False)["value"]
+        out = pd.DataFrame(
+            {"value_sum": grouped.sum(min_count=1).astype("Int64"), "rows": grouped.size().astype("int64")}
+        ).reset_index()
+        start = pd.to_datetime(out[WINDOW_START_US], unit="us", utc=True)
+        return pd.DataFrame(
             {
-                "window_start": [start],
-                "window_end": [end],
-                "key": [group_key],
-                "value_sum": pd.array([total if seen_value else None], dtype="Int64"),
-                "rows": [rows],
+                "window_start": start,
+                "window_end": start + pd.Timedelta(milliseconds=size_ms),
+                "key": out["key"].astype("int64"),
+                "value_sum": out["value_sum"],
+                "rows": out["rows"],
             }
         )
 

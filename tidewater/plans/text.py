@@ -102,9 +102,12 @@ def windowed_token_total(spark: SparkSession, tables_dir: str, size_ms: int = 10
 
 
 # Normalised word counts in SQL: lower-case, split on runs of non-[A-Za-z0-9_], drop empties.
+# Full Unicode lower-casing turns U+0130 into "i" and a combining dot (U+0307), which splits the
+# word; the replace spells that mapping out for engines that use the simple one.
 WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS count
-FROM (SELECT unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) AS word FROM text_lines)
+FROM (SELECT unnest(regexp_split_to_array(lower(replace(value, chr(304), 'i' || chr(775))), '[^A-Za-z0-9_]+')) AS word
+      FROM text_lines)
 WHERE word <> ''
 GROUP BY word
 """
