@@ -88,3 +88,8 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) ->
     got, want = rows_of(df), sql_rows(con, sql)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def rows_from(rows) -> Counter:
+    """The same normalised multiset as ``rows_of``, from already collected rows."""
+    return Counter(tuple(_norm(v) for v in row) for row in rows)

@@ -40,7 +40,7 @@ def _flatten_window(df: DataFrame, *rest: str) -> DataFrame:
 
 
 def windowed_token_counts_stream(
-    lines: DataFrame, splitter: Callable[[Column], Column], size_ms: int, ts_col: str = "arrival_ts", delay: str = "0 seconds"
+    lines: DataFrame, splitter: Callable[[Column], Column], size_ms: int, ts_col: str = "arrival_ts", delay: str = "10 seconds"
 ) -> DataFrame:
     """Token counts per word in tumbling windows of ``ts_col``; each window is final when emitted
     in append mode."""
@@ -65,15 +65,17 @@ def token_total_stream(messages: DataFrame, splitter: Callable[[Column], Column]
 
 
 def edits_with_event_time(edits: DataFrame, bound: str = "3 seconds") -> DataFrame:
-    """Edits with ``event_ts`` from ``ts_ms``, a watermark ``bound`` behind it, each edit once."""
-    timed = edits.withColumn("event_ts", millis_to_timestamp("ts_ms"))
-    return timed.withWatermark("event_ts", bound).dropDuplicatesWithinWatermark(EDIT_KEY)
+    """Edits with ``event_ts`` from ``ts_ms`` and a watermark ``bound`` behind it."""
+    return edits.withColumn("event_ts", millis_to_timestamp("ts_ms")).withWatermark("event_ts", bound)
 
 
 def channel_edit_count_stream(edits: DataFrame, size_ms: int = 10_000, bound: str = "3 seconds") -> DataFrame:
     """Edits per channel in event-time windows; edits behind the watermark are dropped silently.
 
-    The number dropped is reported in the query progress as ``numRowsDroppedByWatermark``.
+    ``edits`` is the stream of landed edits (``edit_landing_writer`` keeps each edit once).
+    Deduplicating here instead would not do: a streaming deduplication discards every row whose
+    own event time is behind the watermark, even when its window is still open and would count
+    it. The number dropped is reported in the query progress as ``numRowsDroppedByWatermark``.
     """
     timed = edits_with_event_time(edits, bound)
     counts = timed.groupBy(F.window("event_ts", _ms(size_ms)).alias("w"), "channel").agg(F.count(F.lit(1)).alias("edits"))
@@ -89,8 +91,12 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-def user_byte_change_stream(edits: DataFrame, size_ms: int = 5000, delay: str = "0 seconds") -> DataFrame:
-    """Net bytes per editor in tumbling windows of arrival (processing) time."""
+def user_byte_change_stream(edits: DataFrame, size_ms: int = 5000, delay: str = "10 seconds") -> DataFrame:
+    """Net bytes per editor in tumbling windows of arrival (processing) time.
+
+    Repeated deliveries arrive together, so deduplicating within ``delay`` of arrival time
+    removes them; ``delay`` also bounds how out of order arrival times may be.
+    """
     distinct = edits.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(EDIT_KEY)
     sums = distinct.groupBy(F.window("arrival_ts", _ms(size_ms)).alias("w"), "user_name").agg(
         F.coalesce(F.sum(F.col("byte_diff").cast("bigint")), F.lit(0).cast("bigint")).alias("bytes")
@@ -98,7 +104,7 @@ def user_byte_change_stream(edits: DataFrame, size_ms: int = 5000, delay: str =
     return _flatten_window(sums, "user_name", "bytes")
 
 
-def sliding_key_sum_stream(values: DataFrame, size_ms: int = 2500, slide_ms: int = 500, delay: str = "0 seconds") -> DataFrame:
+def sliding_key_sum_stream(values: DataFrame, size_ms: int = 2500, slide_ms: int = 500, delay: str = "10 seconds") -> DataFrame:
     """Sums per key over sliding windows of arrival time."""
     windowed = values.withWatermark("arrival_ts", delay).groupBy(
         F.window("arrival_ts", _ms(size_ms), _ms(slide_ms)).alias("w"), "key"
