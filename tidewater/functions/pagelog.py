@@ -12,7 +12,7 @@ viewed as ``map<string, variant>`` so names can be matched ignoring case, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .timewin import millis_to_timestamp
@@ -39,36 +39,28 @@ def _is_null_or_missing(type_name: Column) -> Column:
     return type_name.isNull() | (type_name == F.lit("VOID"))
 
 
-def decode_page_view(value: Column | str) -> Column:
-    """Struct of the decoded fields and ``reject_reason`` (null when the body is decodable).
-
-    Fields: ``app_type``, ``page_name``, ``price``, ``province``, ``sex`` (as written, blanks
-    and case kept), ``event_time_ms`` (the ``time`` field) and ``reject_reason``.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(value)
-    fields = F.map_entries(F.try_variant_get(parsed, "$", "map<string,variant>"))
+def _field_matches(fields: Column, name: str) -> Column:
+    return F.filter(fields, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
 
-    def matches(name: str) -> Column:
-        return F.filter(fields, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
 
-    found = {name: matches(name) for name in PAGE_LOG_FIELDS}
-    raw = {name: F.get(found[name], 0)["value"] for name in PAGE_LOG_FIELDS}
-    kind = {name: F.schema_of_variant(raw[name]) for name in PAGE_LOG_FIELDS}
+def _decoded_struct(
+    value: Column, parsed: Column, fields: Column, raw: dict[str, Column], kind: dict[str, Column], count: dict[str, Column]
+) -> Column:
     duplicated = F.lit(False)
     for name in PAGE_LOG_FIELDS:
-        duplicated = duplicated | (F.size(found[name]) > F.lit(1))
+        duplicated = duplicated | (count[name] > F.lit(1))
 
     time_text = raw["time"].cast("string")
-    time_ok = time_text.rlike(INTEGER_TEXT)
-    event_time_ms = F.when(time_ok, time_text.try_cast("bigint"))
+    event_time_ms = F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint"))
 
     price_text = raw["price"].cast("string")
     price = (
         F.when(_is_number_type(kind["price"]), F.try_variant_get(raw["price"], "$", "double"))
         .when((kind["price"] == F.lit("STRING")) & price_text.rlike(NUMBER_TEXT), price_text.try_cast("double"))
     )
-    price_ok = _is_null_or_missing(kind["price"]) | (price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf"))))
+    price_ok = _is_null_or_missing(kind["price"]) | (
+        price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+    )
 
     strings_ok = F.lit(True)
     for name in STRING_FIELDS:
@@ -96,6 +88,55 @@ def decode_page_view(value: Column | str) -> Column:
     )
 
 
+def decode_page_view(value: Column | str) -> Column:
+    """Struct of the decoded fields and ``reject_reason`` (null when the body is decodable).
+
+    Fields: ``app_type``, ``page_name``, ``price``, ``province``, ``sex`` (as written, blanks
+    and case kept), ``event_time_ms`` (the ``time`` field) and ``reject_reason``. As a single
+    expression it re-evaluates shared parts; over large inputs use ``with_decoded_page_view``.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    parsed = F.try_parse_json(value)
+    fields = F.map_entries(F.try_variant_get(parsed, "$", "map<string,variant>"))
+    found = {name: _field_matches(fields, name) for name in PAGE_LOG_FIELDS}
+    raw = {name: F.get(found[name], 0)["value"] for name in PAGE_LOG_FIELDS}
+    kind = {name: F.schema_of_variant(raw[name]) for name in PAGE_LOG_FIELDS}
+    count = {name: F.size(found[name]) for name in PAGE_LOG_FIELDS}
+    return _decoded_struct(value, parsed, fields, raw, kind, count)
+
+
+def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str = "decoded") -> DataFrame:
+    """Add ``out_col``, the struct of ``decode_page_view``, computing each step once per row.
+
+    The body is parsed once, each known field is looked up once and typed once, in successive
+    projections; Catalyst keeps them apart because merging would repeat the expensive parts,
+    and a filter on the result is evaluated on the finished struct. Works on batch and
+    streaming frames.
+    """
+    staged = df.withColumn("_pv_parsed", F.try_parse_json(F.col(value_col)))
+    staged = staged.withColumn("_pv_fields", F.map_entries(F.try_variant_get("_pv_parsed", "$", "map<string,variant>")))
+    staged = staged.withColumns({f"_pv_found_{n}": _field_matches(F.col("_pv_fields"), n) for n in PAGE_LOG_FIELDS})
+    staged = staged.withColumns(
+        {
+            **{f"_pv_raw_{n}": F.get(F.col(f"_pv_found_{n}"), 0)["value"] for n in PAGE_LOG_FIELDS},
+            **{f"_pv_count_{n}": F.size(F.col(f"_pv_found_{n}")) for n in PAGE_LOG_FIELDS},
+        }
+    )
+    staged = staged.withColumns({f"_pv_kind_{n}": F.schema_of_variant(F.col(f"_pv_raw_{n}")) for n in PAGE_LOG_FIELDS})
+    decoded = _decoded_struct(
+        F.col(value_col),
+        F.col("_pv_parsed"),
+        F.col("_pv_fields"),
+        {n: F.col(f"_pv_raw_{n}") for n in PAGE_LOG_FIELDS},
+        {n: F.col(f"_pv_kind_{n}") for n in PAGE_LOG_FIELDS},
+        {n: F.col(f"_pv_count_{n}") for n in PAGE_LOG_FIELDS},
+    )
+    kept = [c for c in staged.columns if not c.startswith("_pv_")]
+    # A one-element explode is a generator: filters on the decoded fields stay above it instead
+    # of being pushed down with the whole decoding inlined into them.
+    return staged.select(*kept, F.explode(F.array(decoded)).alias(out_col))
+
+
 def encode_page_view(
     app_type: Column | str = "app_type",
     page_name: Column | str = "page_name",

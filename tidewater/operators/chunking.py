@@ -32,11 +32,15 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, 4 * shuffle_partitions(df.sparkSession))
 
 
-def with_order_chunk(df: DataFrame, order_col: str, chunks: int | None = None) -> DataFrame:
+def with_order_chunk(
+    df: DataFrame, order_col: str, chunks: int | None = None, sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``_chunk`` (int, increasing with ``order_col``); ties share a chunk.
 
-    Runs one sampling job (``approxQuantile``) to place the boundaries. The number of chunks,
-    and so the size of any per-chunk table, is at most ``chunks``.
+    Runs one sampling job (``approxQuantile``) to place the boundaries, over ``sample`` when
+    given: any frame with ``order_col`` distributed like ``df``'s, such as the raw table before
+    an expensive decoding step. The number of chunks, and so the size of any per-chunk table,
+    is at most ``chunks``.
     """
     chunks = chunks or default_chunks(df)
     numeric = "_order_numeric"
@@ -45,7 +49,10 @@ def with_order_chunk(df: DataFrame, order_col: str, chunks: int | None = None) -
     if chunks > 1:
         probabilities = [i / chunks for i in range(1, chunks)]
         relative_error = max(0.25 / chunks, 1e-4)
-        quantiles = with_num.approxQuantile(numeric, probabilities, relative_error)
+        source = sample if sample is not None else df
+        quantiles = source.select(_numeric(source, order_col).alias(numeric)).approxQuantile(
+            numeric, probabilities, relative_error
+        )
         splits = sorted({q for q in quantiles if q is not None and not math.isnan(q)})
     if not splits:
         splits = [0.0]

@@ -15,7 +15,9 @@ input: a window closes once the watermark passes its end, and records for it are
 The running maximum is a prefix scan over the arrival order, computed without a global sort:
 rows are cut into contiguous chunks (``operators.chunking``), each chunk scans its own rows in a
 window partitioned by chunk, and the maxima of all earlier chunks come from a per-chunk table
-whose size is bounded by the chunk count, which is broadcast back.
+whose size is bounded by the chunk count, which is broadcast back. The chunked records are
+checkpointed once to the session's checkpoint folder, so the scan and the per-chunk table read
+the same materialised rows instead of recomputing their (often costly) lineage twice.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timewin import window_start_ms
+from ..session import checkpoint_dir
 from .chunking import CHUNK, with_order_chunk
 
 ON_TIME = "on_time"
@@ -50,15 +53,22 @@ def label_late_records(
     bound_ms: int = 3000,
     window_ms: int = 10_000,
     chunks: int | None = None,
+    boundary_sample: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``watermark_ms`` and ``status`` to every row of ``records``.
 
     ``records`` holds one row per record; ``order_cols`` give the arrival order and must be
     unique together; ``event_col`` is the event time in epoch ms. The first order column must
-    be a timestamp or a number (it places the chunk boundaries).
+    be a timestamp or a number (it places the chunk boundaries, sampled from
+    ``boundary_sample`` when given). With ``materialize`` the chunked records are checkpointed
+    (an eager job) before the two passes over them.
     """
     order_cols = list(order_cols)
-    chunked = with_order_chunk(records, order_cols[0], chunks)
+    chunked = with_order_chunk(records, order_cols[0], chunks, boundary_sample)
+    if materialize:
+        checkpoint_dir(records.sparkSession)
+        chunked = chunked.checkpoint(eager=True)
     event = F.col(event_col)
 
     earlier_in_chunk = Window.partitionBy(CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)

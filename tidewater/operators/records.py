@@ -11,9 +11,14 @@ MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def distinct_records(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``; the feeds repeat a record only as an identical copy.
+    """One row per ``key``, for feeds that repeat a record only as an identical copy.
 
-    Planned as a partial aggregate before the shuffle, so a record delivered many times is
-    collapsed on the map side and its copies never travel together.
+    Because copies agree in every column, removing identical rows removes the copies. That plans
+    as a hash aggregate on the whole row with a partial aggregate before the shuffle, so a record
+    delivered many times is collapsed on the map side; ``dropDuplicates(key)`` would keep the
+    first of each other column, which Spark can only plan as a sort-based aggregate.
+    ``key`` names the identity the result is unique on.
     """
-    return df.dropDuplicates(list(key))
+    if not key:
+        raise ValueError("a record key is required")
+    return df.distinct()

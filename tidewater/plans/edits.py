@@ -35,6 +35,10 @@ def distinct_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(read_table(spark, tables_dir, "edit_events"), EDIT_KEY)
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "edit_events").select("arrival_ts")
+
+
 def net_bytes_per_user(edits: DataFrame, size_ms: int = 5000) -> DataFrame:
     """``window_start``, ``window_end``, ``user_name``, ``bytes`` per tumbling window of arrival."""
     windowed = tumbling_window_start(edits, "arrival_ts", size_ms)
@@ -55,14 +59,18 @@ def user_byte_change_messages(spark: SparkSession, tables_dir: str, size_ms: int
     return sums.select("window_start", "window_end", "user_name", pair_text("user_name", "bytes").alias("message"))
 
 
-def label_edit_lateness(edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000) -> DataFrame:
+def label_edit_lateness(
+    edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000, boundary_sample: DataFrame | None = None
+) -> DataFrame:
     """Every distinct edit with the watermark it met on arrival and its late status."""
-    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms)
+    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms, boundary_sample=boundary_sample)
 
 
 def channel_edit_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit labelled on_time, late_kept or dropped under a 3 s bound and 10 s windows."""
-    labelled = label_edit_lateness(distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"))
+    labelled = label_edit_lateness(
+        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+    )
     return labelled.select("edit_id", "channel", "ts_ms", "watermark_ms", "status")
 
 
@@ -81,14 +89,18 @@ def count_per_event_window(labelled: DataFrame, key_col: str, event_col: str, wi
 def channel_edit_count(spark: SparkSession, tables_dir: str, window_ms: int = 10_000) -> DataFrame:
     """Edits per channel in 10 s event-time windows; edits arriving after their window closed
     under the 3 s watermark are left out."""
-    labelled = label_edit_lateness(distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"))
+    labelled = label_edit_lateness(
+        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+    )
     return count_per_event_window(labelled, "channel", "ts_ms", window_ms, "edits")
 
 
 def watermark_drop_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many edits the windowed channel count drops as too late: one row of
     ``edits`` (distinct edits), ``counted`` and ``dropped``."""
-    labelled = label_edit_lateness(distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "ts_ms"))
+    labelled = label_edit_lateness(
+        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+    )
     return labelled.agg(
         F.count(F.lit(1)).alias("edits"),
         F.count_if(F.col("status") != F.lit(DROPPED)).alias("counted"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.pagelog import decode_page_view, encode_page_view, page_view_columns
+from ..functions.pagelog import encode_page_view, page_view_columns, with_decoded_page_view
 from ..operators.lateness import DROPPED, label_late_records
 from ..operators.records import MESSAGE_KEY, distinct_records
 from ..sources.tables import read_table
@@ -22,7 +22,7 @@ REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "value", "rea
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Attach the decoded struct ``decoded`` to every message (batch or stream)."""
-    return messages.withColumn("decoded", decode_page_view("value"))
+    return with_decoded_page_view(messages, "value", "decoded")
 
 
 def page_views(decoded: DataFrame) -> DataFrame:
@@ -59,15 +59,21 @@ def page_log_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.select("kafka_partition", "kafka_offset", encode_page_view().alias("message"))
 
 
-def label_page_view_lateness(views: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000) -> DataFrame:
-    return label_late_records(views, MESSAGE_ARRIVAL_ORDER, "event_time_ms", bound_ms, window_ms)
+def label_page_view_lateness(
+    views: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000, boundary_sample: DataFrame | None = None
+) -> DataFrame:
+    """Every page view with the watermark it met on arrival and its late status."""
+    return label_late_records(
+        views, MESSAGE_ARRIVAL_ORDER, "event_time_ms", bound_ms, window_ms, boundary_sample=boundary_sample
+    )
 
 
 def _labelled_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = page_log_ingest(spark, tables_dir).select(
         "kafka_partition", "kafka_offset", "arrival_ts", "province", "event_time_ms"
     )
-    return label_page_view_lateness(views)
+    arrivals = read_table(spark, tables_dir, "page_log_msgs").select("arrival_ts")
+    return label_page_view_lateness(views, boundary_sample=arrivals)
 
 
 def page_log_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def tick_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_late_records(valid_ticks(_parsed(spark, tables_dir)), MESSAGE_ARRIVAL_ORDER, "ts_ms")
+    arrivals = read_table(spark, tables_dir, "tick_msgs").select("arrival_ts")
+    return label_late_records(valid_ticks(_parsed(spark, tables_dir)), MESSAGE_ARRIVAL_ORDER, "ts_ms", boundary_sample=arrivals)
 
 
 def watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
