@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def distinct_records(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``, for feeds that repeat a record only as an identical copy.
+def distinct_records(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` with ``key`` and ``columns`` (default: all columns), for feeds that
+    repeat a record only as an identical copy.
 
-    Because copies agree in every column, removing identical rows removes the copies. That plans
-    as a hash aggregate on the whole row with a partial aggregate before the shuffle, so a record
-    delivered many times is collapsed on the map side; ``dropDuplicates(key)`` would keep the
-    first of each other column, which Spark can only plan as a sort-based aggregate.
-    ``key`` names the identity the result is unique on.
+    Because copies agree in every column, removing identical rows of (key, columns) removes the
+    copies, and only the columns a job needs are read and shuffled. That plans as a hash
+    aggregate with a partial aggregate before the shuffle, so a record delivered many times is
+    collapsed on the map side; ``dropDuplicates(key)`` would keep the first of each other column,
+    which Spark can only plan as a sort-based aggregate.
     """
+    key = list(key)
     if not key:
         raise ValueError("a record key is required")
+    if columns is not None:
+        df = df.select(*key, *[c for c in columns if c not in key])
     return df.distinct()

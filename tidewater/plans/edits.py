@@ -31,8 +31,9 @@ def edit_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_edits(read_table(spark, tables_dir, "edit_events"))
 
 
-def distinct_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, tables_dir, "edit_events"), EDIT_KEY)
+def distinct_edits(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Each edit once, with ``edit_id`` and ``columns`` (default all)."""
+    return distinct_records(read_table(spark, tables_dir, "edit_events"), EDIT_KEY, columns)
 
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def net_bytes_per_user(edits: DataFrame, size_ms: int = 5000) -> DataFrame:
 
 def user_byte_change(spark: SparkSession, tables_dir: str, size_ms: int = 5000) -> DataFrame:
     """Net bytes changed per editor in tumbling windows of edit arrival time."""
-    return net_bytes_per_user(distinct_edits(spark, tables_dir), size_ms)
+    return net_bytes_per_user(distinct_edits(spark, tables_dir, ["arrival_ts", "user_name", "byte_diff"]), size_ms)
 
 
 def user_byte_change_messages(spark: SparkSession, tables_dir: str, size_ms: int = 5000) -> DataFrame:
@@ -69,7 +70,7 @@ def label_edit_lateness(
 def channel_edit_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit labelled on_time, late_kept or dropped under a 3 s bound and 10 s windows."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
     )
     return labelled.select("edit_id", "channel", "ts_ms", "watermark_ms", "status")
 
@@ -90,7 +91,7 @@ def channel_edit_count(spark: SparkSession, tables_dir: str, window_ms: int = 10
     """Edits per channel in 10 s event-time windows; edits arriving after their window closed
     under the 3 s watermark are left out."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "channel", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
     )
     return count_per_event_window(labelled, "channel", "ts_ms", window_ms, "edits")
 
@@ -99,7 +100,7 @@ def watermark_drop_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many edits the windowed channel count drops as too late: one row of
     ``edits`` (distinct edits), ``counted`` and ``dropped``."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir).select("edit_id", "arrival_ts", "ts_ms"), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
     )
     return labelled.agg(
         F.count(F.lit(1)).alias("edits"),
@@ -114,7 +115,7 @@ def custom_window_fold(spark: SparkSession, tables_dir: str, size_ms: int = 5000
     The step adds an edit's ``byte_diff`` (null adds nothing) to a 64-bit accumulator; partial
     folds from different partitions merge by addition. The result equals ``user_byte_change``.
     """
-    edits = distinct_edits(spark, tables_dir)
+    edits = distinct_edits(spark, tables_dir, ["arrival_ts", "user_name", "byte_diff"])
     folded = fold_windows(
         edits,
         key_cols=["user_name"],

@@ -39,23 +39,38 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def decoded_page_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_messages(distinct_records(read_table(spark, tables_dir, "page_log_msgs"), MESSAGE_KEY))
+def distinct_page_views(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Each decodable record once, as a page view with ``columns`` (default all).
+
+    Messages are decoded before repeated deliveries are removed: copies decode to identical
+    rows, so deduplicating the narrow decoded rows gives the same result while the shuffle
+    carries only the fields a job uses, not the message bodies.
+    """
+    columns = columns or [c for c in PAGE_VIEW_COLUMNS if c not in ("kafka_partition", "kafka_offset")]
+    decoded = decode_messages(read_table(spark, tables_dir, "page_log_msgs"))
+    views = decoded.where(F.col("decoded.reject_reason").isNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "arrival_ts", *page_view_columns("decoded")
+    )
+    return distinct_records(views, MESSAGE_KEY, columns).drop("topic")
 
 
 def page_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed page views, one per distinct decodable message."""
-    return page_views(decoded_page_log(spark, tables_dir))
+    return distinct_page_views(spark, tables_dir).select(*PAGE_VIEW_COLUMNS)
 
 
 def page_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: distinct messages that cannot be decoded, with a reason."""
-    return rejected_messages(decoded_page_log(spark, tables_dir))
+    decoded = decode_messages(read_table(spark, tables_dir, "page_log_msgs"))
+    rejected = decoded.where(F.col("decoded.reject_reason").isNotNull()).select(
+        *MESSAGE_KEY, "arrival_ts", "value", F.col("decoded.reject_reason").alias("reason")
+    )
+    return distinct_records(rejected, MESSAGE_KEY).select(*REJECT_COLUMNS)
 
 
 def page_log_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page view re-encoded as canonical JSON, ready to publish without a message key."""
-    views = page_log_ingest(spark, tables_dir)
+    views = distinct_page_views(spark, tables_dir, ["app_type", "page_name", "price", "province", "sex", "event_time_ms"])
     return views.select("kafka_partition", "kafka_offset", encode_page_view().alias("message"))
 
 
@@ -69,9 +84,7 @@ def label_page_view_lateness(
 
 
 def _labelled_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views = page_log_ingest(spark, tables_dir).select(
-        "kafka_partition", "kafka_offset", "arrival_ts", "province", "event_time_ms"
-    )
+    views = distinct_page_views(spark, tables_dir, ["arrival_ts", "province", "event_time_ms"])
     arrivals = read_table(spark, tables_dir, "page_log_msgs").select("arrival_ts")
     return label_page_view_lateness(views, boundary_sample=arrivals)
 
@@ -89,7 +102,7 @@ def province_window_count(spark: SparkSession, tables_dir: str, window_ms: int =
 
 def province_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time views per province, however late, with the grand total in every row."""
-    views = page_log_ingest(spark, tables_dir).select("province")
+    views = distinct_page_views(spark, tables_dir, ["province"])
     total = views.select(F.count(F.lit(1))).scalar()
     return views.groupBy("province").agg(F.count(F.lit(1)).alias("views")).select(
         "province", "views", total.alias("total_views")

@@ -27,19 +27,28 @@ def valid_ticks(parsed: DataFrame) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_ticks(distinct_records(read_table(spark, tables_dir, "tick_msgs"), MESSAGE_KEY))
+    return parse_ticks(read_table(spark, tables_dir, "tick_msgs"))
 
 
 def tick_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tick messages that cannot be parsed, unchanged, with the reason."""
-    return _parsed(spark, tables_dir).where(F.col("parsed.reject_reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "arrival_ts", "value", F.col("parsed.reject_reason").alias("reason")
+    rejected = _parsed(spark, tables_dir).where(F.col("parsed.reject_reason").isNotNull()).select(
+        *MESSAGE_KEY, "arrival_ts", "value", F.col("parsed.reject_reason").alias("reason")
     )
+    return distinct_records(rejected, MESSAGE_KEY).select("kafka_partition", "kafka_offset", "arrival_ts", "value", "reason")
+
+
+def distinct_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed tick once (parsed before deduplication, so only key and time are shuffled)."""
+    parsed = _parsed(spark, tables_dir).where(F.col("parsed.reject_reason").isNull()).select(
+        *MESSAGE_KEY, "arrival_ts", F.col("parsed.key").alias("key"), F.col("parsed.ts_ms").alias("ts_ms")
+    )
+    return distinct_records(parsed, MESSAGE_KEY).drop("topic")
 
 
 def _labelled_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrivals = read_table(spark, tables_dir, "tick_msgs").select("arrival_ts")
-    return label_late_records(valid_ticks(_parsed(spark, tables_dir)), MESSAGE_ARRIVAL_ORDER, "ts_ms", boundary_sample=arrivals)
+    return label_late_records(distinct_ticks(spark, tables_dir), MESSAGE_ARRIVAL_ORDER, "ts_ms", boundary_sample=arrivals)
 
 
 def watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
