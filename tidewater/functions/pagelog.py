@@ -108,28 +108,31 @@ def decode_page_view(value: Column | str) -> Column:
 def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``, the struct of ``decode_page_view``, computing each step once per row.
 
-    The body is parsed once, each known field is looked up once and typed once, in successive
-    projections; Catalyst keeps them apart because merging would repeat the expensive parts,
-    and a filter on the result is evaluated on the finished struct. Works on batch and
-    streaming frames.
+    The body is parsed once; field names are lower-cased once into a map (a name given twice
+    in different case is a reject, detected before the map is built); each known field is then
+    one map lookup. Successive projections keep these steps apart, because merging them would
+    repeat the expensive parts, and a filter on the result is evaluated on the finished struct.
+    Works on batch and streaming frames.
     """
     staged = df.withColumn("_pv_parsed", F.try_parse_json(F.col(value_col)))
-    staged = staged.withColumn("_pv_fields", F.map_entries(F.try_variant_get("_pv_parsed", "$", "map<string,variant>")))
-    staged = staged.withColumns({f"_pv_found_{n}": _field_matches(F.col("_pv_fields"), n) for n in PAGE_LOG_FIELDS})
-    staged = staged.withColumns(
-        {
-            **{f"_pv_raw_{n}": F.get(F.col(f"_pv_found_{n}"), 0)["value"] for n in PAGE_LOG_FIELDS},
-            **{f"_pv_count_{n}": F.size(F.col(f"_pv_found_{n}")) for n in PAGE_LOG_FIELDS},
-        }
+    staged = staged.withColumn("_pv_object", F.try_variant_get("_pv_parsed", "$", "map<string,variant>"))
+    staged = staged.withColumn("_pv_names", F.transform(F.map_keys("_pv_object"), lambda k: F.lower(k)))
+    staged = staged.withColumn(
+        "_pv_twice", F.coalesce(F.size(F.array_distinct("_pv_names")) < F.size("_pv_names"), F.lit(False))
     )
+    staged = staged.withColumn(
+        "_pv_fields", F.when(~F.col("_pv_twice"), F.map_from_arrays("_pv_names", F.map_values("_pv_object")))
+    )
+    staged = staged.withColumns({f"_pv_raw_{n}": F.col("_pv_fields").getItem(n.lower()) for n in PAGE_LOG_FIELDS})
     staged = staged.withColumns({f"_pv_kind_{n}": F.schema_of_variant(F.col(f"_pv_raw_{n}")) for n in PAGE_LOG_FIELDS})
+    twice = F.when(F.col("_pv_twice"), F.lit(2)).otherwise(F.lit(1))
     decoded = _decoded_struct(
         F.col(value_col),
         F.col("_pv_parsed"),
-        F.col("_pv_fields"),
+        F.col("_pv_object"),
         {n: F.col(f"_pv_raw_{n}") for n in PAGE_LOG_FIELDS},
         {n: F.col(f"_pv_kind_{n}") for n in PAGE_LOG_FIELDS},
-        {n: F.col(f"_pv_count_{n}") for n in PAGE_LOG_FIELDS},
+        {n: twice for n in PAGE_LOG_FIELDS},
     )
     kept = [c for c in staged.columns if not c.startswith("_pv_")]
     # A one-element explode is a generator: filters on the decoded fields stay above it instead

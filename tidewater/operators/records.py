@@ -26,3 +26,16 @@ def distinct_records(df: DataFrame, key: Sequence[str], columns: Sequence[str] |
     if columns is not None:
         df = df.select(*key, *[c for c in columns if c not in key])
     return df.distinct()
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it has fewer partitions.
+
+    Per-row work such as JSON decoding is CPU-bound; an input stored as a single large block
+    would otherwise be decoded by one task. Inputs that already have enough partitions (any
+    large, multi-file table) are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

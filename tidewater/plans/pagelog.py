@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.pagelog import encode_page_view, page_view_columns, with_decoded_page_view
 from ..operators.lateness import DROPPED, label_late_records
-from ..operators.records import MESSAGE_KEY, distinct_records
+from ..operators.records import MESSAGE_KEY, distinct_records, spread_for_cpu
 from ..sources.tables import read_table
 from .edits import count_per_event_window
 
@@ -47,7 +47,7 @@ def distinct_page_views(spark: SparkSession, tables_dir: str, columns: list[str]
     carries only the fields a job uses, not the message bodies.
     """
     columns = columns or [c for c in PAGE_VIEW_COLUMNS if c not in ("kafka_partition", "kafka_offset")]
-    decoded = decode_messages(read_table(spark, tables_dir, "page_log_msgs"))
+    decoded = decode_messages(spread_for_cpu(read_table(spark, tables_dir, "page_log_msgs")))
     views = decoded.where(F.col("decoded.reject_reason").isNull()).select(
         "topic", "kafka_partition", "kafka_offset", "arrival_ts", *page_view_columns("decoded")
     )
@@ -61,7 +61,7 @@ def page_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: distinct messages that cannot be decoded, with a reason."""
-    decoded = decode_messages(read_table(spark, tables_dir, "page_log_msgs"))
+    decoded = decode_messages(spread_for_cpu(read_table(spark, tables_dir, "page_log_msgs")))
     rejected = decoded.where(F.col("decoded.reject_reason").isNotNull()).select(
         *MESSAGE_KEY, "arrival_ts", "value", F.col("decoded.reject_reason").alias("reason")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.ticks import parse_tick
 from ..functions.timewin import millis_to_timestamp
 from ..operators.lateness import label_late_records
-from ..operators.records import MESSAGE_KEY, distinct_records
+from ..operators.records import MESSAGE_KEY, distinct_records, spread_for_cpu
 from ..sources.tables import read_table
 from .edits import count_per_event_window
 from .pagelog import MESSAGE_ARRIVAL_ORDER
@@ -27,7 +27,7 @@ def valid_ticks(parsed: DataFrame) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_ticks(read_table(spark, tables_dir, "tick_msgs"))
+    return parse_ticks(spread_for_cpu(read_table(spark, tables_dir, "tick_msgs")))
 
 
 def tick_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
