@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,28 @@ def test_many_rows_at_one_instant(spark):
     )
     got = {r.seq: (r.watermark_ms, r.status) for r in label_late_records(df, ["arrival", "seq"], "event_ms", chunks=16).collect()}
     assert got == brute_force(rows)
+
+
+def test_chunks_follow_the_order_and_split_a_burst(spark):
+    from tidewater.operators.chunking import CHUNK, with_order_chunk
+
+    # a third of the rows arrive at one instant, spread over two partitions; one partition has a null offset
+    rows = [(t, t % 2, t) for t in range(0, 1200)]
+    rows += [(5000, p, o) for p in (0, 1) for o in range(300)] + [(5000, None, 7)]
+    df = spark.createDataFrame(rows, "arrival long, part int, offset long")
+    got = with_order_chunk(df, ["arrival", "part", "offset"], chunks=12).collect()
+    ordered = sorted(got, key=lambda r: (r.arrival, -1 if r.part is None else r.part, r.offset))
+    ids = [r[CHUNK] for r in ordered]
+    assert ids == sorted(ids)
+    burst = [r[CHUNK] for r in got if r.arrival == 5000]
+    assert len(set(burst)) >= 3
+    assert max(Counter(burst).values()) <= 300
+
+
+def test_burst_is_labelled_exactly(spark):
+    rows = [(seq, 5000 + (seq * 7919) % 20_000) for seq in range(1500)]
+    df = spark.createDataFrame(rows, "seq long, event_ms long").withColumn(
+        "arrival", F.when(F.col("seq").between(500, 999), F.lit(500)).otherwise(F.col("seq"))
+    )
+    got = {r.seq: (r.watermark_ms, r.status) for r in label_late_records(df, ["arrival", "seq"], "event_ms", chunks=9).collect()}
+    assert got == brute_force(rows)

@@ -36,9 +36,6 @@ def distinct_edits(spark: SparkSession, tables_dir: str, columns: list[str] | No
     return distinct_records(read_table(spark, tables_dir, "edit_events"), EDIT_KEY, columns)
 
 
-def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "edit_events").select("arrival_ts")
-
 
 def net_bytes_per_user(edits: DataFrame, size_ms: int = 5000) -> DataFrame:
     """``window_start``, ``window_end``, ``user_name``, ``bytes`` per tumbling window of arrival."""
@@ -61,16 +58,16 @@ def user_byte_change_messages(spark: SparkSession, tables_dir: str, size_ms: int
 
 
 def label_edit_lateness(
-    edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000, boundary_sample: DataFrame | None = None
+    edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000
 ) -> DataFrame:
     """Every distinct edit with the watermark it met on arrival and its late status."""
-    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms, boundary_sample=boundary_sample)
+    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms)
 
 
 def channel_edit_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit labelled on_time, late_kept or dropped under a 3 s bound and 10 s windows."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"])
     )
     return labelled.select("edit_id", "channel", "ts_ms", "watermark_ms", "status")
 
@@ -91,7 +88,7 @@ def channel_edit_count(spark: SparkSession, tables_dir: str, window_ms: int = 10
     """Edits per channel in 10 s event-time windows; edits arriving after their window closed
     under the 3 s watermark are left out."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"])
     )
     return count_per_event_window(labelled, "channel", "ts_ms", window_ms, "edits")
 
@@ -100,7 +97,7 @@ def watermark_drop_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many edits the windowed channel count drops as too late: one row of
     ``edits`` (distinct edits), ``counted`` and ``dropped``."""
     labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "ts_ms"]), boundary_sample=_arrivals(spark, tables_dir)
+        distinct_edits(spark, tables_dir, ["arrival_ts", "ts_ms"])
     )
     return labelled.agg(
         F.count(F.lit(1)).alias("edits"),

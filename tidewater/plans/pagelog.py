@@ -75,18 +75,17 @@ def page_log_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_page_view_lateness(
-    views: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000, boundary_sample: DataFrame | None = None
+    views: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000
 ) -> DataFrame:
     """Every page view with the watermark it met on arrival and its late status."""
     return label_late_records(
-        views, MESSAGE_ARRIVAL_ORDER, "event_time_ms", bound_ms, window_ms, boundary_sample=boundary_sample
+        views, MESSAGE_ARRIVAL_ORDER, "event_time_ms", bound_ms, window_ms
     )
 
 
 def _labelled_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = distinct_page_views(spark, tables_dir, ["arrival_ts", "province", "event_time_ms"])
-    arrivals = read_table(spark, tables_dir, "page_log_msgs").select("arrival_ts")
-    return label_page_view_lateness(views, boundary_sample=arrivals)
+    return label_page_view_lateness(views)
 
 
 def page_log_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,8 +47,7 @@ def distinct_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    arrivals = read_table(spark, tables_dir, "tick_msgs").select("arrival_ts")
-    return label_late_records(distinct_ticks(spark, tables_dir), MESSAGE_ARRIVAL_ORDER, "ts_ms", boundary_sample=arrivals)
+    return label_late_records(distinct_ticks(spark, tables_dir), MESSAGE_ARRIVAL_ORDER, "ts_ms")
 
 
 def watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
