@@ -27,7 +27,7 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out_col``: 64-bit sum of ``value_col`` over rows of the same key up to this row.
 
-    ``order_col`` must be unique. Null keys form one group. Null values add nothing.
+    ``order_col`` must be unique within a key. Null keys form one group. Null values add nothing.
     """
     key_cols = list(key_cols)
     chunked = with_order_chunk(df, order_col, chunks)

@@ -3,7 +3,7 @@ snapshot with the grand total."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formats import map_text
@@ -23,13 +23,13 @@ def totals_per_batch(sales: DataFrame, trigger_ms: int) -> DataFrame:
     the batch's amount and the category's running total at the end of the batch."""
     batches = tumbling_window_start(sales, "arrival_ts", trigger_ms)
     per_batch = batches.groupBy(WINDOW_START_US, "category").agg(F.sum(F.col("amount").cast("bigint")).alias("batch_amount"))
-    so_far = Window.partitionBy("category").orderBy(WINDOW_START_US).rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(
+    totals = running_sum(per_batch, ["category"], WINDOW_START_US, "batch_amount", "running_total")
+    return totals.select(
         F.timestamp_micros(WINDOW_START_US).alias("batch_start"),
         F.timestamp_micros(F.col(WINDOW_START_US) + F.lit(trigger_ms * 1000)).alias("batch_end"),
         "category",
         "batch_amount",
-        F.sum("batch_amount").over(so_far).alias("running_total"),
+        "running_total",
     )
 
 
