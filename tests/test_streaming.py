@@ -178,3 +178,36 @@ def test_sliding_stream_equals_batch(spark, odd, tmp_path):
     frame = jobs.sliding_key_sum_stream(table_stream(spark, odd, "keyed_values"))
     _, batches = collect_batches(frame, "complete", str(tmp_path / "ck"))
     assert rows_from(batches[-1][1]) == rows_of(keyed.sliding_key_sum(spark, odd))
+
+
+def test_tick_landing_splits_parsed_and_rejected(spark, odd, tmp_path):
+    from tidewater.plans import ticks
+
+    ticks_path, rejects_path = str(tmp_path / "ticks"), str(tmp_path / "rejects")
+    writer = jobs.tick_landing_writer(table_stream(spark, odd, "tick_msgs"), ticks_path, rejects_path)
+    run_available(writer, str(tmp_path / "ck"))
+    landed = spark.read.parquet(ticks_path).drop("batch_id")
+    rejects = spark.read.parquet(rejects_path).drop("batch_id")
+    want = ticks.distinct_ticks(spark, odd)
+    assert rows_of(landed.select(*want.columns)) == rows_of(want)
+    assert rows_of(rejects.select(*pagelog.REJECT_COLUMNS)) == rows_of(ticks.tick_line_rejects(spark, odd))
+
+
+def test_province_counts_from_landed_views(spark, odd, tmp_path):
+    views_path, rejects_path = str(tmp_path / "views"), str(tmp_path / "rejects")
+    run_available(jobs.page_log_landing_writer(table_stream(spark, odd, "page_log_msgs"), views_path, rejects_path), str(tmp_path / "ck1"))
+    landed_schema = spark.read.parquet(views_path).schema
+    views = folder_stream(spark, views_path, landed_schema)
+    _, batches = collect_batches(jobs.province_window_count_stream(views), "complete", str(tmp_path / "ck2"))
+    streamed = {(r.window_start, r.province): r.views for r in batches[-1][1]}
+    all_views = pagelog.page_log_ingest(spark, odd)
+    want = Counter(
+        (r.event_ts.replace(microsecond=0, second=r.event_ts.second - r.event_ts.second % 10), r.province)
+        for r in all_views.collect()
+    )
+    assert streamed == dict(want)
+    snapshots = []
+    writer = jobs.province_snapshot_writer(folder_stream(spark, views_path, landed_schema), lambda i, rows: snapshots.append(rows.collect()))
+    run_available(writer, str(tmp_path / "ck3"))
+    final = {r.province: (r.views, r.total_views) for r in snapshots[-1]}
+    assert final == {r.province: (r.views, r.total_views) for r in pagelog.province_running_count(spark, odd).collect()}
