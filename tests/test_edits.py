@@ -64,3 +64,9 @@ def test_landing_is_rerunnable(spark, odd, tmp_path):
     insert_new_rows(landed, target, ["edit_id"])
     table = spark.read.parquet(target).select(*landed.columns)
     assert rows_of(table) == rows_of(landed)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bot_edit_share_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(edits.bot_edit_share(spark, tables), duck(tables), edits.BOT_EDIT_SHARE_SQL)

@@ -128,6 +128,21 @@ def custom_window_fold(spark: SparkSession, tables_dir: str, size_ms: int = 5000
     return folded.select("window_start", "window_end", "user_name", "bytes")
 
 
+def bot_edit_share(spark: SparkSession, tables_dir: str, size_ms: int = 60_000) -> DataFrame:
+    """Per channel and minute of arrival: edits, edits by bots, and net bytes by bots and by
+    everyone else (null byte changes add nothing)."""
+    edits = distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "is_bot", "byte_diff"])
+    windowed = tumbling_window_start(edits, "arrival_ts", size_ms)
+    change = F.coalesce(F.col("byte_diff").cast("bigint"), F.lit(0).cast("bigint"))
+    counts = windowed.groupBy(WINDOW_START_US, "channel").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count_if(F.col("is_bot")).alias("bot_edits"),
+        F.sum(F.when(F.col("is_bot"), change).otherwise(F.lit(0).cast("bigint"))).alias("bot_bytes"),
+        F.sum(F.when(F.col("is_bot"), F.lit(0).cast("bigint")).otherwise(change)).alias("other_bytes"),
+    )
+    return with_window_bounds(counts, size_ms)
+
+
 # Each edit once with its event instant.
 EDIT_EVENT_INGEST_SQL = """
 SELECT DISTINCT edit_id, ts_ms, make_timestamp(ts_ms * 1000) AS event_ts, arrival_ts, channel, title, user_name,
@@ -182,3 +197,14 @@ SELECT count(*)::BIGINT AS edits, count(*) FILTER (WHERE status <> 'dropped')::B
        count(*) FILTER (WHERE status = 'dropped')::BIGINT AS dropped
 FROM l
 """
+
+# Edits, bot edits and net bytes per channel and minute of arrival.
+BOT_EDIT_SHARE_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, arrival_ts, channel, is_bot, byte_diff FROM edit_events),
+w AS (SELECT (epoch_us(arrival_ts) // 60000000) * 60000000 AS s, channel, is_bot, coalesce(byte_diff, 0)::BIGINT AS b FROM e)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 60000000) AS window_end, channel,
+       count(*)::BIGINT AS edits, count(*) FILTER (WHERE is_bot)::BIGINT AS bot_edits,
+       coalesce(sum(b) FILTER (WHERE is_bot), 0)::BIGINT AS bot_bytes,
+       coalesce(sum(b) FILTER (WHERE NOT is_bot), 0)::BIGINT AS other_bytes
+FROM w GROUP BY s, channel
+"""
