@@ -211,3 +211,27 @@ def test_province_counts_from_landed_views(spark, odd, tmp_path):
     run_available(writer, str(tmp_path / "ck3"))
     final = {r.province: (r.views, r.total_views) for r in snapshots[-1]}
     assert final == {r.province: (r.views, r.total_views) for r in pagelog.province_running_count(spark, odd).collect()}
+
+
+def test_message_and_edit_streams_equal_batch(spark, odd, tmp_path):
+    from tidewater.functions.tokenize import space_split
+
+    messages = jobs.distinct_messages_stream(table_stream(spark, odd, "line_msgs"))
+    _, batches = collect_batches(jobs.windowed_token_counts_stream(messages, space_split, 10_000, delay=None), "complete", str(tmp_path / "ck1"))
+    assert rows_from(batches[-1][1]) == rows_of(text.message_word_count(spark, odd))
+
+    messages = jobs.distinct_messages_stream(table_stream(spark, odd, "line_msgs"))
+    _, batches = collect_batches(jobs.token_total_stream(messages, space_split, 10_000), "complete", str(tmp_path / "ck2"))
+    assert rows_from(r for r in batches[-1][1] if r.tokens > 0) == rows_of(text.windowed_token_total(spark, odd))
+
+    _, batches = collect_batches(jobs.user_byte_change_stream(table_stream(spark, odd, "edit_events")), "complete", str(tmp_path / "ck3"))
+    assert rows_from(batches[-1][1]) == rows_of(edits.user_byte_change(spark, odd))
+
+
+def test_publish_to_folder_round_trips(spark, odd, tmp_path):
+    from tidewater.sinks import publish_to_folder
+
+    published = pagelog.page_log_publish(spark, odd)
+    publish_to_folder(published, str(tmp_path / "topic"))
+    lines = Counter(r.value for r in spark.read.text(str(tmp_path / "topic")).collect())
+    assert lines == Counter(r.message for r in published.collect())

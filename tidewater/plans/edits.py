@@ -145,7 +145,8 @@ def bot_edit_share(spark: SparkSession, tables_dir: str, size_ms: int = 60_000)
 
 # Each edit once with its event instant.
 EDIT_EVENT_INGEST_SQL = """
-SELECT DISTINCT edit_id, ts_ms, make_timestamp(ts_ms * 1000) AS event_ts, arrival_ts, channel, title, user_name,
+SELECT DISTINCT edit_id, ts_ms, make_timestamp(ts_ms * 1000) AS event_ts, arrival_ts AT TIME ZONE 'UTC' AS arrival_ts,
+       channel, title, user_name,
        byte_diff, summary, diff_url, is_minor, is_bot, is_new
 FROM edit_events
 """

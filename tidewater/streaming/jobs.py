@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.timewin import millis_to_timestamp
+from ..functions.tokenize import space_split
 from ..operators.records import MESSAGE_KEY
 from ..plans.edits import EDIT_KEY, land_edits
 from ..plans.pagelog import decode_messages, page_views, rejected_messages
@@ -39,12 +40,21 @@ def _flatten_window(df: DataFrame, *rest: str) -> DataFrame:
     return df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
 
 
+def _with_watermark(df: DataFrame, ts_col: str, delay: str | None) -> DataFrame:
+    return df if delay is None else df.withWatermark(ts_col, delay)
+
+
 def windowed_token_counts_stream(
-    lines: DataFrame, splitter: Callable[[Column], Column], size_ms: int, ts_col: str = "arrival_ts", delay: str = "10 seconds"
+    lines: DataFrame,
+    splitter: Callable[[Column], Column],
+    size_ms: int,
+    ts_col: str = "arrival_ts",
+    delay: str | None = "10 seconds",
 ) -> DataFrame:
     """Token counts per word in tumbling windows of ``ts_col``; each window is final when emitted
-    in append mode."""
-    tokens = lines.withWatermark(ts_col, delay).select(
+    in append mode. Pass ``delay=None`` when the input already has a watermark on ``ts_col``
+    (as ``distinct_messages_stream`` output does)."""
+    tokens = _with_watermark(lines, ts_col, delay).select(
         F.window(ts_col, _ms(size_ms)).alias("w"), F.explode(splitter(F.col("value"))).alias("word")
     )
     return _flatten_window(tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")), "word", "count")
@@ -64,6 +74,16 @@ def token_total_stream(messages: DataFrame, splitter: Callable[[Column], Column]
     return _flatten_window(totals, "tokens")
 
 
+def message_word_count_stream(messages: DataFrame, size_ms: int = 10_000, delay: str = "1 minute") -> DataFrame:
+    """Space-token counts per word in tumbling windows of message arrival, each record once."""
+    return windowed_token_counts_stream(distinct_messages_stream(messages, delay), space_split, size_ms, delay=None)
+
+
+def windowed_token_total_stream(messages: DataFrame, size_ms: int = 10_000, delay: str = "1 minute") -> DataFrame:
+    """Number of space tokens per tumbling window of message arrival, each record once."""
+    return token_total_stream(distinct_messages_stream(messages, delay), space_split, size_ms)
+
+
 def edits_with_event_time(edits: DataFrame, bound: str = "3 seconds") -> DataFrame:
     """Edits with ``event_ts`` from ``ts_ms`` and a watermark ``bound`` behind it."""
     return edits.withColumn("event_ts", millis_to_timestamp("ts_ms")).withWatermark("event_ts", bound)
