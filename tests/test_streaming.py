@@ -235,3 +235,30 @@ def test_publish_to_folder_round_trips(spark, odd, tmp_path):
     publish_to_folder(published, str(tmp_path / "topic"))
     lines = Counter(r.value for r in spark.read.text(str(tmp_path / "topic")).collect())
     assert lines == Counter(r.message for r in published.collect())
+
+
+def test_text_folder_stream_counts_every_token(spark, odd, tmp_path):
+    from tidewater.streaming.sources import text_stream
+
+    lines = read_table(spark, odd, "text_lines").select("value").where("value NOT LIKE '%\\r%' AND value NOT LIKE '%\\n%'")
+    folder = str(tmp_path / "incoming")
+    lines.write.text(folder)
+    frame = jobs.windowed_token_counts_stream(text_stream(spark, folder), whitespace_split, 5000)
+    _, batches = collect_batches(frame, "complete", str(tmp_path / "ck"))
+    streamed = Counter()
+    for r in batches[-1][1]:
+        streamed[r.word] += r["count"]
+    batch = text.count_tokens(lines, whitespace_split)
+    assert streamed == Counter({r.word: r["count"] for r in batch.collect()})
+
+
+def test_edits_landed_as_json_stream_into_the_table(spark, odd, tmp_path):
+    from tidewater.streaming.sources import edit_folder_stream
+
+    raw = read_table(spark, odd, "edit_events")
+    folder = str(tmp_path / "edits_json")
+    raw.write.json(folder)
+    table = str(tmp_path / "edits")
+    run_available(jobs.edit_landing_writer(edit_folder_stream(spark, folder), table), str(tmp_path / "ck"))
+    landed = spark.read.parquet(table).select(*edits.EDIT_COLUMNS)
+    assert rows_of(landed) == rows_of(edits.edit_event_ingest(spark, odd))

@@ -112,3 +112,13 @@ def test_message_jobs_brute_force(spark, request, folder):
     assert got_words == dict(words)
     got_totals = {r.window_start: r.tokens for r in text.windowed_token_total(spark, tables).collect()}
     assert got_totals == {k: v for k, v in totals.items() if v > 0}
+
+
+def test_text_files_count_like_the_table(spark, odd, tmp_path):
+    from tidewater.sources.tables import read_text_file
+
+    lines = read_table(spark, odd, "text_lines").select("value").where("value NOT LIKE '%\\r%' AND value NOT LIKE '%\\n%'")
+    folder = str(tmp_path / "text")
+    lines.write.text(folder)
+    from_files = text.count_tokens(read_text_file(spark, folder), text.normalised_words)
+    assert rows_of(from_files) == rows_of(text.count_tokens(lines, text.normalised_words))

@@ -4,18 +4,22 @@ of two filtered order feeds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..functions.formats import order_line
 from ..sources.tables import read_table
 
 
+# The record a word-frequency result is bound to.
+WORD_FREQUENCY = T.StructType([T.StructField("word", T.StringType()), T.StructField("frequency", T.LongType())])
+
+
 def word_frequency_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total frequency per exact word value (null words form one group)."""
+    """Total frequency per exact word value (null words form one group), bound to the
+    ``word string, frequency bigint`` record."""
     tallies = read_table(spark, tables_dir, "word_tallies")
-    return spark.sql(
-        "SELECT word, SUM(frequency) AS frequency FROM {tallies} GROUP BY word",
-        tallies=tallies,
-    )
+    totals = spark.sql("SELECT word, SUM(frequency) AS frequency FROM {tallies} GROUP BY word", tallies=tallies)
+    return totals.to(WORD_FREQUENCY)
 
 
 def word_frequency_having(spark: SparkSession, tables_dir: str, total: int = 2) -> DataFrame:
