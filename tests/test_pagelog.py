@@ -8,7 +8,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.test_lateness import brute_force
 from tidewater.functions.pagelog import decode_page_view

@@ -7,9 +7,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
-
 from tests.conftest import rows_from, rows_of
 from tidewater.functions.tokenize import whitespace_split
 from tidewater.plans import edits, pagelog, relational, sales, text
@@ -60,26 +57,6 @@ def test_category_totals_update_mode(spark, odd, tmp_path):
     assert latest == {r.category: r.total for r in sales.category_snapshot_rows(spark, odd).collect()}
 
 
-def _write_batches(spark, folder, batches, schema):
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"part={i:03d}"))
-        path = os.path.join(folder, f"part={i:03d}")
-        for name in os.listdir(path):
-            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
-
-
-SALE_SCHEMA = "seq long, category string, amount int"
-
-
-def _sales_folder(spark, tmp_path, batches):
-    staging = tmp_path / "sales_batches"
-    _write_batches(spark, str(staging), batches, SALE_SCHEMA)
-    files = []
-    for part in sorted(os.listdir(staging)):
-        files += [os.path.join(staging, part, f) for f in os.listdir(os.path.join(staging, part)) if f.endswith(".parquet")]
-    return files
-
-
 def test_running_total_per_record_across_batches_and_restart(spark, tmp_path):
     from pyspark.sql import types as T
 

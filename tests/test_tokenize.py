@@ -6,7 +6,6 @@ import itertools
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions.tokenize import normalised_words, space_split, whitespace_split
 from tidewater.sources.tables import read_table
