@@ -16,23 +16,31 @@ from tidewater.sources.tables import read_table
 
 NUMBER = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
 STRINGS = {"apptype": "app_type", "pagename": "page_name", "province": "province", "sex": "sex"}
+KNOWN = {"apptype", "pagename", "price", "province", "sex", "time"}
 
 
 def decode_rule(value):
     """Plain-Python statement of what is decodable; returns a dict or None."""
     if value is None or value == "":
         return None
+    def no_repeats(pairs):
+        names = [k for k, _ in pairs]
+        if len(set(names)) < len(names):
+            raise ValueError("a name given twice")
+        return dict(pairs)
+
     try:
-        obj = json.loads(value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)), object_pairs_hook=no_repeats)
     except ValueError:
         return None
     if not isinstance(obj, dict):
         return None
     fields = {}
     for k, v in obj.items():
-        if k.lower() in fields:
+        name = k.lower()
+        if name in KNOWN and name in fields:
             return None
-        fields[k.lower()] = v
+        fields[name] = v
     t = fields.get("time")
     if isinstance(t, bool) or t is None:
         return None
@@ -86,6 +94,9 @@ CASES = [
     "",
     None,
     '{"time":1,"TIME":2}',
+    '{"time":1,"extra":1,"EXTRA":2}',
+    '{"time":1,"a":1,"a":2}',
+    '  {"time":7}  ',
 ]
 
 

@@ -108,21 +108,30 @@ def decode_page_view(value: Column | str) -> Column:
 def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``, the struct of ``decode_page_view``, computing each step once per row.
 
-    The body is parsed once; field names are lower-cased once into a map (a name given twice
-    in different case is a reject, detected before the map is built); each known field is then
+    The body is parsed once; field names are lower-cased once and the known fields gathered
+    into a map (a known name given twice in different case is a reject, detected before the
+    map is built; unknown fields are ignored whatever their names); each known field is then
     one map lookup. Successive projections keep these steps apart, because merging them would
     repeat the expensive parts, and a filter on the result is evaluated on the finished struct.
     Works on batch and streaming frames.
     """
     staged = df.withColumn("_pv_parsed", F.try_parse_json(F.col(value_col)))
     staged = staged.withColumn("_pv_object", F.try_variant_get("_pv_parsed", "$", "map<string,variant>"))
-    staged = staged.withColumn("_pv_names", F.transform(F.map_keys("_pv_object"), lambda k: F.lower(k)))
+    staged = staged.withColumns(
+        {
+            "_pv_names": F.transform(F.map_keys("_pv_object"), lambda k: F.lower(k)),
+            "_pv_values": F.map_values("_pv_object"),
+        }
+    )
+    known = [F.lit(n.lower()) for n in PAGE_LOG_FIELDS]
     staged = staged.withColumn(
-        "_pv_twice", F.coalesce(F.size(F.array_distinct("_pv_names")) < F.size("_pv_names"), F.lit(False))
+        "_pv_known", F.filter(F.arrays_zip("_pv_names", "_pv_values"), lambda e: e["_pv_names"].isin(known))
     )
+    staged = staged.withColumn("_pv_known_names", F.transform("_pv_known", lambda e: e["_pv_names"]))
     staged = staged.withColumn(
-        "_pv_fields", F.when(~F.col("_pv_twice"), F.map_from_arrays("_pv_names", F.map_values("_pv_object")))
+        "_pv_twice", F.coalesce(F.size(F.array_distinct("_pv_known_names")) < F.size("_pv_known_names"), F.lit(False))
     )
+    staged = staged.withColumn("_pv_fields", F.when(~F.col("_pv_twice"), F.map_from_entries("_pv_known")))
     staged = staged.withColumns({f"_pv_raw_{n}": F.col("_pv_fields").getItem(n.lower()) for n in PAGE_LOG_FIELDS})
     staged = staged.withColumns({f"_pv_kind_{n}": F.schema_of_variant(F.col(f"_pv_raw_{n}")) for n in PAGE_LOG_FIELDS})
     twice = F.when(F.col("_pv_twice"), F.lit(2)).otherwise(F.lit(1))
