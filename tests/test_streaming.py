@@ -102,7 +102,9 @@ def test_snapshot_writer_hands_each_snapshot_to_the_callback(spark, tmp_path):
     )
     run_available(writer, str(tmp_path / "ck"))
     assert seen == [({"A": 7, "B": 5}, "{A=7, B=5}", 12), ({"A": 7, "B": 7, "C": 1}, "{A=7, B=7, C=1}", 15)]
-    totals = {r.category: r.total for r in spark.read.parquet(str(tmp_path / "totals")).collect()}
+    from tidewater.sinks import latest_snapshot
+
+    totals = {r.category: r.total for r in latest_snapshot(spark, str(tmp_path / "totals")).collect()}
     assert totals == {"A": 7, "B": 7, "C": 1}
 
 
@@ -239,3 +241,13 @@ def test_edits_landed_as_json_stream_into_the_table(spark, odd, tmp_path):
     run_available(jobs.edit_landing_writer(edit_folder_stream(spark, folder), table), str(tmp_path / "ck"))
     landed = spark.read.parquet(table).select(*edits.EDIT_COLUMNS)
     assert rows_of(landed) == rows_of(edits.edit_event_ingest(spark, odd))
+
+
+def test_write_once_completes_but_never_repeats(spark, tmp_path):
+    from tidewater.sinks import write_once
+
+    target = str(tmp_path / "batch_id=0")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert write_once(rows, target)
+    assert not write_once(rows, target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]

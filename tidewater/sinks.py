@@ -17,8 +17,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = " ") -> None:
 
 
 def write_lines(df: DataFrame, line_col: str, path: str, replace: bool = False) -> None:
-    """Write one text line per row; ``replace`` overwrites earlier output, otherwise an existing
-    path is an error."""
+    """Write one text line per row. With ``replace`` the caller asks for earlier output at
+    ``path`` to be replaced (Spark's overwrite mode); otherwise an existing path is an error."""
     df.select(F.col(line_col).alias("value")).write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
@@ -48,6 +48,27 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless a completed write is already there.
+
+    A completed write leaves Spark's ``_SUCCESS`` marker; an attempt that failed before its job
+    commit left no visible data files, so appending completes it. Nothing is deleted. Returns
+    whether rows were written. This makes replays of the same micro-batch exactly-once.
+    """
+    spark = df.sparkSession
+    if _table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
+def latest_snapshot(spark: SparkSession, path: str, batch_col: str = "batch_id") -> DataFrame:
+    """The rows of the newest micro-batch folder ``<path>/<batch_col>=N``."""
+    table = spark.read.parquet(path)
+    newest = table.select(F.max(batch_col)).scalar()
+    return table.where(F.col(batch_col) == newest).drop(batch_col)
+
+
 def insert_new_rows(incoming: DataFrame, table_path: str, key: Sequence[str]) -> None:
     """Append to the Parquet table at ``table_path`` the rows of ``incoming`` whose ``key`` it does
     not hold yet, one row per key.

@@ -29,7 +29,7 @@ from ..plans.pagelog import decode_messages, page_views, rejected_messages
 from ..plans.relational import union_orders
 from ..plans.sales import category_totals, snapshot_of
 from ..plans.ticks import parse_ticks, valid_ticks
-from ..sinks import insert_new_rows
+from ..sinks import insert_new_rows, write_once
 
 
 def _ms(ms: int) -> str:
@@ -191,7 +191,8 @@ def category_snapshot_writer(
 ) -> DataStreamWriter:
     """Complete-mode totals per category; after every micro-batch the snapshot row
     (``snapshot`` map, ``snapshot_text``, ``grand_total``) goes to ``on_snapshot(batch_id, row)``
-    and, with ``totals_table``, the per-category totals replace that Parquet table.
+    and, with ``totals_table``, the per-category totals after that batch are written once to
+    ``<totals_table>/batch_id=N``; ``sinks.latest_snapshot`` reads the current totals.
 
     Start it with a ``checkpointLocation`` so totals continue after a restart.
     """
@@ -200,7 +201,7 @@ def category_snapshot_writer(
     def handle(batch: DataFrame, batch_id: int) -> None:
         on_snapshot(batch_id, snapshot_of(batch).first())
         if totals_table:
-            batch.write.mode("overwrite").parquet(totals_table)
+            write_once(batch, f"{totals_table}/batch_id={batch_id}")
 
     return totals.writeStream.outputMode("complete").foreachBatch(handle)
 
@@ -221,15 +222,16 @@ def page_log_landing_writer(messages: DataFrame, views_path: str, rejects_path:
     """Decode each micro-batch once and write its page views and its rejects to two Parquet
     tables, in folders named by batch id.
 
-    A replayed batch overwrites its own folders, so after a restart from the checkpoint no
-    record is lost or written twice; both downstream counts read the landed views.
+    A batch folder is written once (``sinks.write_once``): a batch replayed after a restart
+    from the checkpoint completes an unfinished folder and skips a finished one, so no record is
+    lost or written twice; both downstream counts read the landed views.
     """
     distinct = distinct_messages_stream(messages, delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
-        page_views(decoded).write.mode("overwrite").parquet(f"{views_path}/batch_id={batch_id}")
-        rejected_messages(decoded).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        write_once(page_views(decoded), f"{views_path}/batch_id={batch_id}")
+        write_once(rejected_messages(decoded), f"{rejects_path}/batch_id={batch_id}")
         decoded.unpersist()
 
     return distinct.writeStream.foreachBatch(handle)
@@ -241,10 +243,11 @@ def tick_landing_writer(messages: DataFrame, ticks_path: str, rejects_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ticks(batch).persist()
-        valid_ticks(parsed).write.mode("overwrite").parquet(f"{ticks_path}/batch_id={batch_id}")
-        parsed.where(F.col("parsed.reject_reason").isNotNull()).select(
+        write_once(valid_ticks(parsed), f"{ticks_path}/batch_id={batch_id}")
+        rejects = parsed.where(F.col("parsed.reject_reason").isNotNull()).select(
             "kafka_partition", "kafka_offset", "arrival_ts", "value", F.col("parsed.reject_reason").alias("reason")
-        ).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        )
+        write_once(rejects, f"{rejects_path}/batch_id={batch_id}")
         parsed.unpersist()
 
     return distinct.writeStream.foreachBatch(handle)
