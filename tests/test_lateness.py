@@ -65,10 +65,10 @@ def test_chunks_follow_the_order_and_split_a_burst(spark):
 
     # a third of the rows arrive at one instant, spread over two partitions; one partition has a null offset
     rows = [(t, t % 2, t) for t in range(0, 1200)]
-    rows += [(5000, p, o) for p in (0, 1) for o in range(300)] + [(5000, None, 7)]
+    rows += [(5000, p, o) for p in (0, 1) for o in range(300)] + [(5000, None, 7), (5000, 1, None)]
     df = spark.createDataFrame(rows, "arrival long, part int, offset long")
     got = with_order_chunk(df, ["arrival", "part", "offset"], chunks=12).collect()
-    ordered = sorted(got, key=lambda r: (r.arrival, -1 if r.part is None else r.part, r.offset))
+    ordered = sorted(got, key=lambda r: (r.arrival, -1 if r.part is None else r.part, -1 if r.offset is None else r.offset))
     ids = [r[CHUNK] for r in ordered]
     assert ids == sorted(ids)
     burst = [r[CHUNK] for r in got if r.arrival == 5000]

@@ -114,6 +114,8 @@ def with_order_chunk(df: DataFrame, order_cols: str | Sequence[str], chunks: int
         chunked = chunked.join(F.broadcast(ranges), condition, "left")
         piece = F.floor((F.col(last) - F.col("_h_lo")) / F.col("_h_width")).cast("bigint")
         piece = F.least(F.greatest(piece, F.lit(0).cast("bigint")), F.col("_h_pieces") - F.lit(1))
+        # a null last column sorts first, so it takes the group's first piece
+        piece = F.coalesce(piece, F.lit(0).cast("bigint"))
         sub = F.coalesce(F.col("_h_base") + piece, F.lit(_LAST_SUB).cast("bigint"))
     extra = [c for c in chunked.columns if c.startswith("_h_")]
     return chunked.withColumn(CHUNK, F.col("_bucket").cast("bigint") * F.lit(_SUB_SPAN) + sub).drop(numeric, "_bucket", *extra)
