@@ -251,3 +251,34 @@ def test_write_once_completes_but_never_repeats(spark, tmp_path):
     assert write_once(rows, target)
     assert not write_once(rows, target)
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_totals_continue_after_a_restart(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("category", T.StringType()), T.StructField("amount", T.IntegerType())])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(i, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        for f in os.listdir(tmp_path / f"stage{i}"):
+            if f.endswith(".parquet"):
+                os.link(tmp_path / f"stage{i}" / f, landing / f"b{i}-{f}")
+
+    snapshots, updates = [], []
+
+    def run():
+        stream = folder_stream(spark, str(landing), schema, max_files_per_trigger=1)
+        writer = jobs.category_snapshot_writer(stream, lambda i, row: snapshots.append((row.snapshot, row.grand_total)))
+        run_available(writer, str(tmp_path / "ck_snapshot"))
+        stream = folder_stream(spark, str(landing), schema, max_files_per_trigger=1)
+        _, batches = collect_batches(jobs.category_totals_stream(stream), "update", str(tmp_path / "ck_update"))
+        updates.extend({r.category: r.running_total for r in rows} for _, rows in batches if rows)
+
+    land(0, [("A", 3), ("B", 5), ("A", 4)])
+    run()
+    land(1, [("C", 1), ("B", 2), (None, 4)])
+    run()
+    assert snapshots == [({"A": 7, "B": 5}, 12), ({"A": 7, "B": 7, "C": 1}, 15)]
+    assert updates == [{"A": 7, "B": 5}, {"B": 7, "C": 1, None: 4}]
