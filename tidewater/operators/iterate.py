@@ -1,8 +1,9 @@
 """Repeat a row-local step until a condition fails, as a bounded loop over the table.
 
-Each pass advances every remaining row by up to ``steps_per_pass`` steps inside one projection
-(a higher-order ``aggregate`` over a fixed-length sequence), sets aside rows whose condition
-failed, and feeds the rest back. The fed-back rows are checkpointed to the session's checkpoint
+Each pass advances every remaining row by a run of steps inside one projection (a higher-order
+``aggregate`` over a fixed-length sequence), sets aside rows whose condition failed, and feeds
+the rest back. The run length doubles from pass to pass, so a loop of ``n`` rounds takes about
+``log2(n / first_pass_steps)`` passes while rows that stop early waste little work. The fed-back rows are checkpointed to the session's checkpoint
 folder, so lineage stays short and a lost executor recomputes one pass, not the whole loop. The
 loop stops after ``max_rounds`` steps and fails if rows remain, instead of returning rows that
 are still in progress.
@@ -29,7 +30,7 @@ def iterate_rows(
     step: Callable[[Column], Column],
     keep_going: Callable[[Column], Column],
     max_rounds: int,
-    steps_per_pass: int = 128,
+    first_pass_steps: int = 256,
     out_col: str = "final_value",
     steps_col: str = "steps",
 ) -> DataFrame:
@@ -51,9 +52,10 @@ def iterate_rows(
         )
 
     finished: list[DataFrame] = []
-    rounds = 0
+    rounds, run = 0, max(1, first_pass_steps)
     while rounds < max_rounds:
-        k = min(steps_per_pass, max_rounds - rounds)
+        k = min(run, max_rounds - rounds)
+        run *= 2
         advanced = state.withColumn("_loop", F.aggregate(F.sequence(F.lit(1), F.lit(k)), F.col("_loop"), advance)).checkpoint()
         rounds += k
         finished.append(advanced.where(F.col("_loop")["done"]))

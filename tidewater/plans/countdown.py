@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.iterate import iterate_rows
+from ..operators.records import spread_for_cpu
 from ..sources.tables import read_table
 
 MAX_ROUNDS = 10_000
@@ -15,7 +16,7 @@ MAX_ROUNDS = 10_000
 def count_down(starts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``start_id``, ``start_value``, ``final_value``, ``steps`` for every start row."""
     done = iterate_rows(
-        starts.select("start_id", "value"),
+        spread_for_cpu(starts.select("start_id", "value")),
         "value",
         step=lambda v: v - F.lit(1),
         keep_going=lambda v: v > F.lit(0),
