@@ -4,7 +4,7 @@
 and underscore, drop empty pieces. Accented letters split words ("Café" gives "caf") and
 non-Latin text yields nothing.
 
-``space_split`` and ``whitespace_split`` follow the classic ``String.split`` contract: every
+``space_split`` and ``whitespace_split`` follow the classic ``String.split`` rules: every
 single separator splits, leading and inner empty tokens are kept, trailing empty tokens are
 removed, an empty input yields one empty token and an input of separators only yields none.
 Spark's ``split`` keeps trailing empties, so the trailing separators are stripped first.

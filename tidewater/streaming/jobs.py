@@ -5,7 +5,7 @@ streaming result, for the caller to ``writeStream`` with its own sink and checkp
 started query when the job's sink is part of its definition. Windows use ``F.window`` with
 watermarks, so append mode emits each window once it has closed and state is purged behind the
 watermark. Where Spark's micro-batch watermark differs from the record-by-record rule of the
-batch jobs (``operators.lateness``), the batch job is the exact reference and the stream is the
+batch jobs (``operators.lateness``), the batch job is the exact definition and the stream is the
 incremental form: a window closes once the largest event time seen in earlier micro-batches
 passes its end plus the bound.
 """
