@@ -31,6 +31,7 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 
 def test_small_edits(spark):
+    # edits made up for the test; the last one is delivered twice
     rows = [
         (1, 1000, "u1", 120, "#en"),
         (2, 4999, "u1", -150, "#en"),

@@ -11,12 +11,14 @@ from tidewater.plans import relational
 
 
 def test_small_word_frequencies(spark):
+    # word tallies made up for the test
     tallies = spark.createDataFrame([("Hello", 1), ("Ciao", 1), ("Hello", 1)], "word string, frequency long")
     totals = spark.sql("SELECT word, SUM(frequency) AS frequency FROM {t} GROUP BY word", t=tallies)
     assert rows_of(totals) == Counter([("Hello", 2), ("Ciao", 1)])
 
 
 def test_small_orders_union_keeps_duplicates(spark):
+    # orders made up for the test, with a repeated order and one with nulls
     schema = "seq long, feed string, user_id long, product string, amount int"
     a = spark.createDataFrame(
         [(1, "A", 1, "beer", 3), (2, "A", 1, "diaper", 4), (3, "A", 3, "rubber", 2), (4, "A", 1, "beer", 3)], schema

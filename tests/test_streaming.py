@@ -109,6 +109,7 @@ def test_snapshot_writer_hands_each_snapshot_to_the_callback(spark, tmp_path):
 
 
 def test_channel_count_stream_drops_rows_behind_the_watermark(spark, tmp_path):
+    # edits made up for the test, one file per micro-batch, some arriving after their window closed
     from tidewater.sources.tables import EDIT_EVENT
 
     landing = tmp_path / "landing"

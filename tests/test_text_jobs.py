@@ -40,7 +40,8 @@ def test_token_positions_and_counts_agree(spark, request, folder):
     assert rows_of(text.word_count_verbatim(spark, tables)) == Counter(verbatim.items())
 
 
-def test_word_count_ignores_input_case(spark, tmp_path):
+def test_word_count_ignores_input_case(spark):
+    # lines made up for the test
     lines = spark.createDataFrame([(1, "The the THE tHe"), (2, "a A")], "line_id long, value string")
     counts = text.count_tokens(lines, text.normalised_words)
     assert rows_of(counts) == Counter([("the", 4), ("a", 2)])

@@ -29,6 +29,7 @@ from tidewater.plans import ticks
     ],
 )
 def test_parse(spark, value, key, ts_ms):
+    # the lines above are made up for the test, most of them deliberately malformed
     row = spark.createDataFrame([(value,)], "value string").select(parse_tick("value").alias("p")).first().p
     if ts_ms is None:
         assert row.reject_reason is not None
