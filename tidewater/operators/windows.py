@@ -10,8 +10,9 @@ User functions come in three shapes:
 * ``reduce_windows``: an associative, commutative ``(Column, Column) -> Column`` combiner,
   applied per input partition, then per pane, then per window, so no group is ever gathered
   whole.
-* ``fold_windows``: a seed and an ordered step ``(acc, row) -> acc``; with a ``merge`` for
-  partial accumulators it folds per input partition and merges the partials in order.
+* ``fold_windows``: a seed and a step ``(acc, row) -> acc``; with a ``merge`` for partial
+  accumulators it folds per input partition and merges the partials, otherwise it folds each
+  window strictly in order.
 * ``apply_to_windows``: a pandas function that sees every row of a window at once; many
   windows share one call, and a window is never cut in two.
 """
@@ -121,13 +122,16 @@ def fold_windows(
     merge: Callable[[Column, Column], Column] | None = None,
     out_col: str = "folded",
 ) -> DataFrame:
-    """Fold each tumbling window's rows, in ``order_col`` order, from ``seed`` with ``step``.
+    """Fold each tumbling window's rows from ``seed`` with ``step``.
 
     ``step(acc, row)`` receives the accumulator and a struct of ``row_cols``. With ``merge``,
-    each input partition folds its share of a window from ``seed`` and the partial accumulators
-    are merged in order, so a busy key never gathers into one list; ``merge(a, b)`` must satisfy
-    ``merge(fold(xs), fold(ys)) == fold(xs + ys)``. Without it, a window's rows are folded in one
-    list, which suits windows of bounded size only.
+    each input partition folds its share of a window (in ``order_col`` order) from ``seed`` and
+    the partial accumulators are merged in order of their first rows, so a busy key never
+    gathers into one list. The shares interleave, so the fold must give the same result for any
+    split of the rows: ``merge(fold(xs), fold(ys)) == fold(zs)`` whenever ``xs`` and ``ys``
+    partition ``zs`` (sums, counts, minima and maxima, and other commutative monoids). Without
+    ``merge``, a window's rows are folded strictly in ``order_col`` order in one list, which
+    suits any step but windows of bounded size only.
     """
     key_cols = list(key_cols)
     start = window_start_us(ts_col, size_ms).alias(WINDOW_START_US)
