@@ -68,3 +68,18 @@ def test_complete_groups_never_splits_a_group():
             seen[g] += 1
     assert all(n == 1 for n in seen.values())
     assert sorted(pd.concat(out)["v"].tolist()) == list(range(11))
+
+
+def test_fold_without_merge_is_strictly_ordered(spark):
+    from tidewater.operators.windows import fold_windows
+
+    # rows made up for the test, deliberately given out of order
+    rows = [(1, 3, 0, 30), (1, 1, 0, 10), (1, 2, 0, 20), (1, 4, 6000, 40), (2, 1, 100, 5)]
+    df = spark.createDataFrame(rows, "key long, seq long, ms long, value long").selectExpr(
+        "key", "seq", "value", "timestamp_millis(ms) AS arrival_ts"
+    ).repartition(3)
+    folded = fold_windows(
+        df, ["key"], "arrival_ts", "seq", 5000, ["value"], F.lit(0).cast("bigint"), lambda acc, r: acc * 10 + r["value"]
+    )
+    got = {(r.key, int(r.window_start.timestamp())): r.folded for r in folded.collect()}
+    assert got == {(1, 0): (10 * 10 + 20) * 10 + 30, (1, 5): 40, (2, 0): 5}
