@@ -46,7 +46,9 @@ def test_small_edits(spark):
     sums = edits.net_bytes_per_user(distinct_records(df, ["edit_id"]))
     got = sorted((r.window_start.timestamp(), r.user_name, r.bytes) for r in sums.collect())
     assert [(int(s) % 100, u, b) for s, u, b in got] == [(0, "u1", -30), (5, "u2", 7), (10, "u1", 5)]
-    counts = edits.count_per_event_window(
+    from tidewater.operators.lateness import count_per_event_window
+
+    counts = count_per_event_window(
         edits.label_edit_lateness(distinct_records(df, ["edit_id"])), "channel", "ts_ms", 10_000, "edits"
     )
     assert sorted((int(r.window_start.timestamp()), r.channel, r.edits) for r in counts.collect()) == [

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timewin import window_start_ms
+from ..functions.timewin import millis_to_timestamp, window_start_ms
 from ..session import checkpoint_dir
 from .chunking import CHUNK, with_order_chunk
 
@@ -90,3 +90,16 @@ def label_late_records(
 def kept_records(labelled: DataFrame) -> DataFrame:
     """The records a windowed aggregate still counts (everything but ``dropped``)."""
     return labelled.where(F.col("status") != F.lit(DROPPED))
+
+
+def count_per_event_window(labelled: DataFrame, key_col: str, event_col: str, window_ms: int, out_col: str) -> DataFrame:
+    """What an event-time windowed count emits: per window and ``key_col``, the number of kept
+    records (``window_start``, ``window_end``, key, ``out_col``)."""
+    start = window_start_ms(event_col, window_ms)
+    counts = kept_records(labelled).groupBy(start.alias("_start_ms"), key_col).agg(F.count(F.lit(1)).alias(out_col))
+    return counts.select(
+        millis_to_timestamp("_start_ms").alias("window_start"),
+        millis_to_timestamp(F.col("_start_ms") + F.lit(window_ms)).alias("window_end"),
+        key_col,
+        out_col,
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formats import pair_text
-from ..functions.timewin import millis_to_timestamp, window_start_ms
-from ..operators.lateness import DROPPED, kept_records, label_late_records
+from ..functions.timewin import millis_to_timestamp
+from ..operators.lateness import DROPPED, count_per_event_window, label_late_records
 from ..operators.records import distinct_records
 from ..operators.windows import WINDOW_START_US, fold_windows, tumbling_window_start, with_window_bounds
 from ..sources.tables import read_table
@@ -36,7 +36,6 @@ def distinct_edits(spark: SparkSession, tables_dir: str, columns: list[str] | No
     return distinct_records(read_table(spark, tables_dir, "edit_events"), EDIT_KEY, columns)
 
 
-
 def net_bytes_per_user(edits: DataFrame, size_ms: int = 5000) -> DataFrame:
     """``window_start``, ``window_end``, ``user_name``, ``bytes`` per tumbling window of arrival."""
     windowed = tumbling_window_start(edits, "arrival_ts", size_ms)
@@ -57,48 +56,28 @@ def user_byte_change_messages(spark: SparkSession, tables_dir: str, size_ms: int
     return sums.select("window_start", "window_end", "user_name", pair_text("user_name", "bytes").alias("message"))
 
 
-def label_edit_lateness(
-    edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000
-) -> DataFrame:
+def label_edit_lateness(edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000) -> DataFrame:
     """Every distinct edit with the watermark it met on arrival and its late status."""
     return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms)
 
 
 def channel_edit_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit labelled on_time, late_kept or dropped under a 3 s bound and 10 s windows."""
-    labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"])
-    )
+    labelled = label_edit_lateness(distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]))
     return labelled.select("edit_id", "channel", "ts_ms", "watermark_ms", "status")
 
 
-def count_per_event_window(labelled: DataFrame, key_col: str, event_col: str, window_ms: int, out_col: str) -> DataFrame:
-    """Counts of the records a windowed aggregate keeps, per event-time window and key."""
-    start = window_start_ms(event_col, window_ms)
-    counts = kept_records(labelled).groupBy(start.alias("_start_ms"), key_col).agg(F.count(F.lit(1)).alias(out_col))
-    return counts.select(
-        millis_to_timestamp("_start_ms").alias("window_start"),
-        millis_to_timestamp(F.col("_start_ms") + F.lit(window_ms)).alias("window_end"),
-        key_col,
-        out_col,
-    )
-
-
 def channel_edit_count(spark: SparkSession, tables_dir: str, window_ms: int = 10_000) -> DataFrame:
     """Edits per channel in 10 s event-time windows; edits arriving after their window closed
     under the 3 s watermark are left out."""
-    labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"])
-    )
+    labelled = label_edit_lateness(distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "ts_ms"]))
     return count_per_event_window(labelled, "channel", "ts_ms", window_ms, "edits")
 
 
 def watermark_drop_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many edits the windowed channel count drops as too late: one row of
     ``edits`` (distinct edits), ``counted`` and ``dropped``."""
-    labelled = label_edit_lateness(
-        distinct_edits(spark, tables_dir, ["arrival_ts", "ts_ms"])
-    )
+    labelled = label_edit_lateness(distinct_edits(spark, tables_dir, ["arrival_ts", "ts_ms"]))
     return labelled.agg(
         F.count(F.lit(1)).alias("edits"),
         F.count_if(F.col("status") != F.lit(DROPPED)).alias("counted"),

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.pagelog import encode_page_view, page_view_columns, with_decoded_page_view
-from ..operators.lateness import DROPPED, label_late_records
+from ..operators.lateness import DROPPED, count_per_event_window, label_late_records
 from ..operators.records import MESSAGE_KEY, distinct_records, spread_for_cpu
 from ..sources.tables import read_table
-from .edits import count_per_event_window
 
 MESSAGE_ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
 PAGE_VIEW_COLUMNS = [

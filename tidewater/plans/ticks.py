@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from ..functions.ticks import parse_tick
 from ..functions.timewin import millis_to_timestamp
-from ..operators.lateness import label_late_records
+from ..operators.lateness import count_per_event_window, label_late_records
 from ..operators.records import MESSAGE_KEY, distinct_records, spread_for_cpu
 from ..sources.tables import read_table
-from .edits import count_per_event_window
 from .pagelog import MESSAGE_ARRIVAL_ORDER
 
 
