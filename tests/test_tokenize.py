@@ -78,3 +78,25 @@ def test_whole_text_table_matches_the_rule(spark, request, folder):
         assert r.s == split_rule(r.value, SPACE_RULE)
         assert r.w == split_rule(r.value, WHITESPACE_RULE)
         assert r.n == normalised_rule(r.value)
+
+
+def test_random_texts_match_the_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aZ_9 \t\n\x0b\x0c\r　'.,!-éÉßДжΣς山东​😀ﬁİK"))
+    texts: list[str] = []
+
+    @settings(max_examples=400, derandomize=True, suppress_health_check=list(HealthCheck))
+    @given(st.text(alphabet=alphabet, max_size=30))
+    def gather(text):
+        texts.append(text)
+
+    gather()
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select(
+        "value", normalised_words("value").alias("n"), space_split("value").alias("s"), whitespace_split("value").alias("w")
+    ).collect()
+    for r in rows:
+        assert r.s == split_rule(r.value, SPACE_RULE), repr(r.value)
+        assert r.w == split_rule(r.value, WHITESPACE_RULE), repr(r.value)
+        assert r.n == normalised_rule(r.value), repr(r.value)
