@@ -43,25 +43,31 @@ def _field_matches(fields: Column, name: str) -> Column:
     return F.filter(fields, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
 
 
+def _typed_fields(raw: dict[str, Column], kind: dict[str, Column]) -> dict[str, Column]:
+    """The known fields as typed values: ``event_time_ms``, ``price`` and the string fields."""
+    time_text = raw["time"].cast("string")
+    price_text = raw["price"].cast("string")
+    typed = {
+        "event_time_ms": F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint")),
+        "price": F.when(_is_number_type(kind["price"]), F.try_variant_get(raw["price"], "$", "double")).when(
+            (kind["price"] == F.lit("STRING")) & price_text.rlike(NUMBER_TEXT), price_text.try_cast("double")
+        ),
+    }
+    for name, out in STRING_FIELDS.items():
+        typed[out] = F.when(kind[name] == F.lit("STRING"), raw[name].cast("string"))
+    return typed
+
+
 def _decoded_struct(
-    value: Column, parsed: Column, fields: Column, raw: dict[str, Column], kind: dict[str, Column], count: dict[str, Column]
+    value: Column, parsed: Column, fields: Column, kind: dict[str, Column], count: dict[str, Column], typed: dict[str, Column]
 ) -> Column:
     duplicated = F.lit(False)
     for name in PAGE_LOG_FIELDS:
         duplicated = duplicated | (count[name] > F.lit(1))
-
-    time_text = raw["time"].cast("string")
-    event_time_ms = F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint"))
-
-    price_text = raw["price"].cast("string")
-    price = (
-        F.when(_is_number_type(kind["price"]), F.try_variant_get(raw["price"], "$", "double"))
-        .when((kind["price"] == F.lit("STRING")) & price_text.rlike(NUMBER_TEXT), price_text.try_cast("double"))
-    )
+    price = typed["price"]
     price_ok = _is_null_or_missing(kind["price"]) | (
         price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
     )
-
     strings_ok = F.lit(True)
     for name in STRING_FIELDS:
         strings_ok = strings_ok & (_is_null_or_missing(kind[name]) | (kind[name] == F.lit("STRING")))
@@ -73,17 +79,14 @@ def _decoded_struct(
         .when(fields.isNull(), F.lit("not a json object"))
         .when(duplicated, F.lit("field given twice"))
         .when(_is_null_or_missing(kind["time"]), F.lit("missing time"))
-        .when(event_time_ms.isNull(), F.lit("time not a 64-bit integer"))
+        .when(typed["event_time_ms"].isNull(), F.lit("time not a 64-bit integer"))
         .when(~price_ok, F.lit("price not a number"))
         .when(~strings_ok, F.lit("field of wrong type"))
     )
-    decoded = [
-        F.when(kind[name] == F.lit("STRING"), raw[name].cast("string")).alias(out) for name, out in STRING_FIELDS.items()
-    ]
     return F.struct(
-        *decoded,
-        F.when(_is_number_type(kind["price"]) | (kind["price"] == F.lit("STRING")), price).alias("price"),
-        event_time_ms.alias("event_time_ms"),
+        *[typed[out].alias(out) for out in STRING_FIELDS.values()],
+        price.alias("price"),
+        typed["event_time_ms"].alias("event_time_ms"),
         reason.alias("reject_reason"),
     )
 
@@ -102,7 +105,7 @@ def decode_page_view(value: Column | str) -> Column:
     raw = {name: F.get(found[name], 0)["value"] for name in PAGE_LOG_FIELDS}
     kind = {name: F.schema_of_variant(raw[name]) for name in PAGE_LOG_FIELDS}
     count = {name: F.size(found[name]) for name in PAGE_LOG_FIELDS}
-    return _decoded_struct(value, parsed, fields, raw, kind, count)
+    return _decoded_struct(value, parsed, fields, kind, count, _typed_fields(raw, kind))
 
 
 def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str = "decoded") -> DataFrame:
@@ -134,14 +137,17 @@ def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str
     staged = staged.withColumn("_pv_fields", F.when(~F.col("_pv_twice"), F.map_from_entries("_pv_known")))
     staged = staged.withColumns({f"_pv_raw_{n}": F.col("_pv_fields").getItem(n.lower()) for n in PAGE_LOG_FIELDS})
     staged = staged.withColumns({f"_pv_kind_{n}": F.schema_of_variant(F.col(f"_pv_raw_{n}")) for n in PAGE_LOG_FIELDS})
+    kind = {n: F.col(f"_pv_kind_{n}") for n in PAGE_LOG_FIELDS}
+    typed = _typed_fields({n: F.col(f"_pv_raw_{n}") for n in PAGE_LOG_FIELDS}, kind)
+    staged = staged.withColumns({f"_pv_typed_{out}": column for out, column in typed.items()})
     twice = F.when(F.col("_pv_twice"), F.lit(2)).otherwise(F.lit(1))
     decoded = _decoded_struct(
         F.col(value_col),
         F.col("_pv_parsed"),
         F.col("_pv_object"),
-        {n: F.col(f"_pv_raw_{n}") for n in PAGE_LOG_FIELDS},
-        {n: F.col(f"_pv_kind_{n}") for n in PAGE_LOG_FIELDS},
+        kind,
         {n: twice for n in PAGE_LOG_FIELDS},
+        {out: F.col(f"_pv_typed_{out}") for out in typed},
     )
     kept = [c for c in staged.columns if not c.startswith("_pv_")]
     # A one-element explode is a generator: filters on the decoded fields stay above it instead
