@@ -26,17 +26,17 @@ ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 def normalised_words(text: Column | str) -> Column:
     """Array of lower-case ASCII word tokens of ``text`` (null for a null input)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(text), NON_WORD_RUN, -1), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(F.lower(text), NON_WORD_RUN, -1), "")
 
 
 def split_keeping_inner_empties(text: Column | str, separator: str) -> Column:
     """Split at every match of the one-character regex ``separator`` with trailing empties removed."""
     text = F.col(text) if isinstance(text, str) else text
     stripped = F.regexp_replace(text, f"(?:{separator})+\\z", "")
-    return (
-        F.when(text == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator, -1))
+    # An empty text splits to [""] as required; a text of separators only strips to "" too,
+    # but must give no tokens. Testing ``stripped`` first lets Spark compute it once.
+    return F.when((stripped == F.lit("")) & (text != F.lit("")), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, separator, -1)
     )
 
 
