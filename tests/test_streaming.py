@@ -207,6 +207,10 @@ def test_message_and_edit_streams_equal_batch(spark, odd, tmp_path):
     _, batches = collect_batches(jobs.user_byte_change_stream(table_stream(spark, odd, "edit_events")), "complete", str(tmp_path / "ck3"))
     assert rows_from(batches[-1][1]) == rows_of(edits.user_byte_change(spark, odd))
 
+    messages = jobs.user_byte_change_messages_stream(table_stream(spark, odd, "edit_events"))
+    _, batches = collect_batches(messages, "complete", str(tmp_path / "ck4"))
+    assert rows_from(batches[-1][1]) == rows_of(edits.user_byte_change_messages(spark, odd))
+
 
 def test_publish_to_folder_round_trips(spark, odd, tmp_path):
     from tidewater.sinks import publish_to_folder

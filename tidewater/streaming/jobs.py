@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.formats import pair_text
 from ..functions.timewin import millis_to_timestamp
 from ..functions.tokenize import space_split
 from ..operators.records import MESSAGE_KEY
@@ -124,6 +125,12 @@ def user_byte_change_stream(edits: DataFrame, size_ms: int = 5000, delay: str =
     return _flatten_window(sums, "user_name", "bytes")
 
 
+def user_byte_change_messages_stream(edits: DataFrame, size_ms: int = 5000, delay: str = "10 seconds") -> DataFrame:
+    """The per-editor sums as ``(user,bytes)`` messages, ready for ``publish_messages_writer``."""
+    sums = user_byte_change_stream(edits, size_ms, delay)
+    return sums.select("window_start", "window_end", "user_name", pair_text("user_name", "bytes").alias("message"))
+
+
 def sliding_key_sum_stream(values: DataFrame, size_ms: int = 2500, slide_ms: int = 500, delay: str = "10 seconds") -> DataFrame:
     """Sums per key over sliding windows of arrival time."""
     windowed = values.withWatermark("arrival_ts", delay).groupBy(
