@@ -172,6 +172,12 @@ def test_tick_landing_splits_parsed_and_rejected(spark, odd, tmp_path):
     assert rows_of(landed.select(*want.columns)) == rows_of(want)
     assert rows_of(rejects.select(*pagelog.REJECT_COLUMNS)) == rows_of(ticks.tick_line_rejects(spark, odd))
 
+    counts = jobs.tick_window_count_stream(folder_stream(spark, ticks_path, spark.read.parquet(ticks_path).schema))
+    _, batches = collect_batches(counts, "complete", str(tmp_path / "ck2"))
+    streamed = {(int(r.window_start.timestamp() * 1000), r.key): r.records for r in batches[-1][1]}
+    every = Counter((r.ts_ms - r.ts_ms % 10_000, r.key) for r in want.collect())
+    assert streamed == dict(every)
+
 
 def test_province_counts_from_landed_views(spark, odd, tmp_path):
     views_path, rejects_path = str(tmp_path / "views"), str(tmp_path / "rejects")

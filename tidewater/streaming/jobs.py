@@ -145,6 +145,14 @@ def province_window_count_stream(views: DataFrame, size_ms: int = 10_000, bound:
     return _flatten_window(counted.agg(F.count(F.lit(1)).alias("views")), "province", "views")
 
 
+def tick_window_count_stream(ticks: DataFrame, size_ms: int = 10_000, bound: str = "3 seconds") -> DataFrame:
+    """Parsed ticks (landed by ``tick_landing_writer``) per key in event-time windows behind a
+    ``bound`` watermark."""
+    timed = ticks.withColumn("event_ts", millis_to_timestamp("ts_ms")).withWatermark("event_ts", bound)
+    counted = timed.groupBy(F.window("event_ts", _ms(size_ms)).alias("w"), "key")
+    return _flatten_window(counted.agg(F.count(F.lit(1)).alias("records")), "key", "records")
+
+
 def orders_union_stream(orders_a: DataFrame, orders_b: DataFrame) -> DataFrame:
     """Feed A orders above 2 and feed B orders below 2; append-only."""
     return union_orders(orders_a, orders_b)
