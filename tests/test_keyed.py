@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
-from tidewater.operators.windows import complete_groups, reduce_windows, sliding_sum
+from tidewater.operators.windows import reduce_windows, sliding_sum
 from tidewater.plans import keyed
 from tidewater.sources.tables import read_table
 
@@ -56,20 +56,6 @@ def test_null_values_and_other_combiners(spark):
     assert got[(3, 0)] == 9 and got[(1, 0)] is None and got[(2, 500)] == -3 and got[(2, 0)] == 5
 
 
-def test_complete_groups_never_splits_a_group():
-    import pandas as pd
-
-    frame = pd.DataFrame({"g": [1, 1, 1, 2, 2, 3, 4, 4, 4, 4, 5], "v": range(11)})
-    batches = [frame.iloc[i : i + 2] for i in range(0, 11, 2)]
-    out = list(complete_groups(iter(batches), ["g"]))
-    seen = Counter()
-    for part in out:
-        for g in part["g"].unique():
-            seen[g] += 1
-    assert all(n == 1 for n in seen.values())
-    assert sorted(pd.concat(out)["v"].tolist()) == list(range(11))
-
-
 def test_fold_without_merge_is_strictly_ordered(spark):
     from tidewater.operators.windows import fold_windows
 
@@ -83,3 +69,43 @@ def test_fold_without_merge_is_strictly_ordered(spark):
     )
     got = {(r.key, int(r.window_start.timestamp())): r.folded for r in folded.collect()}
     assert got == {(1, 0): (10 * 10 + 20) * 10 + 30, (1, 5): 40, (2, 0): 5}
+
+
+def test_stream_windows_matches_brute_force():
+    import random
+
+    import pandas as pd
+
+    from tidewater.operators.windows import WINDOW_START_US, stream_windows
+
+    size_us, slide_us, range_us = 2_500_000, 500_000, 6_000_000
+    rng = random.Random(7)
+    rows = []
+    for key in [1, 2, None, 4]:
+        t = -3_000_000 if key == 2 else 0
+        for _ in range(400 if key == 1 else 40):
+            t += rng.choice([0, 1, 50_000, 300_000, 2_000_000, 7_000_000])
+            rows.append((key, t, rng.randint(-5, 9)))
+    # rows made up for the test; each goes to the ranges its windows start in, as the operator's shuffle does
+    placed = []
+    for key, t, v in rows:
+        pane = t - t % slide_us
+        ranges = {(pane - k * slide_us) // range_us for k in range(size_us // slide_us)}
+        placed += [(key, r, t, v) for r in ranges]
+    frame = pd.DataFrame(placed, columns=["key", "_range", "_ts_us", "value"])
+    frame["key"] = frame["key"].astype("Int64")
+    frame = frame.sort_values(["key", "_range", "_ts_us"], na_position="first", kind="stable").reset_index(drop=True)
+    for batch_size in (1, 3, 17, 10_000):
+        batches = [frame.iloc[i : i + batch_size] for i in range(0, len(frame), batch_size)]
+        out = pd.concat(list(stream_windows(iter(batches), ["key", "_range"], ["key", "value"], size_us, slide_us, range_us)))
+        got = sorted(
+            (-1 if pd.isna(k) else int(k), int(s), int(v))
+            for k, s, v in zip(out["key"], out[WINDOW_START_US], out["value"])
+        )
+        want = sorted(
+            (-1 if key is None else key, pane - k * slide_us, v)
+            for key, t, v in rows
+            for pane in [t - t % slide_us]
+            for k in range(size_us // slide_us)
+        )
+        assert got == want, batch_size

@@ -13,14 +13,16 @@ User functions come in three shapes:
 * ``fold_windows``: a seed and a step ``(acc, row) -> acc``; with a ``merge`` for partial
   accumulators it folds per input partition and merges the partials, otherwise it folds each
   window strictly in order.
-* ``apply_to_windows``: a pandas function that sees every row of a window at once; many
-  windows share one call, and a window is never cut in two.
+* ``apply_to_windows``: a pandas function that sees every row of a window at once; rows are
+  shuffled once to a coarse time range of their key and expanded into windows in the task,
+  many windows share one call, and a window is never cut in two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,44 +159,89 @@ def fold_windows(
     return with_window_bounds(merged.select(WINDOW_START_US, *key_cols, result.alias(out_col)), size_ms)
 
 
-def _same_key(frame: pd.DataFrame, key: tuple) -> pd.Series:
-    """Rows of ``frame`` whose key columns equal ``key`` (nulls equal nulls)."""
-    same = pd.Series(True, index=frame.index)
-    for column, value in zip(frame.columns, key):
-        values = frame[column]
-        same &= (values.isna() & pd.isna(value)) if pd.isna(value) else (values == value)
-    return same
+_FAR = 2**62
+
 
+def _expand_to_windows(
+    frame: pd.DataFrame, lo: np.ndarray, hi: np.ndarray, out_cols: list[str], n: int, slide_us: int, range_us: int
+) -> pd.DataFrame:
+    """Each row once per window holding it whose start lies in ``[lo, hi)`` and in the row's range."""
+    ts = frame["_ts_us"].to_numpy(dtype=np.int64)
+    pane = ts - np.mod(ts, slide_us)
+    starts = pane[:, None] - (np.arange(n, dtype=np.int64) * slide_us)[None, :]
+    range_lo = frame["_range"].to_numpy(dtype=np.int64) * range_us
+    low = np.maximum(lo, range_lo)[:, None]
+    high = np.minimum(hi, range_lo + range_us)[:, None]
+    rows, k = np.nonzero((starts >= low) & (starts < high))
+    out = frame.iloc[rows][out_cols].reset_index(drop=True)
+    out.insert(0, WINDOW_START_US, starts[rows, k])
+    return out
 
-def complete_groups(
-    batches: Iterator[pd.DataFrame], group_cols: list[str]
+
+def _group_starts(frame: pd.DataFrame, group_cols: list[str]) -> np.ndarray:
+    """Positions where a new group begins in rows sorted by ``group_cols`` (nulls equal nulls)."""
+    change = np.zeros(len(frame), dtype=bool)
+    if len(frame):
+        change[0] = True
+    for column in group_cols:
+        values = frame[column]
+        a, b = values.iloc[1:].reset_index(drop=True), values.iloc[:-1].reset_index(drop=True)
+        same = (a == b).fillna(False).astype(bool) | (a.isna() & b.isna())
+        change[1:] |= ~same.to_numpy(dtype=bool)
+    return np.flatnonzero(change)
+
+
+def stream_windows(
+    batches: Iterator[pd.DataFrame],
+    group_cols: list[str],
+    out_cols: list[str],
+    size_us: int,
+    slide_us: int,
+    range_us: int,
 ) -> Iterator[pd.DataFrame]:
-    """Regroup batches of rows sorted by ``group_cols`` so no group is split between frames.
+    """Turn rows sorted by (key, range, time) into frames of complete windows.
 
-    Only the last, possibly unfinished group of a batch is held back, so memory stays bounded by
-    one batch plus the largest group.
+    Every group that ends inside a batch has all its windows emitted at once; only the last
+    group of a batch may continue, so it keeps the rows that can still fall in an unfinished
+    window, and the windows that are already complete are emitted. Memory stays about one batch
+    plus one window of rows, however many rows a key has.
     """
-    pending: list[pd.DataFrame] = []
-    pending_key: tuple | None = None
+    n = size_us // slide_us
+    carry: pd.DataFrame | None = None
+    next_start = -_FAR
     for batch in batches:
         if batch.empty:
             continue
-        keys = batch[group_cols]
-        last_key = tuple(keys.iloc[-1])
-        in_last = _same_key(keys, last_key)
-        head, tail = batch[~in_last], batch[in_last]
-        if len(head):
-            yield pd.concat([*pending, head], ignore_index=True)
-            pending = [tail]
-        elif pending_key is not None and bool(_same_key(keys.iloc[:1], pending_key).iloc[0]):
-            pending.append(tail)
-        else:
-            if pending:
-                yield pd.concat(pending, ignore_index=True)
-            pending = [tail]
-        pending_key = last_key
-    if pending:
-        yield pd.concat(pending, ignore_index=True)
+        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+        starts = _group_starts(frame, group_cols)
+        last = int(starts[-1])
+        lo = np.full(len(frame), -_FAR, dtype=np.int64)
+        carried = 0 if carry is None else len(carry)
+        if carried:
+            first_group_end = int(starts[1]) if len(starts) > 1 else len(frame)
+            lo[:first_group_end] = next_start
+        done = frame.iloc[:last]
+        if len(done):
+            out = _expand_to_windows(done, lo[:last], np.full(last, _FAR, dtype=np.int64), out_cols, n, slide_us, range_us)
+            if len(out):
+                yield out
+        open_rows = frame.iloc[last:].reset_index(drop=True)
+        newest = int(open_rows["_ts_us"].iloc[-1])
+        complete_below = newest - size_us + 1
+        out = _expand_to_windows(
+            open_rows, lo[last:], np.full(len(open_rows), complete_below, dtype=np.int64), out_cols, n, slide_us, range_us
+        )
+        if len(out):
+            yield out
+        next_start = max(int(lo[last]), complete_below - np.mod(complete_below, slide_us) + (slide_us if np.mod(complete_below, slide_us) else 0))
+        carry = open_rows[open_rows["_ts_us"] >= next_start].reset_index(drop=True)
+        if carry.empty:
+            carry = open_rows.iloc[-1:].reset_index(drop=True)
+    if carry is not None and len(carry):
+        lo = np.full(len(carry), next_start, dtype=np.int64)
+        out = _expand_to_windows(carry, lo, np.full(len(carry), _FAR, dtype=np.int64), out_cols, n, slide_us, range_us)
+        if len(out):
+            yield out
 
 
 def apply_to_windows(
@@ -206,30 +253,41 @@ def apply_to_windows(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     columns: Sequence[str] | None = None,
+    range_ms: int | None = None,
 ) -> DataFrame:
     """Run ``fn`` over the rows of every sliding window and key, each window whole in one call.
 
     ``fn`` receives a pandas frame with ``_window_start_us`` (epoch microseconds), the key columns
     and ``columns`` (default: all other columns), holding all rows of one or more complete
-    windows, and returns result rows matching ``schema``. Rows are copied into the
-    ``size / slide`` windows holding them, hash-partitioned by window and key, sorted, and
-    streamed through ``mapInPandas``: many windows share one Python call, and no window is ever
-    cut in two.
+    windows, and returns result rows matching ``schema``.
+
+    Rows are shuffled once, to their key and a coarse time range of ``range_ms`` (default 60 s or
+    24 windows, whichever is longer), plus a second copy only for rows whose windows start in the
+    previous range. Ranges are sorted by time and streamed through ``mapInPandas``, which
+    expands rows into their windows in numpy and passes complete windows to ``fn`` in bulk.
     """
     key_cols = list(key_cols)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols and c != ts_col]
-    group_cols = [WINDOW_START_US, *key_cols]
-    expanded = df.select(
-        F.explode(_window_starts_of_pane(_pane_us(ts_col, slide_ms), size_ms, slide_ms)).alias(WINDOW_START_US),
-        *key_cols,
-        *[c for c in columns if c not in key_cols],
+    size_us, slide_us = size_ms * MICROS_PER_MS, slide_ms * MICROS_PER_MS
+    offsets = sliding_offsets(size_ms, slide_ms)
+    range_us = max(60_000, 24 * size_ms) * MICROS_PER_MS
+    if range_ms:
+        range_us = max(range_ms, size_ms) * MICROS_PER_MS
+    range_us += (-range_us) % slide_us
+    pane = _pane_us(ts_col, slide_ms)
+    ranges = F.array_distinct(F.array(*[F.floor((pane - F.lit(o * MICROS_PER_MS)) / F.lit(range_us)).cast("bigint") for o in offsets]))
+    values = [c for c in columns if c not in key_cols]
+    prepared = df.select(
+        *key_cols, *values, F.unix_micros(F.col(ts_col)).alias("_ts_us"), F.explode(ranges).alias("_range")
     )
-    arranged = expanded.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    group_cols = [*key_cols, "_range"]
+    arranged = prepared.repartition(*group_cols).sortWithinPartitions(*group_cols, "_ts_us")
+    out_cols = [*key_cols, *values]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in complete_groups(batches, group_cols):
-            out = fn(frame)
-            if out is not None and len(out):
-                yield out
+        for frame in stream_windows(batches, group_cols, out_cols, size_us, slide_us, range_us):
+            result = fn(frame)
+            if result is not None and len(result):
+                yield result
 
     return arranged.mapInPandas(run, schema)
