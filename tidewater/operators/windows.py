@@ -78,6 +78,13 @@ def _reduce_array(values: Column, combine: Callable[[Column, Column], Column]) -
     return F.aggregate(F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))), F.get(values, 0), combine)
 
 
+def _range_us(size_ms: int, slide_ms: int, range_ms: int | None = None) -> int:
+    """Length of the coarse time ranges that split a key's windows, a multiple of the slide."""
+    length = max(range_ms or 0, 60_000, 24 * size_ms) * MICROS_PER_MS
+    slide_us = slide_ms * MICROS_PER_MS
+    return length + (-length) % slide_us
+
+
 def reduce_windows(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -92,22 +99,29 @@ def reduce_windows(
 
     ``combine`` must be associative and commutative (sum, min, max, bitwise or, ...). It runs in
     three bounded stages: within one input partition and pane, across partitions per pane, and
-    across the ``size / slide`` panes of each window. Windows whose values are all null give null.
+    across the ``size / slide`` panes of each window. The last two share one shuffle, by key and
+    coarse time range (a pane result is copied into the one or two ranges its windows start in).
+    Windows whose values are all null give null.
     """
     key_cols = list(key_cols)
+    range_us = _range_us(size_ms, slide_ms)
     pane = _pane_us(ts_col, slide_ms).alias("_pane_us")
     per_part = df.groupBy(*key_cols, pane, F.spark_partition_id().alias("_part")).agg(
         F.collect_list(value_col).alias("_vals")
     )
     per_part = per_part.select(*key_cols, "_pane_us", _reduce_array(F.col("_vals"), combine).alias("_partial"))
-    per_pane = per_part.groupBy(*key_cols, "_pane_us").agg(F.collect_list("_partial").alias("_vals"))
-    per_pane = per_pane.select(*key_cols, "_pane_us", _reduce_array(F.col("_vals"), combine).alias("_pane_value"))
-    expanded = per_pane.select(
+    starts = _window_starts_of_pane(F.col("_pane_us"), size_ms, slide_ms)
+    ranged = per_part.select(
         *key_cols,
-        F.explode(_window_starts_of_pane(F.col("_pane_us"), size_ms, slide_ms)).alias(WINDOW_START_US),
-        "_pane_value",
-    )
-    per_window = expanded.groupBy(WINDOW_START_US, *key_cols).agg(F.collect_list("_pane_value").alias("_vals"))
+        "_pane_us",
+        "_partial",
+        F.explode(F.array_distinct(F.transform(starts, lambda s: F.floor(s / F.lit(range_us)).cast("bigint")))).alias("_range"),
+    ).repartition(*key_cols, "_range")
+    per_pane = ranged.groupBy(*key_cols, "_range", "_pane_us").agg(F.collect_list("_partial").alias("_vals"))
+    per_pane = per_pane.select(*key_cols, "_range", "_pane_us", _reduce_array(F.col("_vals"), combine).alias("_pane_value"))
+    in_range = F.filter(starts, lambda s: F.floor(s / F.lit(range_us)).cast("bigint") == F.col("_range"))
+    expanded = per_pane.select(*key_cols, "_range", F.explode(in_range).alias(WINDOW_START_US), "_pane_value")
+    per_window = expanded.groupBy(*key_cols, "_range", WINDOW_START_US).agg(F.collect_list("_pane_value").alias("_vals"))
     reduced = per_window.select(WINDOW_START_US, *key_cols, _reduce_array(F.col("_vals"), combine).alias(out_col))
     return with_window_bounds(reduced, size_ms)
 
@@ -261,19 +275,15 @@ def apply_to_windows(
     and ``columns`` (default: all other columns), holding all rows of one or more complete
     windows, and returns result rows matching ``schema``.
 
-    Rows are shuffled once, to their key and a coarse time range of ``range_ms`` (default 60 s or
-    24 windows, whichever is longer), plus a second copy only for rows whose windows start in the
-    previous range. Ranges are sorted by time and streamed through ``mapInPandas``, which
+    Rows are shuffled once, to their key and a coarse time range (at least ``range_ms``, 60 s and
+    24 windows), plus a second copy only for rows whose windows start in the previous range. Ranges are sorted by time and streamed through ``mapInPandas``, which
     expands rows into their windows in numpy and passes complete windows to ``fn`` in bulk.
     """
     key_cols = list(key_cols)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols and c != ts_col]
     size_us, slide_us = size_ms * MICROS_PER_MS, slide_ms * MICROS_PER_MS
     offsets = sliding_offsets(size_ms, slide_ms)
-    range_us = max(60_000, 24 * size_ms) * MICROS_PER_MS
-    if range_ms:
-        range_us = max(range_ms, size_ms) * MICROS_PER_MS
-    range_us += (-range_us) % slide_us
+    range_us = _range_us(size_ms, slide_ms, range_ms)
     pane = _pane_us(ts_col, slide_ms)
     ranges = F.array_distinct(F.array(*[F.floor((pane - F.lit(o * MICROS_PER_MS)) / F.lit(range_us)).cast("bigint") for o in offsets]))
     values = [c for c in columns if c not in key_cols]
