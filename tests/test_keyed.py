@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, rows_of
 from tidewater.operators.windows import reduce_windows, sliding_sum
 from tidewater.plans import keyed
 from tidewater.sources.tables import read_table
@@ -109,3 +109,19 @@ def test_stream_windows_matches_brute_force():
             for k in range(size_us // slide_us)
         )
         assert got == want, batch_size
+
+
+def test_range_length_does_not_change_results(spark, odd):
+    from tidewater.operators.windows import apply_to_windows
+    from tidewater.plans.keyed import WINDOW_SUM_SCHEMA, make_window_sum
+    from tidewater.sources.tables import read_table
+
+    values = read_table(spark, odd, "keyed_values")
+    base = rows_of(sliding_sum(values, ["key"], "arrival_ts", "value", 2500, 500).select("window_start", "key", "value_sum"))
+    for range_ms in (2500, 7000):
+        reduced = reduce_windows(values, ["key"], "arrival_ts", "value", 2500, 500, lambda a, b: a + b, "value_sum", range_ms)
+        assert rows_of(reduced.select("window_start", "key", "value_sum")) == base
+        applied = apply_to_windows(
+            values, ["key"], "arrival_ts", 2500, 500, make_window_sum(2500), WINDOW_SUM_SCHEMA, ["value"], range_ms
+        )
+        assert rows_of(applied.select("window_start", "key", "value_sum")) == base

@@ -79,10 +79,11 @@ def _reduce_array(values: Column, combine: Callable[[Column, Column], Column]) -
 
 
 def _range_us(size_ms: int, slide_ms: int, range_ms: int | None = None) -> int:
-    """Length of the coarse time ranges that split a key's windows, a multiple of the slide."""
-    length = max(range_ms or 0, 60_000, 24 * size_ms) * MICROS_PER_MS
+    """Length of the coarse time ranges that split a key's windows, a multiple of the slide:
+    ``range_ms`` when given, otherwise 60 s or 24 windows, whichever is longer."""
+    length = (range_ms if range_ms else max(60_000, 24 * size_ms)) * MICROS_PER_MS
     slide_us = slide_ms * MICROS_PER_MS
-    return length + (-length) % slide_us
+    return max(slide_us, length + (-length) % slide_us)
 
 
 def reduce_windows(
@@ -94,17 +95,18 @@ def reduce_windows(
     slide_ms: int,
     combine: Callable[[Column, Column], Column],
     out_col: str = "value",
+    range_ms: int | None = None,
 ) -> DataFrame:
     """Combine each sliding window's non-null values pairwise with ``combine``.
 
     ``combine`` must be associative and commutative (sum, min, max, bitwise or, ...). It runs in
     three bounded stages: within one input partition and pane, across partitions per pane, and
     across the ``size / slide`` panes of each window. The last two share one shuffle, by key and
-    coarse time range (a pane result is copied into the one or two ranges its windows start in).
-    Windows whose values are all null give null.
+    coarse time range (``range_ms``, by default 60 s or 24 windows; a pane result is copied into
+    every range its windows start in). Windows whose values are all null give null.
     """
     key_cols = list(key_cols)
-    range_us = _range_us(size_ms, slide_ms)
+    range_us = _range_us(size_ms, slide_ms, range_ms)
     pane = _pane_us(ts_col, slide_ms).alias("_pane_us")
     per_part = df.groupBy(*key_cols, pane, F.spark_partition_id().alias("_part")).agg(
         F.collect_list(value_col).alias("_vals")
@@ -275,8 +277,8 @@ def apply_to_windows(
     and ``columns`` (default: all other columns), holding all rows of one or more complete
     windows, and returns result rows matching ``schema``.
 
-    Rows are shuffled once, to their key and a coarse time range (at least ``range_ms``, 60 s and
-    24 windows), plus a second copy only for rows whose windows start in the previous range. Ranges are sorted by time and streamed through ``mapInPandas``, which
+    Rows are shuffled once, to their key and a coarse time range (``range_ms``, by default 60 s or
+    24 windows), plus a copy for each earlier range one of their windows starts in. Ranges are sorted by time and streamed through ``mapInPandas``, which
     expands rows into their windows in numpy and passes complete windows to ``fn`` in bulk.
     """
     key_cols = list(key_cols)
