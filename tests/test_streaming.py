@@ -293,3 +293,9 @@ def test_totals_continue_after_a_restart(spark, tmp_path):
     run()
     assert snapshots == [({"A": 7, "B": 5}, 12), ({"A": 7, "B": 7, "C": 1}, 15)]
     assert updates == [{"A": 7, "B": 5}, {"B": 7, "C": 1, None: 4}]
+
+
+def test_sliding_sums_can_be_discarded(spark, odd, tmp_path):
+    query = run_available(jobs.discard_writer(jobs.sliding_key_sum_stream(table_stream(spark, odd, "keyed_values"))), str(tmp_path / "ck"))
+    rows = sum(p.numInputRows if not isinstance(p, dict) else p["numInputRows"] for p in query.recentProgress)
+    assert rows == read_table(spark, odd, "keyed_values").count()

@@ -139,6 +139,11 @@ def sliding_key_sum_stream(values: DataFrame, size_ms: int = 2500, slide_ms: int
     return _flatten_window(windowed.agg(F.sum(F.col("value").cast("bigint")).alias("value_sum")), "key", "value_sum")
 
 
+def discard_writer(frame: DataFrame, output_mode: str = "append") -> DataStreamWriter:
+    """Compute a streaming result and throw it away (``noop`` sink), as a load or timing run."""
+    return frame.writeStream.outputMode(output_mode).format("noop")
+
+
 def province_window_count_stream(views: DataFrame, size_ms: int = 10_000, bound: str = "3 seconds") -> DataFrame:
     """Decoded page views per province in event-time windows behind a ``bound`` watermark."""
     counted = views.withWatermark("event_ts", bound).groupBy(F.window("event_ts", _ms(size_ms)).alias("w"), "province")
