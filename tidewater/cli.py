@@ -38,8 +38,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m tidewater", description="Run a tidewater job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser = argparse.ArgumentParser(
+        prog="python -m tidewater",
+        description="Run a tidewater job.",
+        epilog="jobs: " + ", ".join(sorted(JOBS)),
+    )
+    parser.add_argument("job", choices=sorted(JOBS), metavar="job", help="name of the job (listed below)")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet")
     parser.add_argument("output", nargs="?", help="where to write the result (not needed for show or noop)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "noop", "show"])
