@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizing import PieceEncoder, in_byte_batches, read_tokenizer
+from tidewater.llm.tokenizing import encoder_for, in_byte_batches, read_tokenizer
 from tidewater.session import checkpoint_dir
 
 #: A tail is shorter than this; longer rests are cut at powers of two.
@@ -48,7 +48,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
+        encoder = encoder_for(tokenizer_json, ids=True)
         task, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())

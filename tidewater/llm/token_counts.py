@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tokenizing import PieceEncoder, in_byte_batches, read_tokenizer
+from tidewater.llm.tokenizing import encoder_for, in_byte_batches, read_tokenizer
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -22,7 +22,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(tokenizer_json, len, sum)
+        encoder = encoder_for(tokenizer_json)
         for batch in batches:
             texts = (t.as_py() or "" for t in batch)
             yield pa.array([n for own in in_byte_batches(texts) for n in encoder.totals(own)], pa.int64())

@@ -2,25 +2,34 @@
 
 Byte-pair tokenizers first cut a text by a pattern and then encode each part by itself. A place
 before a space that a visible character follows is always such a cut, whatever stands before it,
-so the pieces between these places can be encoded alone. Most pieces are words seen before; only
-new ones go to the tokenizer, in one batch per group of texts.
+so the pieces between these places can be encoded alone; so is a place between a letter or
+number and a full stop or the like. Most pieces are words seen before, with or without such marks.
+Only new words go to the tokenizer, many at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+import sys
+from array import array
+from collections.abc import Iterable, Iterator
+from types import ModuleType
 
-#: Characters of new pieces remembered by one task before it starts afresh.
-MEMORY_CHARS = 16_000_000
+import numpy as np
+
+#: Characters of pieces remembered by one Python worker before it starts afresh (about 300 MB).
+MEMORY_CHARS = 12_000_000
 #: Longer pieces are cut again, before the first white space of a run.
 LONG_PIECE = 10_000
+#: Words encoded as one text.
+WORDS_AT_ONCE = 500
 
 _WIDE_GAP = re.compile(r" (?:\s|$)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?=[\n\r\t ])")
+_CLOSING = ".,;:!?*#%&$|"
 
 
 def pieces_of(text: str) -> list[str]:
@@ -32,38 +41,96 @@ def pieces_of(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Looks up what a tokenizer makes of each piece: ``value(ids)`` per piece, added up by the caller."""
+    """Token counts of texts, or with ``ids`` their token ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_json: str, value: Callable[[list], Any], total: Callable[[Iterable], Any]):
+    def __init__(self, tokenizer_json: str, ids: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._value, self._total = value, total
-        self._known: dict[str, Any] = {}
+        self._ids = ids
+        self._known: dict[str, int | bytes] = {}
+        self._closings: dict[str, int | bytes] = {"": b"" if ids else 0}
         self._chars = 0
+        # Tokens that end a word, or else those that begin one with its space.
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._at_end = bool(suffix)
+        self._marks = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks[[n for token, n in vocabulary.items() if (token.endswith(suffix) if suffix else token[0] == "Ġ")]] = True
 
-    def _encode(self, texts: list[str]) -> list[Any]:
-        """Values of texts that are encoded alone, long ones in parts."""
-        parts = [_BEFORE_GAP.split(t) if len(t) > LONG_PIECE else [t] for t in texts]
-        encoded = iter(self._tokenizer.encode_batch_fast([p for own in parts for p in own], add_special_tokens=False))
-        return [self._total([self._value(next(encoded)) for _ in own]) for own in parts]
+    def _total(self, values: Iterable) -> int | bytes:
+        return b"".join(values) if self._ids else sum(values)
 
-    def totals(self, texts: list[str]) -> Iterator[Any]:
+    def _encode(self, texts: list[str]) -> list[int | bytes]:
+        """Values of texts that are encoded alone, long ones in parts."""
+        if any(len(t) > LONG_PIECE for t in texts):
+            return [self._total(self._encode_all(_BEFORE_GAP.split(t))) for t in texts]
+        return self._encode_all(texts)
+
+    def _encode_all(self, texts: list[str]) -> list[int | bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded] if self._ids else list(map(len, encoded))
+
+    def _encode_words(self, words: list[str]) -> list[int | bytes]:
+        """Values of words of letters only, each with a space before it, encoded as one text and told apart by their marks."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(self._marks[ids]) + self._at_end
+        cuts = np.concatenate([[0], cuts] if self._at_end else [cuts, [len(ids)]])
+        if len(cuts) != len(words) + 1 or cuts[0] != 0 or cuts[-1] != len(ids):
+            return self._encode([" " + w for w in words])
+        if not self._ids:
+            return np.diff(cuts).tolist()
+        data, cuts = ids.tobytes(), (4 * cuts).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces that are not known yet."""
+        heads = []
+        for piece in pieces:
+            head = piece.rstrip(_CLOSING)
+            heads.append(head if head and head[-1].lower()[-1].isalnum() else piece)  # not so where lower case adds a mark
+        new = list(set(heads) - self._known.keys())
+        words = [w for w in new if w.isalpha() and len(w) < 100]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            own = words[at : at + WORDS_AT_ONCE]
+            self._known.update(zip(own, self._encode_words(own), strict=True))
+        others = [w for w in new if w not in self._known]
+        self._known.update(zip(others, self._encode([" " + w for w in others]), strict=True))
+        closings = list({p[len(h) :] for p, h in zip(pieces, heads, strict=True)} - self._closings.keys())
+        self._closings.update(zip(closings, self._encode(closings), strict=True))
+        for piece, head in zip(pieces, heads, strict=True):
+            if len(piece) > len(head):
+                self._known[piece] = self._known[head] + self._closings[piece[len(head) :]]
+
+    def totals(self, texts: list[str]) -> Iterator[int | bytes]:
         """One value per text."""
         if self._chars > MEMORY_CHARS:
             self._known.clear()
             self._chars = 0
         split = [pieces_of(t) for t in texts]
+        firsts = [own[0] for own in split]
         new = set()
-        for first, *others in split:
-            new.update(others)
+        for own in split:
+            del own[0]
+            new.update(own)
         new = list(new - self._known.keys())
         self._chars += sum(map(len, new))
-        self._known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        self._learn(new)
         known = self._known.__getitem__
-        for first, (_, *others) in zip(self._encode([own[0] for own in split]), split, strict=True):
-            yield self._total([first, *map(known, others)])
+        for first, own in zip(self._encode(firsts), split, strict=True):
+            yield self._total([first, *map(known, own)])
+
+
+def encoder_for(tokenizer_json: str, ids: bool = False) -> PieceEncoder:
+    """This worker's encoder for a tokenizer. It outlives the task, so that the next one knows most words already."""
+    memory = sys.modules.setdefault("tidewater_worker_memory", ModuleType("tidewater_worker_memory"))
+    key = f"encoder_{ids}"
+    known = getattr(memory, key, None)
+    if known is None or known[0] != tokenizer_json:
+        known = (tokenizer_json, PieceEncoder(tokenizer_json, ids))
+        setattr(memory, key, known)
+    return known[1]
 
 
 def in_byte_batches(texts: Iterable[str], most: int = 4_000_000) -> Iterator[list[str]]:
