@@ -64,7 +64,7 @@ class PieceEncoder:
 
     def _encode(self, texts: list[str]) -> list[int | bytes]:
         """Values of texts that are encoded alone, long ones in parts."""
-        if any(len(t) > LONG_PIECE for t in texts):
+        if max(map(len, texts), default=0) > LONG_PIECE:
             return [self._total(self._encode_all(_BEFORE_GAP.split(t))) for t in texts]
         return self._encode_all(texts)
 
@@ -84,24 +84,29 @@ class PieceEncoder:
         data, cuts = ids.tobytes(), (4 * cuts).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Add pieces that are not known yet."""
-        heads = []
+        heads, closed = set(), []
         for piece in pieces:
             head = piece.rstrip(_CLOSING)
-            heads.append(head if head and head[-1].lower()[-1].isalnum() else piece)  # not so where lower case adds a mark
-        new = list(set(heads) - self._known.keys())
-        words = [w for w in new if w.isalpha() and len(w) < 100]
+            if len(head) == len(piece):
+                heads.add(piece)
+            elif head and head[-1].lower()[-1].isalnum():  # lower case may add a mark, which joins the full stop
+                heads.add(head)
+                closed.append((piece, head, piece[len(head) :]))
+            else:
+                heads.add(piece)
+        known, closings = self._known, self._closings
+        heads.difference_update(known)
+        words = list(filter(str.isalpha, heads))
         for at in range(0, len(words), WORDS_AT_ONCE):
             own = words[at : at + WORDS_AT_ONCE]
-            self._known.update(zip(own, self._encode_words(own), strict=True))
-        others = [w for w in new if w not in self._known]
-        self._known.update(zip(others, self._encode([" " + w for w in others]), strict=True))
-        closings = list({p[len(h) :] for p, h in zip(pieces, heads, strict=True)} - self._closings.keys())
-        self._closings.update(zip(closings, self._encode(closings), strict=True))
-        for piece, head in zip(pieces, heads, strict=True):
-            if len(piece) > len(head):
-                self._known[piece] = self._known[head] + self._closings[piece[len(head) :]]
+            known.update(zip(own, self._encode_words(own), strict=True))
+        others = list(heads.difference(words))
+        known.update(zip(others, self._encode([" " + w for w in others]), strict=True))
+        new = list({closing for _, _, closing in closed}.difference(closings))
+        closings.update(zip(new, self._encode(new), strict=True))
+        known.update({piece: known[head] + closings[closing] for piece, head, closing in closed})
 
     def totals(self, texts: list[str]) -> Iterator[int | bytes]:
         """One value per text."""
@@ -114,7 +119,7 @@ class PieceEncoder:
         for own in split:
             del own[0]
             new.update(own)
-        new = list(new - self._known.keys())
+        new.difference_update(self._known)
         self._chars += sum(map(len, new))
         self._learn(new)
         known = self._known.__getitem__
