@@ -145,15 +145,16 @@ def _lowest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
 def _edges(docs: DataFrame, samples: DataFrame, length: int) -> DataFrame:
     """``(doc, start, end)`` of repeated strings around samples that share a gram, but not all their surroundings."""
     places = samples.groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "span", "lead", "single")).alias("places"))
-    texts = docs.join(places, "doc").select("doc", F.encode("text", "UTF-8").alias("data"), F.explode("places").alias("at"))
+    texts = docs.join(places, "doc").select("id", "doc", F.encode("text", "UTF-8").alias("data"), F.explode("places").alias("at"))
     cut = F.substring("data", (F.col("at.start") + 1).cast("int"), F.col("at.span") + length - 1)
-    pieces = texts.select("at.gram", "doc", "at.start", "at.span", "at.lead", "at.single", cut.alias("data"))
+    # The id is not needed here, but with it these documents are shuffled just as they are for the cut, and only once.
+    pieces = texts.select("at.gram", "id", "doc", "at.start", "at.span", "at.lead", "at.single", cut.alias("data"))
     found = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, known = Shard(length), []
         for batch in batches:
-            doc, start, span, lead, single, data = batch.columns[1:]
+            doc, start, span, lead, single, data = batch.columns[2:]
             shard.add(data.to_pylist(), lead.to_pylist())
             known.append([np.asarray(c) for c in (doc, start, span, lead, single.cast(pa.int8()))])
         if not known:
@@ -185,7 +186,7 @@ def _edges(docs: DataFrame, samples: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``(doc, start, end)`` byte ranges, possibly overlapping, that cover all repeated strings of ``length`` bytes.
 
-    Expects the columns ``doc``, a key of the row, and ``text``.
+    Expects the columns ``id``, ``doc``, a key of the row, and ``text``.
     """
     checkpoint_dir(docs.sparkSession)
     samples = _samples(docs, length)
