@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.lateness import label_late_records
+from tidewater.operators.lateness import count_per_event_window, label_late_records
 
 
 def brute_force(rows, bound=3000, window=10_000):
@@ -83,3 +83,11 @@ def test_burst_is_labelled_exactly(spark):
     )
     got = {r.seq: (r.watermark_ms, r.status) for r in label_late_records(df, ["arrival", "seq"], "event_ms", chunks=9).collect()}
     assert got == brute_force(rows)
+
+
+def test_extreme_event_times_do_not_stop_the_rule(spark):
+    times = [5_000, -(2**63), 20_000, 9_000, 2**63 - 1, 30_000]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "seq long, t long")
+    status = {r.seq: r.status for r in label_late_records(rows, ["seq"], "t").collect()}
+    assert status == {0: "on_time", 1: "dropped", 2: "on_time", 3: "dropped", 4: "on_time", 5: "dropped"}
+    assert count_per_event_window(label_late_records(rows, ["seq"], "t"), "seq", "t", 10_000, "n").count() == 3

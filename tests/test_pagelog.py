@@ -10,11 +10,11 @@ from collections import Counter
 import pytest
 
 from tests.test_lateness import brute_force
-from tidewater.functions.pagelog import decode_page_view
+from tidewater.functions.pagelog import with_decoded_page_view
 from tidewater.plans import pagelog
 from tidewater.sources.tables import read_table
 
-NUMBER = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\Z")
 STRINGS = {"apptype": "app_type", "pagename": "page_name", "province": "province", "sex": "sex"}
 KNOWN = {"apptype", "pagename", "price", "province", "sex", "time"}
 
@@ -97,13 +97,22 @@ CASES = [
     '{"time":1,"extra":1,"EXTRA":2}',
     '{"time":1,"a":1,"a":2}',
     '  {"time":7}  ',
+    '{"time":1} junk',
+    '{"time":1}{"time":2}',
+    '{"time":1}]',
+    '{"time":1},{"time":2}',
+    '{"time":"5\\n"}',
+    '{"time":1,"price":"1.5\\n"}',
+    '{"time":1000.0}',
+    '{"time":1e3}',
+    '{"time":9223372036854775807}',
+    '{"time":-9223372036854775808}',
 ]
 
 
 def test_decode_cases(spark):
-    rows = spark.createDataFrame([(v,) for v in CASES], "value string").select(
-        "value", decode_page_view("value").alias("d")
-    ).collect()
+    rows = spark.createDataFrame([(v,) for v in CASES], "value string")
+    rows = with_decoded_page_view(rows, out_col="d").collect()
     for r in rows:
         want = decode_rule(r.value)
         if want is None:
@@ -140,7 +149,7 @@ def test_publish_round_trips(spark, request, folder):
     tables = request.getfixturevalue(folder)
     published = pagelog.page_log_publish(spark, tables)
     views = pagelog.page_log_ingest(spark, tables)
-    back = published.select("kafka_partition", "kafka_offset", decode_page_view("message").alias("d"), "message")
+    back = with_decoded_page_view(published, "message", "d").select("kafka_partition", "kafka_offset", "d", "message")
     joined = back.join(views, ["kafka_partition", "kafka_offset"]).collect()
     assert len(joined) == views.count() == published.count()
     for r in joined:

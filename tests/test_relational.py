@@ -12,25 +12,25 @@ from tidewater.plans import relational
 
 def test_small_word_frequencies(spark):
     # word tallies made up for the test
-    tallies = spark.createDataFrame([("Hello", 1), ("Ciao", 1), ("Hello", 1)], "word string, frequency long")
+    tallies = spark.createDataFrame([("oak", 1), ("elm", 1), ("oak", 1)], "word string, frequency long")
     totals = spark.sql("SELECT word, SUM(frequency) AS frequency FROM {t} GROUP BY word", t=tallies)
-    assert rows_of(totals) == Counter([("Hello", 2), ("Ciao", 1)])
+    assert rows_of(totals) == Counter([("oak", 2), ("elm", 1)])
 
 
 def test_small_orders_union_keeps_duplicates(spark):
     # orders made up for the test, with a repeated order and one with nulls
     schema = "seq long, feed string, user_id long, product string, amount int"
     a = spark.createDataFrame(
-        [(1, "A", 1, "beer", 3), (2, "A", 1, "diaper", 4), (3, "A", 3, "rubber", 2), (4, "A", 1, "beer", 3)], schema
+        [(1, "A", 21, "lamp", 3), (2, "A", 21, "chair", 4), (3, "A", 23, "rope", 2), (4, "A", 21, "lamp", 3)], schema
     )
-    b = spark.createDataFrame([(5, "B", 2, "pen", 3), (6, "B", 2, "rubber", 3), (7, "B", 4, "beer", 1), (8, "B", None, None, 0)], schema)
+    b = spark.createDataFrame([(5, "B", 22, "bowl", 3), (6, "B", 22, "rope", 3), (7, "B", 24, "lamp", 1), (8, "B", None, None, 0)], schema)
     got = relational.union_orders(a, b).select("user_id", "product", "amount", "line").collect()
     assert Counter(tuple(r) for r in got) == Counter(
         [
-            (1, "beer", 3, "Order{user=1, product='beer', amount=3}"),
-            (1, "beer", 3, "Order{user=1, product='beer', amount=3}"),
-            (1, "diaper", 4, "Order{user=1, product='diaper', amount=4}"),
-            (4, "beer", 1, "Order{user=4, product='beer', amount=1}"),
+            (21, "lamp", 3, "Order{user=21, product='lamp', amount=3}"),
+            (21, "lamp", 3, "Order{user=21, product='lamp', amount=3}"),
+            (21, "chair", 4, "Order{user=21, product='chair', amount=4}"),
+            (24, "lamp", 1, "Order{user=24, product='lamp', amount=1}"),
             (None, None, 0, "Order{user=null, product='null', amount=0}"),
         ]
     )

@@ -299,3 +299,22 @@ def test_sliding_sums_can_be_discarded(spark, odd, tmp_path):
     query = run_available(jobs.discard_writer(jobs.sliding_key_sum_stream(table_stream(spark, odd, "keyed_values"))), str(tmp_path / "ck"))
     rows = sum(p.numInputRows if not isinstance(p, dict) else p["numInputRows"] for p in query.recentProgress)
     assert rows == read_table(spark, odd, "keyed_values").count()
+
+
+def test_landing_keeps_late_records_and_completes_partial_batches(spark, tmp_path):
+    # page views made up for the test; the third arrives ten minutes behind the others
+    from tidewater.sources.tables import SCHEMAS
+
+    start, landing = dt.datetime(2026, 3, 2, 8, 30), tmp_path / "topic"
+    landing.mkdir()
+    for i, minutes in enumerate([0, 1, -10]):
+        rows = [("page-views", 0, i, start + dt.timedelta(minutes=minutes), f'{{"time":{i}}}')]
+        spark.createDataFrame(rows, SCHEMAS["page_log_msgs"]).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in os.listdir(tmp_path / f"part{i}"):
+            if f.endswith(".parquet"):
+                os.link(tmp_path / f"part{i}" / f, landing / f"b{i}-{f}")
+    views = str(tmp_path / "views")
+    for attempt in range(2):  # a new checkpoint replays every batch over what is already visible
+        stream = folder_stream(spark, str(landing), SCHEMAS["page_log_msgs"], max_files_per_trigger=1)
+        run_available(jobs.page_log_landing_writer(stream, views, str(tmp_path / "rejects")), str(tmp_path / f"ck{attempt}"))
+        assert sorted(r.event_time_ms for r in spark.read.parquet(views).collect()) == [0, 1, 2]

@@ -56,3 +56,8 @@ def test_rejects_and_trace_cover_every_record(spark, request, folder):
     assert rejects.count() + trace.count() == distinct
     keys = rejects.select("kafka_partition", "kafka_offset").union(trace.select("kafka_partition", "kafka_offset"))
     assert keys.distinct().count() == distinct
+
+
+def test_line_ends_are_not_part_of_a_number(spark):
+    lines = spark.createDataFrame([("k,5",), ("k,5\n",), ("k,5\r",)], "value string")
+    assert [r[0] for r in lines.select(parse_tick("value")["ts_ms"]).collect()] == [5, None, None]

@@ -16,8 +16,8 @@ def pair_text(key: Column | str, value: Column | str) -> Column:
 
 
 def delimited_line(*cols: Column | str, sep: str = " ") -> Column:
-    """Fields joined by ``sep`` with no quoting, e.g. ``the 22``."""
-    return F.concat_ws(sep, *[_c(c).cast("string") for c in cols])
+    """Fields joined by ``sep`` with no quoting, e.g. ``the 22``; a null field is written as ``null``."""
+    return F.concat_ws(sep, *[F.coalesce(_c(c).cast("string"), F.lit("null")) for c in cols])
 
 
 def word_report_line(word: Column | str, frequency: Column | str) -> Column:

@@ -26,9 +26,9 @@ STRING_FIELDS = {"appType": "app_type", "pageName": "page_name", "province": "pr
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 # A signed decimal integer, digits only.
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A plain decimal number, optionally with an exponent; no blanks, no NaN or Infinity.
-NUMBER_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _is_number_type(type_name: Column) -> Column:
@@ -39,16 +39,12 @@ def _is_null_or_missing(type_name: Column) -> Column:
     return type_name.isNull() | (type_name == F.lit("VOID"))
 
 
-def _field_matches(fields: Column, name: str) -> Column:
-    return F.filter(fields, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
-
-
 def _typed_fields(raw: dict[str, Column], kind: dict[str, Column]) -> dict[str, Column]:
     """The known fields as typed values: ``event_time_ms``, ``price`` and the string fields."""
     time_text = raw["time"].cast("string")
     price_text = raw["price"].cast("string")
     typed = {
-        "event_time_ms": F.when(time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint")),
+        "event_time_ms": F.when(kind["time"].isin([*_INTEGER_TYPES, "STRING"]) & time_text.rlike(INTEGER_TEXT), time_text.try_cast("bigint")),
         "price": F.when(_is_number_type(kind["price"]), F.try_variant_get(raw["price"], "$", "double")).when(
             (kind["price"] == F.lit("STRING")) & price_text.rlike(NUMBER_TEXT), price_text.try_cast("double")
         ),
@@ -91,25 +87,11 @@ def _decoded_struct(
     )
 
 
-def decode_page_view(value: Column | str) -> Column:
-    """Struct of the decoded fields and ``reject_reason`` (null when the body is decodable).
-
-    Fields: ``app_type``, ``page_name``, ``price``, ``province``, ``sex`` (as written, blanks
-    and case kept), ``event_time_ms`` (the ``time`` field) and ``reject_reason``. As a single
-    expression it re-evaluates shared parts; over large inputs use ``with_decoded_page_view``.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(value)
-    fields = F.map_entries(F.try_variant_get(parsed, "$", "map<string,variant>"))
-    found = {name: _field_matches(fields, name) for name in PAGE_LOG_FIELDS}
-    raw = {name: F.get(found[name], 0)["value"] for name in PAGE_LOG_FIELDS}
-    kind = {name: F.schema_of_variant(raw[name]) for name in PAGE_LOG_FIELDS}
-    count = {name: F.size(found[name]) for name in PAGE_LOG_FIELDS}
-    return _decoded_struct(value, parsed, fields, kind, count, _typed_fields(raw, kind))
-
-
 def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str = "decoded") -> DataFrame:
-    """Add ``out_col``, the struct of ``decode_page_view``, computing each step once per row.
+    """Add ``out_col``: the decoded fields and ``reject_reason`` (null when the body is decodable).
+
+    Fields: ``app_type``, ``page_name``, ``price``, ``province``, ``sex`` (as written, blanks and case
+    kept) and ``event_time_ms`` (the ``time`` field). Each step is computed once per row.
 
     The body is parsed once; field names are lower-cased once and the known fields gathered
     into a map (a known name given twice in different case is a reject, detected before the
@@ -118,7 +100,10 @@ def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str
     repeat the expensive parts, and a filter on the result is evaluated on the finished struct.
     Works on batch and streaming frames.
     """
-    staged = df.withColumn("_pv_parsed", F.try_parse_json(F.col(value_col)))
+    # The parser stops behind the first value; as one of exactly two array elements, a body cannot hide more text.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",0]")))
+    staged = df.withColumn("_pv_alone", F.try_variant_get(alone, "$", "array<variant>"))
+    staged = staged.withColumn("_pv_parsed", F.when(F.size("_pv_alone") == 2, F.get("_pv_alone", 0)))
     staged = staged.withColumn("_pv_object", F.try_variant_get("_pv_parsed", "$", "map<string,variant>"))
     staged = staged.withColumns(
         {

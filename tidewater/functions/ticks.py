@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then decimal digits only.
-SIGNED_INTEGER_TEXT = "^[+-]?[0-9]+$"
+SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_tick(value: Column | str) -> Column:

@@ -36,9 +36,20 @@ def window_bounds(start_us: Column | str, size_ms: int) -> tuple[Column, Column]
     )
 
 
+MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
+
+
+def shifted_ms(value: Column | str, by: Column | int) -> Column:
+    """``value + by`` in 64 bits, held at the smallest or largest value instead of overflowing."""
+    value, by = _col(value), by if isinstance(by, Column) else F.lit(by).cast("bigint")
+    limit = F.when(by < 0, F.lit(MIN_LONG)).otherwise(F.lit(MAX_LONG))
+    return F.coalesce(F.try_add(value.cast("bigint"), by), F.when(value.isNotNull(), limit))
+
+
 def window_start_ms(event_ms: Column | str, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` holding epoch-millisecond ``event_ms``."""
-    return floor_to(event_ms, size_ms)
+    event_ms = _col(event_ms)
+    return shifted_ms(event_ms, -F.pmod(event_ms, F.lit(size_ms).cast("bigint")))
 
 
 # Largest absolute epoch-millisecond value that still fits a microsecond timestamp.
@@ -48,7 +59,7 @@ MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 def millis_to_timestamp(event_ms: Column | str) -> Column:
     """The instant ``event_ms`` (epoch milliseconds); null when it is outside the timestamp range."""
     event_ms = _col(event_ms)
-    return F.when(F.abs(event_ms) <= F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(event_ms))
+    return F.when(event_ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(event_ms))
 
 
 def sliding_offsets(size_ms: int, slide_ms: int) -> list[int]:

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timewin import millis_to_timestamp, window_start_ms
+from ..functions.timewin import millis_to_timestamp, shifted_ms, window_start_ms
 from ..session import checkpoint_dir
 from .chunking import CHUNK, with_order_chunk
 
@@ -38,7 +38,7 @@ DROPPED = "dropped"
 
 def late_status(event_ms: Column, watermark_ms: Column, window_ms: int) -> Column:
     """Status of a record from its event time and the watermark it met."""
-    window_last_ms = window_start_ms(event_ms, window_ms) + F.lit(window_ms - 1)
+    window_last_ms = shifted_ms(window_start_ms(event_ms, window_ms), window_ms - 1)
     return (
         F.when(watermark_ms.isNotNull() & (window_last_ms <= watermark_ms), F.lit(DROPPED))
         .when(watermark_ms.isNotNull() & (event_ms <= watermark_ms), F.lit(LATE_KEPT))
@@ -78,7 +78,7 @@ def label_late_records(
     earlier_chunks = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(CHUNK, F.max("_chunk_max").over(earlier_chunks).alias("_max_before_chunk"))
 
-    watermark = F.greatest(F.col("_max_before_chunk"), F.col("_max_in_chunk")) - F.lit(bound_ms)
+    watermark = shifted_ms(F.greatest(F.col("_max_before_chunk"), F.col("_max_in_chunk")), -bound_ms)
     return (
         scanned.join(F.broadcast(carry), CHUNK, "left")
         .withColumn("watermark_ms", watermark)
@@ -99,7 +99,7 @@ def count_per_event_window(labelled: DataFrame, key_col: str, event_col: str, wi
     counts = kept_records(labelled).groupBy(start.alias("_start_ms"), key_col).agg(F.count(F.lit(1)).alias(out_col))
     return counts.select(
         millis_to_timestamp("_start_ms").alias("window_start"),
-        millis_to_timestamp(F.col("_start_ms") + F.lit(window_ms)).alias("window_end"),
+        millis_to_timestamp(shifted_ms("_start_ms", window_ms)).alias("window_end"),
         key_col,
         out_col,
     )

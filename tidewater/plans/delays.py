@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timewin import MAX_LONG
 from .edits import distinct_edits
 from .pagelog import distinct_page_views
 from .ticks import distinct_ticks
@@ -20,7 +21,8 @@ def delay_profile(records: DataFrame, feed: str, event_ms: Column, bound_ms: int
     """One row: ``feed``, ``records``, approximate ``delay_p50_ms``/``p90``/``p99``, exact
     ``delay_max_ms`` and ``beyond_bound`` (records arriving more than ``bound_ms`` after their
     event time)."""
-    delay = (F.unix_millis("arrival_ts") - event_ms).alias("delay_ms")
+    # A time near the smallest 64-bit value is further back than a delay can say.
+    delay = F.coalesce(F.try_subtract(F.unix_millis("arrival_ts"), event_ms), F.when(event_ms < 0, F.lit(MAX_LONG))).alias("delay_ms")
     delays = records.select(delay)
     quantiles = F.percentile_approx("delay_ms", PERCENTILES, ACCURACY)
     summary = delays.agg(

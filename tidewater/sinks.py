@@ -74,12 +74,16 @@ def insert_new_rows(incoming: DataFrame, table_path: str, key: Sequence[str]) ->
     not hold yet, one row per key.
 
     For feeds whose repeated deliveries are identical this is a merge by key: running it again
-    over the same or overlapping input leaves the table unchanged.
+    over the same or overlapping input leaves the table unchanged, also after a run that stopped
+    when only some of its files had become visible. Of the table, only row groups that may hold the
+    incoming range of the last key column are read, so that key should grow with arrival.
     """
     spark = incoming.sparkSession
     key = list(key)
     fresh = incoming.dropDuplicates(key)
     if _table_exists(spark, table_path):
         landed = spark.read.schema(incoming.schema).parquet(table_path).select(*key)
+        low, high = fresh.agg(F.min(key[-1]), F.max(key[-1])).first()
+        landed = landed.where(F.col(key[-1]).between(low, high))
         fresh = fresh.join(landed, key, "left_anti")
     fresh.write.mode("append").parquet(table_path)

@@ -238,39 +238,40 @@ def province_snapshot_writer(views: DataFrame, on_snapshot: Callable[[int, DataF
     return counts.writeStream.outputMode("complete").foreachBatch(handle)
 
 
-def page_log_landing_writer(messages: DataFrame, views_path: str, rejects_path: str, delay: str = "1 minute") -> DataStreamWriter:
-    """Decode each micro-batch once and write its page views and its rejects to two Parquet
-    tables, in folders named by batch id.
+#: Identifies a record within the landed table of one topic.
+LANDED_KEY = ["kafka_partition", "kafka_offset"]
 
-    A batch folder is written once (``sinks.write_once``): a batch replayed after a restart
-    from the checkpoint completes an unfinished folder and skips a finished one, so no record is
-    lost or written twice; both downstream counts read the landed views.
+
+def page_log_landing_writer(messages: DataFrame, views_path: str, rejects_path: str) -> DataStreamWriter:
+    """Decode each micro-batch once and insert its page views and its rejects into two Parquet tables.
+
+    A record is inserted unless its table holds it already, however late it comes or is delivered
+    again, so replays and interrupted batches lose nothing and write nothing twice; both
+    downstream counts read the landed views.
     """
-    distinct = distinct_messages_stream(messages, delay)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
-        write_once(page_views(decoded), f"{views_path}/batch_id={batch_id}")
-        write_once(rejected_messages(decoded), f"{rejects_path}/batch_id={batch_id}")
+        insert_new_rows(page_views(decoded), views_path, LANDED_KEY)
+        insert_new_rows(rejected_messages(decoded), rejects_path, LANDED_KEY)
         decoded.unpersist()
 
-    return distinct.writeStream.foreachBatch(handle)
+    return messages.writeStream.foreachBatch(handle)
 
 
-def tick_landing_writer(messages: DataFrame, ticks_path: str, rejects_path: str, delay: str = "1 minute") -> DataStreamWriter:
-    """Parse ``key,millis`` messages per micro-batch, landing parsed ticks and rejects apart."""
-    distinct = distinct_messages_stream(messages, delay)
+def tick_landing_writer(messages: DataFrame, ticks_path: str, rejects_path: str) -> DataStreamWriter:
+    """Parse ``key,millis`` messages per micro-batch, inserting parsed ticks and rejects into tables of their own."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         parsed = parse_ticks(batch).persist()
-        write_once(valid_ticks(parsed), f"{ticks_path}/batch_id={batch_id}")
+        insert_new_rows(valid_ticks(parsed), ticks_path, LANDED_KEY)
         rejects = parsed.where(F.col("parsed.reject_reason").isNotNull()).select(
             "kafka_partition", "kafka_offset", "arrival_ts", "value", F.col("parsed.reject_reason").alias("reason")
         )
-        write_once(rejects, f"{rejects_path}/batch_id={batch_id}")
+        insert_new_rows(rejects, rejects_path, LANDED_KEY)
         parsed.unpersist()
 
-    return distinct.writeStream.foreachBatch(handle)
+    return messages.writeStream.foreachBatch(handle)
 
 
 def edit_landing_writer(edits: DataFrame, table_path: str) -> DataStreamWriter:
