@@ -3,11 +3,11 @@ event-time watermark, and the edits that watermark drops."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formats import pair_text
-from ..functions.timewin import millis_to_timestamp
+from ..functions.timewin import millis_to_timestamp, window_start_ms
 from ..operators.lateness import DROPPED, count_per_event_window, label_late_records
 from ..operators.records import distinct_records
 from ..operators.windows import WINDOW_START_US, fold_windows, tumbling_window_start, with_window_bounds
@@ -56,6 +56,43 @@ def user_byte_change_messages(spark: SparkSession, tables_dir: str, size_ms: int
     return sums.select("window_start", "window_end", "user_name", pair_text("user_name", "bytes").alias("message"))
 
 
+def editor_sessions(spark: SparkSession, tables_dir: str, break_ms: int = 300_000) -> DataFrame:
+    """Runs of each editor's edits (by edit time) without a break of more than ``break_ms``.
+
+    No such break fits between two edits of one ``break_ms`` span of the clock, so edits are summed
+    per editor and span first, and only these sums are put in order: a busy editor adds one row
+    per span.
+    """
+    edits = distinct_edits(spark, tables_dir, ["ts_ms", "user_name", "channel", "title", "byte_diff"])
+    edits = edits.withColumn("_span", window_start_ms("ts_ms", break_ms))
+    pages = edits.groupBy("user_name", "_span", "channel", "title").agg(
+        F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"), F.count("*").alias("n"), F.sum(F.col("byte_diff").cast("bigint")).alias("b")
+    )
+    spans = pages.groupBy("user_name", "_span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_name").orderBy("_span")
+    # A difference beyond 64 bits is a break too, and so is the lack of an earlier edit.
+    begins = F.coalesce(F.try_subtract("first", F.lag("last").over(in_order)) > break_ms, F.lit(True))
+    spans = spans.withColumn("_start", F.when(begins, F.col("first")))
+    spans = spans.select(F.col("user_name").alias("_user"), F.col("_span").alias("_of"), F.last("_start", True).over(in_order).alias("start_ms"))
+    placed = pages.join(spans, F.col("user_name").eqNullSafe(F.col("_user")) & (F.col("_span") == F.col("_of")))
+    # One row per page and session first, so that pages are counted without gathering them.
+    placed = placed.groupBy("user_name", "start_ms", "channel", "title").agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("b").alias("b"))
+    return placed.groupBy("user_name", "start_ms").agg(
+        F.max("last").alias("end_ms"), F.sum("n").alias("edits"), F.count("*").alias("pages"), F.coalesce(F.sum("b"), F.lit(0)).alias("bytes")
+    )
+
+
+# Sessions of each editor, five minutes apart, in SQL.
+EDITOR_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT edit_id, ts_ms, user_name, channel, title, byte_diff FROM edit_events),
+g AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, edit_id) > 300000, true) AS begins FROM d),
+s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_name ORDER BY ts_ms, edit_id) AS nth FROM g)
+SELECT user_name, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS edits, count(DISTINCT (channel, title)) AS pages,
+       coalesce(sum(byte_diff), 0)::BIGINT AS bytes
+FROM s GROUP BY user_name, nth
+"""
+
+
 def label_edit_lateness(edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000) -> DataFrame:
     """Every distinct edit with the watermark it met on arrival and its late status."""
     return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms)

@@ -4,6 +4,7 @@ of two filtered order feeds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.formats import order_line
@@ -68,3 +69,29 @@ SELECT seq, feed, user_id, product, amount,
        || ''', amount=' || amount::VARCHAR || '}' AS line
 FROM shop_orders WHERE (feed = 'A' AND amount > 2) OR (feed = 'B' AND amount < 2)
 """
+
+
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that some buyer ordered both of, with buyers of both and of each, and the lift over chance."""
+    orders = read_table(spark, tables_dir, "shop_orders").where("user_id is not null and product is not null")
+    bought = orders.select("user_id", "product").distinct()
+    per_product = bought.groupBy("product").agg(F.count("*").alias("n"))
+    everyone = bought.select(F.count_distinct("user_id")).scalar()
+    other = bought.select("user_id", F.col("product").alias("product_b"))
+    pairs = bought.withColumnRenamed("product", "product_a").join(other, "user_id").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("buyers"))
+    pairs = pairs.join(per_product.toDF("product_a", "buyers_a"), "product_a").join(per_product.toDF("product_b", "buyers_b"), "product_b")
+    lift = F.col("buyers").cast("double") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return pairs.select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift"))
+
+
+# Products ordered by the same buyers, in SQL.
+PRODUCTS_ORDERED_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product FROM shop_orders WHERE user_id IS NOT NULL AND product IS NOT NULL),
+p AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, count(*) AS buyers, any_value(p.n) AS buyers_a, any_value(q.n) AS buyers_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT user_id) FROM b) / (any_value(p.n)::DOUBLE * any_value(q.n)) AS lift
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.product < y.product
+JOIN p ON p.product = x.product JOIN p q ON q.product = y.product
+GROUP BY x.product, y.product
+"""

@@ -111,3 +111,14 @@ FROM (SELECT unnest(regexp_split_to_array(lower(replace(value, chr(304), 'i' ||
 WHERE word <> ''
 GROUP BY word
 """
+
+
+def file_word_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and word: occurrences, files with the word, and occurrences times the log of its rarity among files."""
+    lines = read_table(spark, tables_dir, "text_lines").select("file_name", "value")
+    files = lines.select(F.count_distinct("file_name")).scalar()
+    words = lines.select("file_name", F.explode(normalised_words(F.col("value"))).alias("word"))
+    counts = words.groupBy("file_name", "word").agg(F.count("*").alias("count"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
+    score = F.col("count") * F.ln(files / F.col("files_with_word"))
+    return counts.join(spread, "word").select("file_name", "word", "count", "files_with_word", score.alias("score"))
