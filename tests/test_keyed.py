@@ -109,6 +109,17 @@ def test_stream_windows_matches_brute_force():
         assert got == want, batch_size
 
 
+def test_window_function_sums_large_values_beside_nulls(spark):
+    from tidewater.operators.windows import apply_to_windows
+    from tidewater.plans.keyed import WINDOW_SUM_SCHEMA, make_window_sum
+
+    large = 2**53 + 1
+    values = spark.createDataFrame([(1, large, 0), (1, None, 100), (None, 4, 0), (2**60 + 1, None, 0)], "key long, value long, ms long")
+    values = values.selectExpr("key", "value", "timestamp_millis(ms) AS arrival_ts")
+    sums = apply_to_windows(values, ["key"], "arrival_ts", 2500, 500, make_window_sum(2500), WINDOW_SUM_SCHEMA, ["value"])
+    assert {(r.key, r.value_sum, r.rows) for r in sums.collect()} == {(1, large, 2), (None, 4, 1), (2**60 + 1, None, 1)}
+
+
 def test_range_length_does_not_change_results(spark, odd):
     from tidewater.operators.windows import apply_to_windows
     from tidewater.plans.keyed import WINDOW_SUM_SCHEMA, make_window_sum

@@ -76,6 +76,15 @@ def test_chunks_follow_the_order_and_split_a_burst(spark):
     assert max(Counter(burst).values()) <= 300
 
 
+def test_chunks_are_as_many_as_asked_for(spark):
+    from tidewater.operators.chunking import CHUNK, with_order_chunk
+
+    # half of the rows arrive at one instant
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, id) AS arrival", "id")
+    sizes = [r["count"] for r in with_order_chunk(rows, ["arrival", "id"], chunks=200).groupBy(CHUNK).count().collect()]
+    assert len(sizes) > 190 and max(sizes) < 1000
+
+
 def test_burst_is_labelled_exactly(spark):
     rows = [(seq, 5000 + (seq * 7919) % 20_000) for seq in range(1500)]
     df = spark.createDataFrame(rows, "seq long, event_ms long").withColumn(

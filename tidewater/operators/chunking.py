@@ -1,40 +1,21 @@
 """Split a total order into contiguous, balanced chunks.
 
 Order-dependent scans (running maxima, running sums) are computed in two levels: a scan inside
-each chunk, and a carry from all earlier chunks. Chunk boundaries are quantiles of the leading
-order column, so every chunk holds about the same number of rows whatever the arrival pattern,
-and a chunk is a pure function of the row, so every branch of a plan agrees on it.
-
-A leading value that holds many rows (a burst at one arrival instant) repeats among the
-quantiles. Its rows are split further by the remaining order columns: middle columns exactly,
-the last one in equal-width ranges sized to the chunk target. The chunk id is one ``bigint``
-that sorts like the order: ``bucket * 2**31 + sub``, where ordinary rows use the largest ``sub``
-so they follow the split rows sharing their bucket.
+each chunk, and a carry from all earlier chunks. Chunks are Spark's range partitions of the whole
+order, so they stay balanced whatever the arrival pattern: rows that share their leading value, such
+as a burst at one arrival instant, are divided by the later order columns.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..session import shuffle_partitions
+from ..session import checkpoint_dir, shuffle_partitions
 
 CHUNK = "_chunk"
-_SUB_SPAN = 2**31
-_LAST_SUB = _SUB_SPAN - 1
-
-
-def _numeric(df: DataFrame, column: str) -> Column:
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
-    return F.col(column).cast("double")
 
 
 def default_chunks(df: DataFrame) -> int:
@@ -42,80 +23,13 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, 4 * shuffle_partitions(df.sparkSession))
 
 
-def _split_ranges(df: DataFrame, order_cols: list[str], heavy: dict[float, int], numeric: str) -> DataFrame | None:
-    """Ranges splitting the rows of each repeated leading value, as a small table.
-
-    For a leading value that repeats ``k`` times among the quantiles (about ``k`` chunks' worth
-    of rows), its rows are grouped by the middle order columns and each group's last-column
-    span is cut into equal-width pieces of about one chunk's rows. ``_h_base`` numbers the
-    pieces of one leading value consecutively in order.
-    """
-    middle, last = order_cols[1:-1], order_cols[-1]
-    stats = (
-        df.where(F.col(numeric).isin(list(heavy)))
-        .groupBy(numeric, *middle)
-        .agg(F.min(last).alias("_lo"), F.max(last).alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .orderBy(*[F.col(c).asc_nulls_first() for c in [numeric, *middle]])
-        .collect()
-    )
-    if not stats:
-        return None
-    rows_of_value: Counter = Counter()
-    for r in stats:
-        rows_of_value[r[numeric]] += r["_n"]
-    ranges, next_base = [], Counter()
-    for r in stats:
-        value = r[numeric]
-        target = max(1.0, rows_of_value[value] / (heavy[value] + 1))
-        pieces = max(1, math.ceil(r["_n"] / target))
-        width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / pieces))
-        ranges.append((value, *[r[m] for m in middle], int(r["_lo"]), width, pieces, next_base[value]))
-        next_base[value] += pieces
-    schema = T.StructType(
-        [T.StructField("_h_value", T.DoubleType())]
-        + [T.StructField(f"_h_{i}", df.schema[m].dataType) for i, m in enumerate(middle)]
-        + [T.StructField(f"_h_{n}", T.LongType()) for n in ("lo", "width", "pieces", "base")]
-    )
-    return df.sparkSession.createDataFrame(ranges, schema)
-
-
 def with_order_chunk(df: DataFrame, order_cols: str | Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Add ``_chunk`` (bigint, non-decreasing along ``order_cols``).
+    """Add ``_chunk``, at most ``chunks`` numbers that never fall along ``order_cols`` (nulls first).
 
-    Runs one sampling job (``approxQuantile`` of the leading column) and, only when a leading
-    value repeats among the quantiles, one small aggregate over that value's rows; pass a
-    materialised frame when its lineage is costly. Order columns after the first are used only
-    to split a repeated leading value; the last of them must be an integer. The number of
-    chunks is at most ``chunks`` plus the pieces of repeated values, each about one chunk's rows.
+    Rows alike in all order columns share a chunk. The rows are checkpointed with their chunk (an
+    eager job), so that every branch of a plan sees the same one.
     """
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    chunks = chunks or default_chunks(df)
-    numeric = "_order_numeric"
-    with_num = df.withColumn(numeric, _numeric(df, order_cols[0]))
-    quantiles: list[float] = []
-    if chunks > 1:
-        probabilities = [i / chunks for i in range(1, chunks)]
-        relative_error = max(0.25 / chunks, 1e-4)
-        quantiles = [
-            q for q in with_num.approxQuantile(numeric, probabilities, relative_error) if q is not None and not math.isnan(q)
-        ]
-    splits = sorted(set(quantiles)) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=numeric, outputCol="_bucket", handleInvalid="keep")
-    chunked = bucketizer.transform(with_num)
-    sub = F.lit(_LAST_SUB).cast("bigint")
-
-    heavy = {v: n for v, n in Counter(quantiles).items() if n > 1}
-    ranges = _split_ranges(with_num, order_cols, heavy, numeric) if heavy and len(order_cols) > 1 else None
-    if ranges is not None:
-        middle, last = order_cols[1:-1], order_cols[-1]
-        condition = chunked[numeric] == ranges["_h_value"]
-        for i, m in enumerate(middle):
-            condition = condition & chunked[m].eqNullSafe(ranges[f"_h_{i}"])
-        chunked = chunked.join(F.broadcast(ranges), condition, "left")
-        piece = F.floor((F.col(last) - F.col("_h_lo")) / F.col("_h_width")).cast("bigint")
-        piece = F.least(F.greatest(piece, F.lit(0).cast("bigint")), F.col("_h_pieces") - F.lit(1))
-        # a null last column sorts first, so it takes the group's first piece
-        piece = F.coalesce(piece, F.lit(0).cast("bigint"))
-        sub = F.coalesce(F.col("_h_base") + piece, F.lit(_LAST_SUB).cast("bigint"))
-    extra = [c for c in chunked.columns if c.startswith("_h_")]
-    return chunked.withColumn(CHUNK, F.col("_bucket").cast("bigint") * F.lit(_SUB_SPAN) + sub).drop(numeric, "_bucket", *extra)
+    checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(chunks or default_chunks(df), *order_cols)
+    return ranges.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)

@@ -15,9 +15,8 @@ input: a window closes once the watermark passes its end, and records for it are
 The running maximum is a prefix scan over the arrival order, computed without a global sort:
 rows are cut into contiguous chunks (``operators.chunking``), each chunk scans its own rows in a
 window partitioned by chunk, and the maxima of all earlier chunks come from a per-chunk table
-whose size is bounded by the chunk count, which is broadcast back. The records are
-checkpointed once to the session's checkpoint folder, so sampling, the scan and the per-chunk
-table read the same materialised rows instead of recomputing their (often costly) lineage.
+whose size is bounded by the chunk count, which is broadcast back. The scan and the per-chunk
+table read the same checkpointed rows instead of recomputing their (often costly) lineage.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timewin import millis_to_timestamp, shifted_ms, window_start_ms
-from ..session import checkpoint_dir
 from .chunking import CHUNK, with_order_chunk
 
 ON_TIME = "on_time"
@@ -53,21 +51,14 @@ def label_late_records(
     bound_ms: int = 3000,
     window_ms: int = 10_000,
     chunks: int | None = None,
-    materialize: bool = True,
 ) -> DataFrame:
     """Add ``watermark_ms`` and ``status`` to every row of ``records``.
 
     ``records`` holds one row per record; ``order_cols`` give the arrival order and must be
-    unique together; ``event_col`` is the event time in epoch ms. The first order column must
-    be a timestamp or a number (it places the chunk boundaries); the last must be an integer
-    (it splits arrival instants that hold many records). With ``materialize`` the records are
-    checkpointed first (an eager job), so sampling the boundaries and both passes over the
-    chunks read them without recomputing their lineage.
+    unique together; ``event_col`` is the event time in epoch ms. The records are checkpointed
+    in chunks of that order first (an eager job).
     """
     order_cols = list(order_cols)
-    if materialize:
-        checkpoint_dir(records.sparkSession)
-        records = records.checkpoint(eager=True)
     chunked = with_order_chunk(records, order_cols, chunks)
     event = F.col(event_col)
 

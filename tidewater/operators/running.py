@@ -2,14 +2,13 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` puts each key's whole history in one task, so a
 key that holds a large share of the rows becomes one huge task. Instead the order is cut into
-chunks: each (chunk, key) runs its own cumulative sum, and the totals of the key's earlier
-chunks are added as a carry. The carry table has at most one row per (chunk, key).
+chunks: each (chunk, key) runs its own cumulative sum, which starts from a row holding the total
+of the key's earlier chunks. There is at most one such row per (chunk, key).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,25 +30,12 @@ def running_sum(
     """
     key_cols = list(key_cols)
     chunked = with_order_chunk(df, order_col, chunks)
-    value = F.coalesce(F.col(value_col).cast("bigint"), F.lit(0))
+    rows = chunked.withColumns({"_amount": F.coalesce(F.col(value_col).cast("bigint"), F.lit(0)), "_carried": F.lit(False)})
 
-    up_to_row = Window.partitionBy(CHUNK, *key_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    within = chunked.withColumn("_within", F.sum(value).over(up_to_row))
-
-    per_chunk = chunked.groupBy(CHUNK, *key_cols).agg(F.sum(value).alias("_chunk_total"))
+    per_chunk = rows.groupBy(CHUNK, *key_cols).agg(F.sum("_amount").alias("_total"))
     earlier = Window.partitionBy(*key_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        F.col(CHUNK).alias("_c_chunk"),
-        *[F.col(k).alias(f"_c_{i}") for i, k in enumerate(key_cols)],
-        F.sum("_chunk_total").over(earlier).alias("_carry"),
-    )
-    condition = reduce(
-        lambda a, b: a & b,
-        [within[k].eqNullSafe(carry[f"_c_{i}"]) for i, k in enumerate(key_cols)],
-        within[CHUNK] == carry["_c_chunk"],
-    )
-    return (
-        within.join(carry, condition, "left")
-        .withColumn(out_col, F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_within"))
-        .select(*df.columns, out_col)
-    )
+    carry = per_chunk.select(CHUNK, *key_cols, F.sum("_total").over(earlier).alias("_amount"), F.lit(True).alias("_carried"))
+
+    up_to_row = Window.partitionBy(CHUNK, *key_cols).orderBy(F.desc("_carried"), order_col).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.unionByName(carry, allowMissingColumns=True).withColumn("_sum", F.coalesce(F.sum("_amount").over(up_to_row), F.lit(0)))
+    return summed.where(~F.col("_carried")).select(*df.columns, F.col("_sum").alias(out_col))

@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,6 +178,14 @@ def fold_windows(
 
 _FAR = 2**62
 
+#: pandas types that hold integers beside nulls exactly; its default would be doubles.
+_EXACT_INTEGERS = {
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
 
 def _expand_to_windows(
     frame: pd.DataFrame, lo: np.ndarray, hi: np.ndarray, out_cols: list[str], n: int, slide_us: int, range_us: int
@@ -275,17 +284,19 @@ def apply_to_windows(
 
     ``fn`` receives a pandas frame with ``_window_start_us`` (epoch microseconds), the key columns
     and ``columns`` (default: all other columns), holding all rows of one or more complete
-    windows, and returns result rows matching ``schema``.
+    windows, and returns result rows matching ``schema``. Integers arrive in pandas' nullable
+    types, so that large values stay exact beside nulls; timestamps carry their time zone.
 
-    Rows are shuffled once, to their key and a coarse time range (``range_ms``, by default 60 s or
-    24 windows), plus a copy for each earlier range one of their windows starts in. Ranges are sorted by time and streamed through ``mapInPandas``, which
-    expands rows into their windows in numpy and passes complete windows to ``fn`` in bulk.
+    Rows are shuffled once, to their key and a coarse time range (``range_ms``, by default 10 s or
+    four windows), plus a copy for each earlier range one of their windows starts in. Ranges are
+    sorted by time and streamed through the tasks, which expand rows into their windows in numpy
+    and pass complete windows to ``fn`` in bulk.
     """
     key_cols = list(key_cols)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols and c != ts_col]
     size_us, slide_us = size_ms * MICROS_PER_MS, slide_ms * MICROS_PER_MS
     offsets = sliding_offsets(size_ms, slide_ms)
-    range_us = _range_us(size_ms, slide_ms, range_ms)
+    range_us = _range_us(size_ms, slide_ms, range_ms or max(10_000, 4 * size_ms))
     pane = _pane_us(ts_col, slide_ms)
     ranges = F.array_distinct(F.array(*[F.floor((pane - F.lit(o * MICROS_PER_MS)) / F.lit(range_us)).cast("bigint") for o in offsets]))
     values = [c for c in columns if c not in key_cols]
@@ -295,11 +306,13 @@ def apply_to_windows(
     group_cols = [*key_cols, "_range"]
     arranged = prepared.repartition(*group_cols).sortWithinPartitions(*group_cols, "_ts_us")
     out_cols = [*key_cols, *values]
+    arrow_schema = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in stream_windows(batches, group_cols, out_cols, size_us, slide_us, range_us):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.to_pandas(types_mapper=_EXACT_INTEGERS.get) for batch in batches)
+        for frame in stream_windows(frames, group_cols, out_cols, size_us, slide_us, range_us):
             result = fn(frame)
             if result is not None and len(result):
-                yield result
+                yield from pa.Table.from_pandas(result, arrow_schema, preserve_index=False).to_batches()
 
-    return arranged.mapInPandas(run, schema)
+    return arranged.mapInArrow(run, schema)

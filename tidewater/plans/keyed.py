@@ -38,7 +38,7 @@ def make_window_sum(size_ms: int):
     value is null) and the number of rows, vectorised over all windows in the frame it gets."""
 
     def window_sum(frame: pd.DataFrame) -> pd.DataFrame:
-        grouped = frame.groupby([WINDOW_START_US, "key"], sort=False)["value"]
+        grouped = frame.groupby([WINDOW_START_US, "key"], sort=False, dropna=False)["value"]
         out = pd.DataFrame(
             {"value_sum": grouped.sum(min_count=1).astype("Int64"), "rows": grouped.size().astype("int64")}
         ).reset_index()
@@ -47,7 +47,7 @@ def make_window_sum(size_ms: int):
             {
                 "window_start": start,
                 "window_end": start + pd.Timedelta(milliseconds=size_ms),
-                "key": out["key"].astype("int64"),
+                "key": out["key"],
                 "value_sum": out["value_sum"],
                 "rows": out["rows"],
             }
