@@ -24,8 +24,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines seen in earlier documents; documents of which no word is left go."""
-    cut = line_dedup.dedup_lines(docs).where("removed_lines = 0 or text rlike '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
+    """Cut lines seen in earlier documents; whole copies go, and so do documents of which only scraps are left.
+
+    Scraps are lines too short to compare that are together shorter than what was cut. Short lines that make up
+    most of a document stay, as they are its own text.
+    """
+    cut = line_dedup.dedup_lines(docs.withColumn("_before", F.char_length("text")), drop_copies=True)
+    own = F.exists(F.split("text", "\n"), lambda line: line_dedup.is_comparable(line)) | (2 * F.char_length("text") > F.col("_before"))
+    cut = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]") & own)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, simhash, token_counts, warc
 from tidewater.session import checkpoint_dir
 
@@ -128,6 +129,15 @@ def test_line_dedup(docs, none, texts):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_copies_leave_no_scraps(spark):
+    long = "one line that is long enough to be compared with others"
+    poem = "\n".join(f"verse {i} of it" for i in range(20))
+    texts = [f"{long}\nShort end.", f"{long}\nShort end.", f"{long}\nOther end.", f"{poem}\n{long}", f"{poem}\n{long}", f"{long}\nand a second line that no other document holds\nEnd."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_lines(spark, rows, "").collect()}
+    assert left == {0: texts[0], 3: poem, 5: "and a second line that no other document holds\nEnd."}
+
+
 def test_quality_rules(spark, none):
     draw = random.Random(2)
     words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(3, 8))) for _ in range(400)]
