@@ -195,3 +195,19 @@ def test_main_text():
     <script>if (a < b) "</p>";</script></article><section id="comments"><p>Reader says a lot of things here</p></section><footer>(c)</footer>"""
     assert main_text.main_text_of(page) == "Head & more\n\nFirst bold line\n\nSecond link text.\n\nOne\n\nTwo"
     assert [main_text.main_text_of(p) for p in ("", "<", "plain words", "<nav>only menu</nav>")] == ["", "<", "plain words", ""]
+
+
+def test_main_text_inside_marked_layouts():
+    story = "<h1>Head</h1><p>A first paragraph with some text to read.</p><p>And a second one, just as long as that.</p>"
+    around = '<div class="site-footer">Imprint of the page</div><form><p>Your name</p></form>'
+    want = "Head\n\nA first paragraph with some text to read.\n\nAnd a second one, just as long as that."
+    for start, end in [
+        ('<div class="content no-sidebar">', "</div>"),
+        ('<div id="page" class="has-sidebar">', "</div>"),
+        ('<div class="sidebar">', "</div>"),
+        ('<form action="/page">', "</form>"),
+        ('<div class="widget"><article>', "</article></div><div class='related'>" + "<p>Words on other pages. </p>" * 9 + "</div>"),
+    ]:
+        assert main_text.main_text_of(f"<html><body>{start}{story}{end}{around}</body></html>") == want, start
+    comments = '<div id="comments">' + '<article class="comment-body"><p>Reader says a thing.</p></article>' * 9 + "</div>"
+    assert main_text.main_text_of(f"<body><div>{story}</div>{comments}</body>") == want

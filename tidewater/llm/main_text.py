@@ -35,13 +35,20 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr nobr img picture source map area input br".split()
 )
 VOID = frozenset("hr meta link base col embed param track".split())
-#: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
+#: Names of classes, ids and roles that mark menus, adverts, notices, comments and the like.
 MARKED = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies discussion disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted promotion related replies search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing of what an element holds; a name of these and marked words marks it too, as in "site-footer".
+PLAIN = frozenset(
+    "area bar block body bottom box container content global group inner item items left link links list main message outer page "
+    "panel primary right secondary section site slot top wrap wrapper".split()
+)
+#: Marks of what readers write, which is often longer than the article.
+REPLIES = frozenset("comment comments discussion disqus replies".split())
 #: Never taken for surroundings by their class or id.
 WHOLE = frozenset("html body main article".split())
 #: A start tag ends these open elements, if they are the innermost ones.
@@ -49,23 +56,35 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class _Node:
-    __slots__ = ("children", "density", "chars", "link_chars", "link_tags", "parent", "parts", "tag", "tags", "skip")
+    __slots__ = ("children", "articles", "density", "chars", "link_chars", "link_tags", "parent", "parts", "tag", "tags", "text", "doubtful", "replies", "skip")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Node | None, skip: bool, doubtful: bool = False):
+        self.tag, self.parent, self.skip, self.doubtful = tag, parent, skip, doubtful
+        self.replies = False
         self.parts: list = []  # text and child nodes, in page order
         self.children: list[_Node] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = self.text = self.articles = 0
         self.density = 0.0
 
 
-def _is_around(tag: str, attrs: str) -> bool:
-    if tag in AROUND:
-        return True
-    if tag in WHOLE or not attrs:
-        return False
-    words = {w for m in _MARKS.finditer(attrs) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())}
-    return not words.isdisjoint(MARKED)
+def _marks(attrs: str) -> set[str]:
+    """The marked words in classes, ids and roles that name surroundings; "no-sidebar" or "has-sidebar" does not."""
+    names = (name for m in _MARKS.finditer(attrs) for name in "".join(filter(None, m.groups())).lower().split())
+    words = ({w for w in re.split(r"[^a-z]+", name) if w} for name in names)
+    return {w for own in words if own <= MARKED | PLAIN for w in own & MARKED}
+
+
+def _skip_surroundings(nodes: list[_Node]) -> None:
+    """Skip doubtful elements, except those around all articles of the page or, if it has none, most of its text."""
+    for node in reversed(nodes):
+        node.text += node.chars - node.link_chars
+        if node.parent is not None:
+            node.parent.text += node.text
+            node.parent.articles += node.articles
+    page = nodes[0]
+    for node in nodes[1:]:
+        holds_page = node.articles == page.articles if page.articles else 2 * node.text > page.text and not node.replies
+        node.skip = node.skip or node.parent.skip or (node.doubtful and not holds_page)
 
 
 def parse(page: str) -> list[_Node]:
@@ -112,7 +131,11 @@ def parse(page: str) -> list[_Node]:
             if here.tag == "p" or here.tag in CLOSES.get(tag, ()):
                 while here.parent is not None and (here.tag == "p" or here.tag in CLOSES.get(tag, ())):
                     here = here.parent
-            new = _Node(tag, here, here.skip or _is_around(tag, token["attrs"]))
+            marked = _marks(token["attrs"]) if token["attrs"] else set()
+            # A form may stand around a whole page.
+            new = _Node(tag, here, here.skip or (tag in AROUND and tag != "form"), tag == "form" or (bool(marked) and tag not in WHOLE))
+            new.replies = not marked.isdisjoint(REPLIES)
+            new.articles = int(tag == "article" and not marked and not new.skip)
             here.parts.append(new)
             here.children.append(new)
             nodes.append(new)
@@ -120,6 +143,7 @@ def parse(page: str) -> list[_Node]:
         if link is not None and link is not here:
             link = None  # an unclosed link ends with its block
     text(page[at:])
+    _skip_surroundings(nodes)
     return nodes
 
 
