@@ -164,6 +164,19 @@ def test_benchmark_leaks(spark, docs, none):
     assert decontamination.leaks(docs, benchmark.where("false")).count() == 0 == decontamination.leaks(none, benchmark).count()
 
 
+def test_passages_start_anywhere():
+    draw = random.Random(4)
+    words = ["".join(draw.choice("klmnopqrst") for _ in range(draw.randint(3, 9))) for _ in range(80)]
+    item, short = " ".join(words[:60]), " ".join(words[60:])[:120]
+    index = decontamination.PassageIndex([("long", item), ("short", short)], 100, 0.05)
+    copies = ["before " + item[at : at + 100] + " behind" for at in range(0, len(item) - 99, 7)]
+    edited = [c[:30] + "?" + c[31:50] + "?!" + c[50:70] + c[71:] for c in copies]
+    assert all([f["item"] for f in found] == ["long"] for found in index.search(copies + edited))
+    replaced = [short.replace(f" {w} ", " changed ") for w in short.split()[1:-1]]
+    assert all([f["item"] for f in found] == ["short"] for found in index.search(replaced))
+    assert index.search([item[:60], short[:60], " ".join(sorted(words))]) == [[], [], []]
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/", "x" * 200), (2, None, "x" * 200), (3, "u\r\nInjected: 1", "short"), (4, "v", "short"), (5, "w", None), (6, "é", "ü" * 90)]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")

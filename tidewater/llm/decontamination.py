@@ -4,6 +4,9 @@ A passage of ``m`` characters with at most ``e`` edits still shares ``m + 1 - (e
 ``q``-character pieces with the original, all of them shifted by nearly the same distance. So
 shared pieces are counted per passage and per band of shifts (bands overlap, so that no group of
 close shifts is cut in two); bands that reach the bound are aligned to count their edits.
+
+Passages may start anywhere. The index holds slightly shorter ones that start every few bytes, so that
+every passage contains one of them whole.
 """
 
 from __future__ import annotations
@@ -19,8 +22,11 @@ from tidewater.llm.tokenizing import in_byte_batches
 
 #: Bytes of one piece (q).
 GRAM = 12
+#: Bytes that one replaced word may change in an item too short to have a passage beside that word: so many, or
+#: as many as the item's longest word has, up to the second number.
+WORD, LONG_WORD = 12, 20
 #: Benchmark text held by a task at a time; a larger benchmark is searched block by block.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 700_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], "u8")
 _TABLE_BITS = 22
@@ -46,20 +52,31 @@ def _gram_codes(text: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """The pieces of a block of benchmark items, cut into passages of ``window`` bytes that overlap by half."""
+    """The pieces of a block of benchmark items, cut so that every passage of ``window`` bytes holds a whole cut."""
 
     def __init__(self, items: list[tuple[str, str]], window: int, edit_share: float):
-        letters, self.passages, self.items = _letters(), [], []
+        letters, self.passages, self.items, self.starts = _letters(), [], [], []
+        edits, bound = [], []
+        step = max(1, window // GRAM)
         for item, text in items:
             data = letters[np.frombuffer(text.replace("\0", " ").encode(), np.uint8)]
-            last = max(0, len(data) - window)
-            for at in sorted({*range(0, last, max(1, window // 2)), last}):
-                self.passages.append(data[at : at + window])
+            size = len(data) if len(data) <= window else window - step + 1
+            # The most edits for which the bound still asks for a shared piece.
+            most = min(int(min(len(data), window) * edit_share), max(0, size // GRAM - 1))
+            cuts = [(at, size, most, size + 1 - (most + 1) * GRAM) for at in range(0, len(data) - size + 1, step)]
+            if 3 * GRAM <= len(data) <= 2 * window + LONG_WORD:
+                # Edits side by side spoil fewer pieces than edits apart.
+                longest = max(map(len, data.tobytes().split()), default=0)
+                word = min(max(WORD, longest), LONG_WORD, len(data) // 3)
+                cuts.append((0, len(data), word, len(data) + 2 - 2 * GRAM - word))
+            for at, length, most_edits, least_shared in cuts:
+                self.passages.append(data[at : at + length])
                 self.items.append(item)
+                self.starts.append(at)
+                edits.append(most_edits)
+                bound.append(least_shared)
         self.lengths = np.array([len(p) for p in self.passages], np.int64)
-        # The most edits for which the bound still asks for a shared piece.
-        self.edits = np.minimum((self.lengths * edit_share).astype(np.int64), np.maximum(0, self.lengths // GRAM - 1))
-        self.bound = self.lengths + 1 - (self.edits + 1) * GRAM
+        self.edits, self.bound = np.array(edits, np.int64), np.array(bound, np.int64)
         self.gap = int(self.edits.max(initial=0)) + 1
         codes = [_gram_codes(p) for p in self.passages]
         self.owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
@@ -120,7 +137,7 @@ class PassageIndex:
             for passage, doc, n in zip(own, np.searchsorted(starts, middle, "right") - 1, edits, strict=True):
                 if n <= self.edits[passage]:
                     known = found[doc].setdefault(self.items[passage], {"passages": set(), "edits": int(n)})
-                    known["passages"].add(int(passage))
+                    known["passages"].add(self.starts[passage])
                     known["edits"] = min(known["edits"], int(n))
         return [[{"item": k, "passages": len(v["passages"]), "edits": v["edits"]} for k, v in sorted(own.items())] for own in found]
 
@@ -130,8 +147,10 @@ def leaked_items(
 ) -> Column:
     """Benchmark items of which a passage occurs in a text: an array of (item, passages, edits).
 
-    A passage is ``window`` bytes of an item (the whole item if it is shorter) and may be changed by
-    edits of up to ``edit_share`` of its length; case and kinds of white space do not count. Items
+    A passage is any ``window`` bytes of an item (the whole item if it is shorter) and may be changed by
+    edits of up to ``edit_share`` of its length; in items of up to about two windows, one word may be
+    replaced instead. Case and kinds of white space do not count. ``passages`` counts the places,
+    a few bytes apart, at which matching passages start. Items
     under ``min_bytes`` are too short to prove a leak and are not searched for. A null or empty
     text, or an empty benchmark, gives an empty array. Repeated items are searched once.
     """
