@@ -129,6 +129,14 @@ def test_line_dedup(docs, none, texts):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_long_lines_without_blanks_are_compared(spark):
+    chinese, other, thai = "这一行没有空格但是很长所以也要和别的行比较。", "另外一行也没有空格并且和前面的那一行完全不同。", "บรรทัดนี้ยาวแต่ไม่มีช่องว่างระหว่างคำ"
+    texts = [f"{chinese}\n{thai}\n短行", f"{other}\n{chinese}\n短行", f"{thai}\nfour words are short"]
+    rows = spark.createDataFrame([*enumerate(texts), (3, "four words are short")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()}
+    assert left == {0: texts[0], 1: f"{other}\n短行", 2: "four words are short", 3: "four words are short"}
+
+
 def test_copies_leave_no_scraps(spark):
     long = "one line that is long enough to be compared with others"
     poem = "\n".join(f"verse {i} of it" for i in range(20))
