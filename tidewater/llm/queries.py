@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, simhash, token_counts, warc
+from tidewater.llm import classifier, decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, simhash, token_counts, warc
 from tidewater.session import checkpoint_dir
 
 
@@ -91,3 +91,10 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     return main_text.extract_main_text(_pages(spark, tables_dir))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is good text, learned from the labelled ones that are not held out."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    scored = classifier.score_quality(_documents(spark, tables_dir), labels, "quality")
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
