@@ -19,24 +19,22 @@ STRINGS = {"apptype": "app_type", "pagename": "page_name", "province": "province
 KNOWN = {"apptype", "pagename", "price", "province", "sex", "time"}
 
 
+class Pairs(list):
+    """The fields of a JSON object, repeated names included."""
+
+
 def decode_rule(value):
     """Plain-Python statement of what is decodable; returns a dict or None."""
     if value is None or value == "":
         return None
-    def no_repeats(pairs):
-        names = [k for k, _ in pairs]
-        if len(set(names)) < len(names):
-            raise ValueError("a name given twice")
-        return dict(pairs)
-
     try:
-        obj = json.loads(value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)), object_pairs_hook=no_repeats)
+        obj = json.loads(value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)), object_pairs_hook=Pairs)
     except ValueError:
         return None
-    if not isinstance(obj, dict):
+    if not isinstance(obj, Pairs):
         return None
     fields = {}
-    for k, v in obj.items():
+    for k, v in obj:
         name = k.lower()
         if name in KNOWN and name in fields:
             return None
@@ -101,6 +99,14 @@ CASES = [
     '{"time":1}{"time":2}',
     '{"time":1}]',
     '{"time":1},{"time":2}',
+    '{"time":1},0] junk',
+    '{"time":1},0]',
+    '{"time":1}} junk',
+    '{"time":1},"x":{}',
+    '{"time":1,"a":"]"}',
+    '{"time":1,"time":1}',
+    "{'time':1}",
+    '{"time":1,"a":NaN}',
     '{"time":"5\\n"}',
     '{"time":1,"price":"1.5\\n"}',
     '{"time":1000.0}',

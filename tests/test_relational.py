@@ -10,30 +10,27 @@ from tests.conftest import assert_same_rows, duck, rows_of
 from tidewater.plans import relational
 
 
-def test_small_word_frequencies(spark):
-    # word tallies made up for the test
-    tallies = spark.createDataFrame([("oak", 1), ("elm", 1), ("oak", 1)], "word string, frequency long")
+def test_words_total_apart_by_case_and_blanks(spark):
+    # tallies made up for the test: sums beyond 32 bits, a word that cancels out, and spellings that must stay apart
+    rows = [("fern", 2**31), ("fern", 2**31), ("Fern", -4), ("fern ", 9), ("moss", 6), ("moss", -6), (None, 1), (None, 1), ("", 2)]
+    tallies = spark.createDataFrame(rows, "word string, frequency long")
     totals = spark.sql("SELECT word, SUM(frequency) AS frequency FROM {t} GROUP BY word", t=tallies)
-    assert rows_of(totals) == Counter([("oak", 2), ("elm", 1)])
+    assert rows_of(totals) == Counter([("fern", 2**32), ("Fern", -4), ("fern ", 9), ("moss", 0), (None, 2), ("", 2)])
 
 
-def test_small_orders_union_keeps_duplicates(spark):
-    # orders made up for the test, with a repeated order and one with nulls
+def test_union_filters_each_feed_by_its_own_bound(spark):
+    # orders made up for the test: every amount around both bounds in both feeds, and the same order in both
     schema = "seq long, feed string, user_id long, product string, amount int"
-    a = spark.createDataFrame(
-        [(1, "A", 21, "lamp", 3), (2, "A", 21, "chair", 4), (3, "A", 23, "rope", 2), (4, "A", 21, "lamp", 3)], schema
-    )
-    b = spark.createDataFrame([(5, "B", 22, "bowl", 3), (6, "B", 22, "rope", 3), (7, "B", 24, "lamp", 1), (8, "B", None, None, 0)], schema)
-    got = relational.union_orders(a, b).select("user_id", "product", "amount", "line").collect()
-    assert Counter(tuple(r) for r in got) == Counter(
-        [
-            (21, "lamp", 3, "Order{user=21, product='lamp', amount=3}"),
-            (21, "lamp", 3, "Order{user=21, product='lamp', amount=3}"),
-            (21, "chair", 4, "Order{user=21, product='chair', amount=4}"),
-            (24, "lamp", 1, "Order{user=24, product='lamp', amount=1}"),
-            (None, None, 0, "Order{user=null, product='null', amount=0}"),
-        ]
-    )
+
+    def feed(name, first):
+        return spark.createDataFrame([(first + n, name, 70 + n, f"p{n}", n) for n in range(-1, 5)] + [(first + 9, name, None, None, None)], schema)
+
+    got = relational.union_orders(feed("A", 0), feed("B", 100)).select("seq", "line").collect()
+    assert {r.seq for r in got} == {3, 4, 99, 100, 101} and len(got) == 5
+    assert {r.line for r in got if r.seq in (4, 99)} == {"Order{user=74, product='p4', amount=4}", "Order{user=69, product='p-1', amount=-1}"}
+    same = feed("A", 0)
+    assert relational.union_orders(same, same).where("amount = 3").count() == 1
+    assert relational.union_orders(same.union(same), same).where("amount = 3").count() == 2
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -5,9 +5,8 @@ one), whose ``price`` is a number or a numeric string, and whose other known fie
 or null. Field names match regardless of case and unknown fields are ignored. Anything else gets
 a short reason instead of failing the job, so bad messages can be set aside.
 
-Decoding goes through Spark's ``VARIANT`` type: ``try_parse_json`` parses once, the object is
-viewed as ``map<string, variant>`` so names can be matched ignoring case, and
-``schema_of_variant`` tells a JSON number from a JSON string. All of it is JVM-side.
+The object is read as ``map<string, variant>``, so that names can be matched ignoring case and unknown
+names may repeat; ``schema_of_variant`` tells a JSON number from a JSON string. All of it is JVM-side.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ PAGE_LOG_FIELDS = ["appType", "pageName", "price", "province", "sex", "time"]
 # Known string fields and the output column each one fills.
 STRING_FIELDS = {"appType": "app_type", "pageName": "page_name", "province": "province", "sex": "sex"}
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Variant type names of JSON numbers.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
@@ -55,7 +55,7 @@ def _typed_fields(raw: dict[str, Column], kind: dict[str, Column]) -> dict[str,
 
 
 def _decoded_struct(
-    value: Column, parsed: Column, fields: Column, kind: dict[str, Column], count: dict[str, Column], typed: dict[str, Column]
+    value: Column, fields: Column, kind: dict[str, Column], count: dict[str, Column], typed: dict[str, Column]
 ) -> Column:
     duplicated = F.lit(False)
     for name in PAGE_LOG_FIELDS:
@@ -71,7 +71,7 @@ def _decoded_struct(
     reason = (
         F.when(value.isNull(), F.lit("null value"))
         .when(value == F.lit(""), F.lit("empty value"))
-        .when(parsed.isNull(), F.lit("not valid json"))
+        .when(fields.isNull() & F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNull(), F.lit("not valid json"))
         .when(fields.isNull(), F.lit("not a json object"))
         .when(duplicated, F.lit("field given twice"))
         .when(_is_null_or_missing(kind["time"]), F.lit("missing time"))
@@ -100,11 +100,14 @@ def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str
     repeat the expensive parts, and a filter on the result is evaluated on the finished struct.
     Works on batch and streaming frames.
     """
-    # The parser stops behind the first value; as one of exactly two array elements, a body cannot hide more text.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",0]")))
-    staged = df.withColumn("_pv_alone", F.try_variant_get(alone, "$", "array<variant>"))
-    staged = staged.withColumn("_pv_parsed", F.when(F.size("_pv_alone") == 2, F.get("_pv_alone", 0)))
-    staged = staged.withColumn("_pv_object", F.try_variant_get("_pv_parsed", "$", "map<string,variant>"))
+    # The parser stops behind the first value. As the only element of an array, a body shows text behind it,
+    # unless it closes the array itself; such a body cannot be the only field of an object as well.
+    value = F.col(value_col)
+    in_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,variant>>", _STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string,map<string,variant>>", _STRICT_JSON)
+    staged = df.withColumn("_pv_alone", in_array)
+    alone = (F.size("_pv_alone") == 1) & F.when(F.contains(value, F.lit("]")), F.coalesce(F.size(in_object) == 1, F.lit(False))).otherwise(True)
+    staged = staged.withColumn("_pv_object", F.when(alone, F.get("_pv_alone", 0)))
     staged = staged.withColumns(
         {
             "_pv_names": F.transform(F.map_keys("_pv_object"), lambda k: F.lower(k)),
@@ -128,7 +131,6 @@ def with_decoded_page_view(df: DataFrame, value_col: str = "value", out_col: str
     twice = F.when(F.col("_pv_twice"), F.lit(2)).otherwise(F.lit(1))
     decoded = _decoded_struct(
         F.col(value_col),
-        F.col("_pv_parsed"),
         F.col("_pv_object"),
         kind,
         {n: twice for n in PAGE_LOG_FIELDS},

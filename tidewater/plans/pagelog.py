@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from ..functions.pagelog import encode_page_view, page_view_columns, with_decoded_page_view
 from ..operators.lateness import DROPPED, count_per_event_window, label_late_records
 from ..operators.records import MESSAGE_KEY, distinct_records, spread_for_cpu
+from ..operators.running import running_sum
 from ..sources.tables import read_table
 
 MESSAGE_ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
+#: Identifies a record within the landed table of one topic.
+LANDED_KEY = ["kafka_partition", "kafka_offset"]
 PAGE_VIEW_COLUMNS = [
     "kafka_partition", "kafka_offset", "arrival_ts", "app_type", "page_name",
     "price", "province", "sex", "event_time_ms", "event_ts",
@@ -107,6 +110,13 @@ def province_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def province_views_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page view with its province's views so far, in arrival order and however late its event time."""
+    views = distinct_page_views(spark, tables_dir, ["arrival_ts", "province"])
+    counted = views.select(*LANDED_KEY, "province", F.struct(*MESSAGE_ARRIVAL_ORDER).alias("arrival"), F.lit(1).alias("view"))
+    return running_sum(counted, ["province"], "arrival", "view", "views_so_far").select(*LANDED_KEY, "province", "views_so_far")
+
+
 def province_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province: all-time views, views the windowed count kept, and views lateness dropped."""
     labelled = _labelled_views(spark, tables_dir)

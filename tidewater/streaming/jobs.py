@@ -26,7 +26,7 @@ from ..functions.timewin import millis_to_timestamp
 from ..functions.tokenize import space_split
 from ..operators.records import MESSAGE_KEY
 from ..plans.edits import EDIT_KEY, land_edits
-from ..plans.pagelog import decode_messages, page_views, rejected_messages
+from ..plans.pagelog import LANDED_KEY, decode_messages, page_views, rejected_messages
 from ..plans.relational import union_orders
 from ..plans.sales import category_totals, snapshot_of
 from ..plans.ticks import parse_ticks, valid_ticks
@@ -238,10 +238,6 @@ def province_snapshot_writer(views: DataFrame, on_snapshot: Callable[[int, DataF
     return counts.writeStream.outputMode("complete").foreachBatch(handle)
 
 
-#: Identifies a record within the landed table of one topic.
-LANDED_KEY = ["kafka_partition", "kafka_offset"]
-
-
 def page_log_landing_writer(messages: DataFrame, views_path: str, rejects_path: str) -> DataStreamWriter:
     """Decode each micro-batch once and insert its page views and its rejects into two Parquet tables.
 
