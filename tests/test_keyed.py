@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def test_null_values_and_other_combiners(spark):
     df = spark.createDataFrame(rows, "key long, value long, ms long").selectExpr("key", "value", "timestamp_millis(ms) AS arrival_ts")
     sums = {(r.key, int(r.window_start.timestamp() * 1000)): r.value_sum for r in sliding_sum(df, ["key"], "arrival_ts", "value", 2500, 500).collect()}
     assert sums[(1, 0)] is None and sums[(2, 0)] == 5 and sums[(2, 500)] == -3 and sums[(2, 2500)] == -3
-    biggest = reduce_windows(df, ["key"], "arrival_ts", "value", 2500, 500, lambda a, b: F.greatest(a, b), "top")
+    biggest = reduce_windows(df, ["key"], "arrival_ts", "value", 2500, 500, np.maximum, "top")
     got = {(r.key, int(r.window_start.timestamp() * 1000)): r.top for r in biggest.collect()}
     assert got[(3, 0)] == 9 and got[(1, 0)] is None and got[(2, 500)] == -3 and got[(2, 0)] == 5
 
@@ -134,3 +135,10 @@ def test_range_length_does_not_change_results(spark, odd):
             values, ["key"], "arrival_ts", 2500, 500, make_window_sum(2500), WINDOW_SUM_SCHEMA, ["value"], range_ms
         )
         assert rows_of(applied.select("window_start", "key", "value_sum")) == base
+
+
+def test_values_are_combined_before_the_shuffle(spark, odd):
+    plan = keyed.custom_window_reduce(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+    below = plan[plan.index("Exchange hashpartitioning") :]
+    assert "MapInArrow" in below

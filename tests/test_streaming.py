@@ -57,32 +57,6 @@ def test_category_totals_update_mode(spark, odd, tmp_path):
     assert latest == {r.category: r.total for r in sales.category_snapshot_rows(spark, odd).collect()}
 
 
-def test_running_total_per_record_across_batches_and_restart(spark, tmp_path):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("category", T.StringType()), T.StructField("amount", T.IntegerType())])
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    checkpoint = str(tmp_path / "ck")
-
-    def land(i, rows):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
-        for f in os.listdir(tmp_path / f"stage{i}"):
-            if f.endswith(".parquet"):
-                os.link(tmp_path / f"stage{i}" / f, landing / f"b{i}-{f}")
-
-    def run():
-        frame = jobs.running_total_per_record_stream(folder_stream(spark, str(landing), schema, max_files_per_trigger=1))
-        _, batches = collect_batches(frame, "append", checkpoint)
-        return [sorted((r.seq, r.category, r.running_total) for r in rows) for _, rows in batches if rows]
-
-    land(0, [(0, "A", 3), (1, "B", 5), (2, "A", 4)])
-    land(1, [(3, "C", 1), (4, "B", 2)])
-    assert run() == [[(0, "A", 3), (1, "B", 5), (2, "A", 7)], [(3, "C", 1), (4, "B", 7)]]
-    land(2, [(5, "A", 10), (6, None, 1)])
-    assert run() == [[(5, "A", 17), (6, None, 1)]]
-
-
 def test_snapshot_writer_hands_each_snapshot_to_the_callback(spark, tmp_path):
     from pyspark.sql import types as T
 
@@ -98,14 +72,13 @@ def test_snapshot_writer_hands_each_snapshot_to_the_callback(spark, tmp_path):
     writer = jobs.category_snapshot_writer(
         folder_stream(spark, str(landing), schema, max_files_per_trigger=1),
         lambda batch_id, row: seen.append((row.snapshot, row.snapshot_text, row.grand_total)),
-        totals_table=str(tmp_path / "totals"),
+        "snapshot_totals",
+        str(tmp_path / "totals"),
     )
     run_available(writer, str(tmp_path / "ck"))
     assert seen == [({"A": 7, "B": 5}, "{A=7, B=5}", 12), ({"A": 7, "B": 7, "C": 1}, "{A=7, B=7, C=1}", 15)]
-    from tidewater.sinks import latest_snapshot
-
-    totals = {r.category: r.total for r in latest_snapshot(spark, str(tmp_path / "totals")).collect()}
-    assert totals == {"A": 7, "B": 7, "C": 1}
+    assert sorted(tuple(r) for r in spark.table("snapshot_totals").collect()) == [("A", 7), ("B", 7), ("C", 1)]
+    spark.sql("DROP VIEW snapshot_totals")
 
 
 def test_channel_count_stream_drops_rows_behind_the_watermark(spark, tmp_path):
@@ -254,14 +227,19 @@ def test_edits_landed_as_json_stream_into_the_table(spark, odd, tmp_path):
     assert rows_of(landed) == rows_of(edits.edit_event_ingest(spark, odd))
 
 
-def test_write_once_completes_but_never_repeats(spark, tmp_path):
-    from tidewater.sinks import write_once
+def test_changed_rows_replace_those_with_their_key(spark, tmp_path):
+    from tidewater.sinks import upsert_rows
 
-    target = str(tmp_path / "batch_id=0")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    assert write_once(rows, target)
-    assert not write_once(rows, target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+    # stock levels made up for the test, with a null in the key
+    stock = lambda rows: spark.createDataFrame(rows, "shop string, item string, pieces long")
+    first = {(s, f"i{n}"): n for s in ("a", None) for n in range(20)}
+    upsert_rows(stock([(*k, v) for k, v in first.items()]), "stock_levels", str(tmp_path), ["shop", "item"], buckets=5)
+    for _ in range(2):
+        upsert_rows(stock([(None, "i3", -1), ("b", "i3", 7)]), "stock_levels", str(tmp_path), ["shop", "item"], buckets=5)
+    upsert_rows(stock([]), "stock_levels", str(tmp_path), ["shop", "item"], buckets=5)
+    rows = spark.table("stock_levels").collect()
+    assert {(r.shop, r.item): r.pieces for r in rows} == first | {(None, "i3"): -1, ("b", "i3"): 7} and len(rows) == 41
+    spark.sql("DROP VIEW stock_levels")
 
 
 def test_totals_continue_after_a_restart(spark, tmp_path):
@@ -281,7 +259,9 @@ def test_totals_continue_after_a_restart(spark, tmp_path):
 
     def run():
         stream = folder_stream(spark, str(landing), schema, max_files_per_trigger=1)
-        writer = jobs.category_snapshot_writer(stream, lambda i, row: snapshots.append((row.snapshot, row.grand_total)))
+        writer = jobs.category_snapshot_writer(
+            stream, lambda i, row: snapshots.append((row.snapshot, row.grand_total)), "category_totals", str(tmp_path / "totals")
+        )
         run_available(writer, str(tmp_path / "ck_snapshot"))
         stream = folder_stream(spark, str(landing), schema, max_files_per_trigger=1)
         _, batches = collect_batches(jobs.category_totals_stream(stream), "update", str(tmp_path / "ck_update"))
@@ -291,6 +271,8 @@ def test_totals_continue_after_a_restart(spark, tmp_path):
     run()
     land(1, [("C", 1), ("B", 2), (None, 4)])
     run()
+    assert rows_of(spark.table("category_totals")) == Counter([("A", 7), ("B", 7), ("C", 1), (None, 4)])
+    spark.sql("DROP VIEW category_totals")
     assert snapshots == [({"A": 7, "B": 5}, 12), ({"A": 7, "B": 7, "C": 1}, 15)]
     assert updates == [{"A": 7, "B": 5}, {"B": 7, "C": 1, None: 4}]
 

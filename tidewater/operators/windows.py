@@ -7,12 +7,11 @@ of ``size / slide`` copies of every row.
 
 User functions come in three shapes:
 
-* ``reduce_windows``: an associative, commutative ``(Column, Column) -> Column`` combiner,
-  applied per input partition, then per pane, then per window, so no group is ever gathered
-  whole.
+* ``reduce_windows``: an associative, commutative combiner of two pandas series, applied to many
+  pairs at once: inside the tasks that read the rows, then per pane, then per window. One value per
+  task, key and pane crosses the network.
 * ``fold_windows``: a seed and a step ``(acc, row) -> acc``; with a ``merge`` for partial
-  accumulators it folds per input partition and merges the partials, otherwise it folds each
-  window strictly in order.
+  accumulators it reduces one accumulator per row, otherwise it folds each window strictly in order.
 * ``apply_to_windows``: a pandas function that sees every row of a window at once; rows are
   shuffled once to a coarse time range of their key and expanded into windows in the task,
   many windows share one call, and a window is never cut in two.
@@ -25,13 +24,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timewin import MICROS_PER_MS, floor_to, sliding_offsets, window_bounds, window_start_us
 
 WINDOW_START_US = "_window_start_us"
+PANE_US = "_pane_us"
 
 
 def tumbling_window_start(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
@@ -46,7 +46,7 @@ def with_window_bounds(df: DataFrame, size_ms: int, first: Sequence[str] = ()) -
     return df.select(start, end, *first, *rest)
 
 
-def _pane_us(ts_col: str, slide_ms: int) -> Column:
+def pane_start_us(ts_col: str, slide_ms: int) -> Column:
     return floor_to(F.unix_micros(F.col(ts_col)), slide_ms * MICROS_PER_MS)
 
 
@@ -60,12 +60,12 @@ def sliding_sum(
     """Per window and key: ``value_sum`` (64-bit sum of non-null values, null if all are null)
     and ``rows`` (row count). Columns: window_start, window_end, keys..., value_sum, rows."""
     key_cols = list(key_cols)
-    panes = df.groupBy(*key_cols, _pane_us(ts_col, slide_ms).alias("_pane_us")).agg(
+    panes = df.groupBy(*key_cols, pane_start_us(ts_col, slide_ms).alias(PANE_US)).agg(
         F.sum(F.col(value_col).cast("bigint")).alias("_pane_sum"), F.count(F.lit(1)).alias("_pane_rows")
     )
     windows = panes.select(
         *key_cols,
-        F.explode(_window_starts_of_pane(F.col("_pane_us"), size_ms, slide_ms)).alias(WINDOW_START_US),
+        F.explode(_window_starts_of_pane(F.col(PANE_US), size_ms, slide_ms)).alias(WINDOW_START_US),
         "_pane_sum",
         "_pane_rows",
     )
@@ -75,8 +75,67 @@ def sliding_sum(
     return with_window_bounds(summed, size_ms)
 
 
-def _reduce_array(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    return F.aggregate(F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))), F.get(values, 0), combine)
+#: pandas types that hold integers beside nulls exactly; its default would be doubles.
+EXACT_INTEGERS = {
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
+
+def arrow_schema(spark: SparkSession, schema: T.StructType | str) -> pa.Schema:
+    """The Arrow form of ``schema``, as Spark exchanges it with Python."""
+    return spark.createDataFrame([], schema).toArrow().schema
+
+
+def combine_groups(frame: pd.DataFrame, group_cols: Sequence[str], value_col: str, combine: Callable[[pd.Series, pd.Series], pd.Series]) -> pd.DataFrame:
+    """One row per group (a null is a group of its own) with its non-null values combined, or null if it has none.
+
+    Neighbouring values of every group are combined in one call of ``combine``, and again until one is left.
+    """
+    group_cols = list(group_cols)
+    groups = frame.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+    result = frame.loc[~pd.Series(groups, index=frame.index).duplicated(), [*group_cols, value_col]].reset_index(drop=True)
+    known = np.flatnonzero(frame[value_col].notna().to_numpy())
+    known = known[np.argsort(groups[known], kind="stable")]
+    group, values = groups[known], frame[value_col].iloc[known].reset_index(drop=True)
+    while len(group) and (group[1:] == group[:-1]).any():
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        place = np.arange(len(group)) - np.repeat(first, np.diff(np.append(first, len(group))))
+        right = np.flatnonzero(place % 2 == 1)
+        combined = combine(values.iloc[right - 1].reset_index(drop=True), values.iloc[right].reset_index(drop=True))
+        kept = place % 2 == 0
+        at = np.cumsum(kept)[right - 1] - 1
+        group, values = group[kept], values[kept].reset_index(drop=True)
+        values.iloc[at] = np.asarray(combined, dtype=object) if values.dtype == object else pd.array(combined, dtype=values.dtype)
+    result[value_col] = values.set_axis(group).reindex(range(len(result))).array
+    return result
+
+
+def combine_panes(
+    df: DataFrame, key_cols: Sequence[str], ts_col: str, value_col: str, slide_ms: int, combine: Callable[[pd.Series, pd.Series], pd.Series], out_col: str
+) -> DataFrame:
+    """Keys, ``_pane_us`` and ``out_col``: the combined values of a pane, one or a few per input partition. No shuffle; batch or stream."""
+    panes = df.select(*key_cols, pane_start_us(ts_col, slide_ms).alias(PANE_US), F.col(value_col).alias(out_col))
+    groups, schema = [*key_cols, PANE_US], arrow_schema(df.sparkSession, panes.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pd.DataFrame | None = None
+        for batch in batches:
+            frame = batch.to_pandas(types_mapper=EXACT_INTEGERS.get)
+            held = combine_groups(frame if held is None else pd.concat([held, frame], ignore_index=True), groups, out_col, combine)
+            if len(held) > _HELD_PANES:
+                yield from pa.Table.from_pandas(held, schema, preserve_index=False).to_batches()
+                held = None
+        if held is not None:
+            yield from pa.Table.from_pandas(held, schema, preserve_index=False).to_batches()
+
+    return panes.mapInArrow(run, panes.schema)
+
+
+#: Panes that a task combines before it hands them on.
+_HELD_PANES = 100_000
 
 
 def _range_us(size_ms: int, slide_ms: int, range_ms: int | None = None) -> int:
@@ -94,39 +153,27 @@ def reduce_windows(
     value_col: str,
     size_ms: int,
     slide_ms: int,
-    combine: Callable[[Column, Column], Column],
+    combine: Callable[[pd.Series, pd.Series], pd.Series],
     out_col: str = "value",
     range_ms: int | None = None,
 ) -> DataFrame:
     """Combine each sliding window's non-null values pairwise with ``combine``.
 
-    ``combine`` must be associative and commutative (sum, min, max, bitwise or, ...). It runs in
-    three bounded stages: within one input partition and pane, across partitions per pane, and
-    across the ``size / slide`` panes of each window. The last two share one shuffle, by key and
-    coarse time range (``range_ms``, by default 60 s or 24 windows; a pane result is copied into
-    every range its windows start in). Windows whose values are all null give null.
+    ``combine`` gets two series of equal length and combines them element by element (``lambda a, b: a + b``,
+    ``np.maximum``); it must be associative and commutative. Tasks combine the values of a key and
+    pane before the shuffle; what they leave is combined per window (see ``apply_to_windows``, also for ``range_ms``,
+    here 60 s or 24 windows by default). Windows whose values are all null give null.
     """
-    key_cols = list(key_cols)
-    range_us = _range_us(size_ms, slide_ms, range_ms)
-    pane = _pane_us(ts_col, slide_ms).alias("_pane_us")
-    per_part = df.groupBy(*key_cols, pane, F.spark_partition_id().alias("_part")).agg(
-        F.collect_list(value_col).alias("_vals")
-    )
-    per_part = per_part.select(*key_cols, "_pane_us", _reduce_array(F.col("_vals"), combine).alias("_partial"))
-    starts = _window_starts_of_pane(F.col("_pane_us"), size_ms, slide_ms)
-    ranged = per_part.select(
-        *key_cols,
-        "_pane_us",
-        "_partial",
-        F.explode(F.array_distinct(F.transform(starts, lambda s: F.floor(s / F.lit(range_us)).cast("bigint")))).alias("_range"),
-    ).repartition(*key_cols, "_range")
-    per_pane = ranged.groupBy(*key_cols, "_range", "_pane_us").agg(F.collect_list("_partial").alias("_vals"))
-    per_pane = per_pane.select(*key_cols, "_range", "_pane_us", _reduce_array(F.col("_vals"), combine).alias("_pane_value"))
-    in_range = F.filter(starts, lambda s: F.floor(s / F.lit(range_us)).cast("bigint") == F.col("_range"))
-    expanded = per_pane.select(*key_cols, "_range", F.explode(in_range).alias(WINDOW_START_US), "_pane_value")
-    per_window = expanded.groupBy(*key_cols, "_range", WINDOW_START_US).agg(F.collect_list("_pane_value").alias("_vals"))
-    reduced = per_window.select(WINDOW_START_US, *key_cols, _reduce_array(F.col("_vals"), combine).alias(out_col))
-    return with_window_bounds(reduced, size_ms)
+    keys = list(key_cols)
+    panes = combine_panes(df, keys, ts_col, value_col, slide_ms, combine, out_col)
+    panes = panes.select(*keys, out_col, F.timestamp_micros(PANE_US).alias("_pane"))
+
+    def finish(windows: pd.DataFrame) -> pd.DataFrame:
+        return combine_groups(windows, [WINDOW_START_US, *keys], out_col, combine)
+
+    schema = T.StructType([T.StructField(WINDOW_START_US, T.LongType()), *[panes.schema[c] for c in [*keys, out_col]]])
+    range_ms = range_ms or max(60_000, 24 * size_ms)
+    return with_window_bounds(apply_to_windows(panes, keys, "_pane", size_ms, slide_ms, finish, schema, [out_col], range_ms), size_ms)
 
 
 def fold_windows(
@@ -138,55 +185,30 @@ def fold_windows(
     row_cols: Sequence[str],
     seed: Column,
     step: Callable[[Column, Column], Column],
-    merge: Callable[[Column, Column], Column] | None = None,
+    merge: Callable[[pd.Series, pd.Series], pd.Series] | None = None,
     out_col: str = "folded",
 ) -> DataFrame:
     """Fold each tumbling window's rows from ``seed`` with ``step``.
 
-    ``step(acc, row)`` receives the accumulator and a struct of ``row_cols``. With ``merge``,
-    each input partition folds its share of a window (in ``order_col`` order) from ``seed`` and
-    the partial accumulators are merged in order of their first rows, so a busy key never
-    gathers into one list. The shares interleave, so the fold must give the same result for any
-    split of the rows: ``merge(fold(xs), fold(ys)) == fold(zs)`` whenever ``xs`` and ``ys``
-    partition ``zs`` (sums, counts, minima and maxima, and other commutative monoids). Without
-    ``merge``, a window's rows are folded strictly in ``order_col`` order in one list, which
-    suits any step but windows of bounded size only.
+    ``step(acc, row)`` receives the accumulator and a struct of ``row_cols``. With ``merge``, a combiner of
+    two series of accumulators as in ``reduce_windows``, every row is folded by itself from ``seed`` and the
+    accumulators are merged, in the tasks that read the rows and then per window, so a busy key never
+    gathers into one list. The fold must then give the same result for any split of the rows:
+    ``merge(fold(xs), fold(ys)) == fold(zs)`` whenever ``xs`` and ``ys`` partition ``zs`` (sums, counts,
+    minima and maxima, and other commutative monoids). Without ``merge``, a window's rows are folded
+    strictly in ``order_col`` order in one list, which suits any step but windows of bounded size only.
     """
     key_cols = list(key_cols)
-    start = window_start_us(ts_col, size_ms).alias(WINDOW_START_US)
+    if merge is not None:
+        alone = df.select(*key_cols, ts_col, step(seed, F.struct(*row_cols)).alias(out_col))
+        return reduce_windows(alone, key_cols, ts_col, out_col, size_ms, size_ms, merge, out_col)
     row = F.struct(F.col(order_col).alias("_order"), *[F.col(c) for c in row_cols])
-
-    def fold_sorted(rows: Column) -> Column:
-        return F.aggregate(F.array_sort(rows), seed, step)
-
-    if merge is None:
-        folded = df.groupBy(start, *key_cols).agg(F.collect_list(row).alias("_rows"))
-        folded = folded.select(WINDOW_START_US, *key_cols, fold_sorted(F.col("_rows")).alias(out_col))
-        return with_window_bounds(folded, size_ms)
-
-    partial = df.groupBy(start, *key_cols, F.spark_partition_id().alias("_part")).agg(
-        F.collect_list(row).alias("_rows"), F.min(order_col).alias("_first")
-    )
-    partial = partial.select(
-        WINDOW_START_US, *key_cols, F.struct("_first", fold_sorted(F.col("_rows")).alias("_acc")).alias("_partial")
-    )
-    merged = partial.groupBy(WINDOW_START_US, *key_cols).agg(F.array_sort(F.collect_list("_partial")).alias("_parts"))
-    accs = F.transform(F.col("_parts"), lambda p: p["_acc"])
-    result = F.aggregate(F.slice(accs, 2, F.greatest(F.size(accs) - 1, F.lit(0))), F.get(accs, 0), merge)
-    return with_window_bounds(merged.select(WINDOW_START_US, *key_cols, result.alias(out_col)), size_ms)
+    rows = df.groupBy(window_start_us(ts_col, size_ms).alias(WINDOW_START_US), *key_cols).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    return with_window_bounds(rows.select(WINDOW_START_US, *key_cols, F.aggregate("_rows", seed, step).alias(out_col)), size_ms)
 
 
 _FAR = 2**62
 
-#: pandas types that hold integers beside nulls exactly; its default would be doubles.
-_EXACT_INTEGERS = {
-    pa.int8(): pd.Int8Dtype(),
-    pa.int16(): pd.Int16Dtype(),
-    pa.int32(): pd.Int32Dtype(),
-    pa.int64(): pd.Int64Dtype(),
-}
-
-
 def _expand_to_windows(
     frame: pd.DataFrame, lo: np.ndarray, hi: np.ndarray, out_cols: list[str], n: int, slide_us: int, range_us: int
 ) -> pd.DataFrame:
@@ -297,7 +319,7 @@ def apply_to_windows(
     size_us, slide_us = size_ms * MICROS_PER_MS, slide_ms * MICROS_PER_MS
     offsets = sliding_offsets(size_ms, slide_ms)
     range_us = _range_us(size_ms, slide_ms, range_ms or max(10_000, 4 * size_ms))
-    pane = _pane_us(ts_col, slide_ms)
+    pane = pane_start_us(ts_col, slide_ms)
     ranges = F.array_distinct(F.array(*[F.floor((pane - F.lit(o * MICROS_PER_MS)) / F.lit(range_us)).cast("bigint") for o in offsets]))
     values = [c for c in columns if c not in key_cols]
     prepared = df.select(
@@ -306,13 +328,13 @@ def apply_to_windows(
     group_cols = [*key_cols, "_range"]
     arranged = prepared.repartition(*group_cols).sortWithinPartitions(*group_cols, "_ts_us")
     out_cols = [*key_cols, *values]
-    arrow_schema = df.sparkSession.createDataFrame([], schema).toArrow().schema
+    result_schema = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frames = (batch.to_pandas(types_mapper=_EXACT_INTEGERS.get) for batch in batches)
+        frames = (batch.to_pandas(types_mapper=EXACT_INTEGERS.get) for batch in batches)
         for frame in stream_windows(frames, group_cols, out_cols, size_us, slide_us, range_us):
             result = fn(frame)
             if result is not None and len(result):
-                yield from pa.Table.from_pandas(result, arrow_schema, preserve_index=False).to_batches()
+                yield from pa.Table.from_pandas(result, result_schema, preserve_index=False).to_batches()
 
     return arranged.mapInArrow(run, schema)

@@ -1,11 +1,14 @@
-"""Writers: delimited and plain text files, report lines, topic publishing, and landing rows
-into a keyed table exactly once."""
+"""Writers: delimited and plain text files, report lines, topic publishing, landing rows exactly once,
+and merging changed rows into a keyed table."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.formats import delimited_line
@@ -48,25 +51,35 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as Parquet to ``path`` unless a completed write is already there.
+def upsert_rows(changes: DataFrame, view: str, folder: str, key: Sequence[str], buckets: int = 32) -> None:
+    """Merge ``changes`` (one row per key) into the keyed table that everyone reads as the catalog view ``view``.
 
-    A completed write leaves Spark's ``_SUCCESS`` marker; an attempt that failed before its job
-    commit left no visible data files, so appending completes it. Nothing is deleted. Returns
-    whether rows were written. This makes replays of the same micro-batch exactly-once.
+    Rows with a new key are added, the others replace the row with their key; nulls are key values like others.
+    The table's files lie under ``folder`` in ``buckets`` by a hash of the key. Only buckets with changes are
+    written anew, each time to a new subfolder, and then the view is replaced. That is one step in the
+    catalog, so readers see all of the changes or none, an interrupted run leaves the table as it was, and
+    running it again changes nothing. Subfolders that the view no longer names stay for readers that still
+    use them. One writer at a time. The table lasts as long as the catalog does: use a metastore for more than a session.
     """
-    spark = df.sparkSession
-    if _table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        return False
-    df.write.mode("append").parquet(path)
-    return True
-
-
-def latest_snapshot(spark: SparkSession, path: str, batch_col: str = "batch_id") -> DataFrame:
-    """The rows of the newest micro-batch folder ``<path>/<batch_col>=N``."""
-    table = spark.read.parquet(path)
-    newest = table.select(F.max(batch_col)).scalar()
-    return table.where(F.col(batch_col) == newest).drop(batch_col)
+    spark, key = changes.sparkSession, list(key)
+    placed = changes.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
+    touched = {r[0] for r in placed.select("_bucket").distinct().collect()}
+    known = {}
+    if spark.catalog.tableExists(view):
+        files = spark.table(view).inputFiles()
+        known = {int(found[2]): found[1] for f in files if (found := re.search(r"([^/]+/_bucket=(\d+))/[^/]+$", f))}
+    if touched:
+        name, merged = uuid4().hex, placed
+        if replaced := [f"{folder}/{known[b]}" for b in touched & known.keys()]:
+            same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key])
+            old = spark.read.schema(changes.schema).parquet(*replaced)
+            kept = old.alias("old").join(changes.alias("new"), same, "left_anti")
+            merged = placed.unionByName(kept.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")))
+        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{folder}/{name}")
+        known |= {b: f"{name}/_bucket={b}" for b in touched}
+        columns = ", ".join(f"`{c}`" for c in changes.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{folder}/{{{','.join(known.values())}}}`")
+    placed.unpersist()
 
 
 def insert_new_rows(incoming: DataFrame, table_path: str, key: Sequence[str]) -> None:

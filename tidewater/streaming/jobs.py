@@ -12,14 +12,11 @@ passes its end plus the bound.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.formats import pair_text
 from ..functions.timewin import millis_to_timestamp
@@ -30,7 +27,7 @@ from ..plans.pagelog import LANDED_KEY, decode_messages, page_views, rejected_me
 from ..plans.relational import union_orders
 from ..plans.sales import category_totals, snapshot_of
 from ..plans.ticks import parse_ticks, valid_ticks
-from ..sinks import insert_new_rows, write_once
+from ..sinks import insert_new_rows, upsert_rows
 
 
 def _ms(ms: int) -> str:
@@ -168,60 +165,29 @@ def category_totals_stream(sales: DataFrame) -> DataFrame:
     return category_totals(sales).withColumnRenamed("total", "running_total")
 
 
-RUNNING_TOTAL_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("amount", T.IntegerType()),
-        T.StructField("running_total", T.LongType()),
-    ]
-)
-
-
-def _running_total_per_record(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    carried = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-    totals = carried + rows["amount"].astype("int64").cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame(
-        {"seq": rows["seq"].astype("int64"), "category": rows["category"], "amount": rows["amount"].astype("int32"), "running_total": totals}
-    )
-
-
-def running_total_per_record_stream(sales: DataFrame) -> DataFrame:
-    """Every sale with its category's running total, in ``seq`` order within each micro-batch.
-
-    The total is kept in per-category state, so it continues across micro-batches and restarts.
-    """
-    return sales.select("seq", "category", "amount").groupBy("category").applyInPandasWithState(
-        _running_total_per_record,
-        outputStructType=RUNNING_TOTAL_SCHEMA,
-        stateStructType="total long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def category_snapshot_writer(
     sales: DataFrame,
     on_snapshot: Callable[[int, Row], None],
-    totals_table: str | None = None,
+    totals_view: str | None = None,
+    totals_folder: str | None = None,
 ) -> DataStreamWriter:
     """Complete-mode totals per category; after every micro-batch the snapshot row
-    (``snapshot`` map, ``snapshot_text``, ``grand_total``) goes to ``on_snapshot(batch_id, row)``
-    and, with ``totals_table``, the per-category totals after that batch are written once to
-    ``<totals_table>/batch_id=N``; ``sinks.latest_snapshot`` reads the current totals.
+    (``snapshot`` map, ``snapshot_text``, ``grand_total``) goes to ``on_snapshot(batch_id, row)``.
 
-    Start it with a ``checkpointLocation`` so totals continue after a restart.
+    With ``totals_view`` the categories whose total changed are merged into that table (``category``, ``total``),
+    whose files lie in ``totals_folder``; see ``sinks.upsert_rows``. Start it with a ``checkpointLocation`` so
+    totals continue after a restart.
     """
     totals = category_totals(sales)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if totals_view:
+            spark = batch.sparkSession
+            known = spark.catalog.tableExists(totals_view)
+            upsert_rows(batch.subtract(spark.table(totals_view)) if known else batch, totals_view, totals_folder, ["category"])
         on_snapshot(batch_id, snapshot_of(batch).first())
-        if totals_table:
-            write_once(batch, f"{totals_table}/batch_id={batch_id}")
+        batch.unpersist()
 
     return totals.writeStream.outputMode("complete").foreachBatch(handle)
 
