@@ -15,6 +15,7 @@ from tidewater.plans import edits, relational, text
 def test_sessions_and_product_pairs_equal_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same_rows(edits.editor_sessions(spark, tables), duck(tables), edits.EDITOR_SESSIONS_SQL)
+    assert_same_rows(edits.most_edited_pages(spark, tables), duck(tables), edits.MOST_EDITED_PAGES_SQL)
     assert_same_rows(relational.products_ordered_together(spark, tables), duck(tables), relational.PRODUCTS_ORDERED_TOGETHER_SQL)
 
 
@@ -29,3 +30,38 @@ def test_word_relevance(spark, odd):
         totals[word] += r["count"]
         assert r.files_with_word == spread[word] and math.isclose(r.score, r["count"] * math.log(files / spread[word]), abs_tol=1e-12)
     assert totals == {r.word: r["count"] for r in text.word_count(spark, odd).collect()}
+
+
+def test_core_editors_by_peeling(spark, odd):
+    from tidewater.sources.tables import read_table
+
+    links = {((r.user_name,), (r.channel, r.title)) for r in read_table(spark, odd, "edit_events").collect() if r.user_name is not None}
+    around: dict = {}
+    for editor, page in links:
+        around.setdefault(editor, set()).add(page)
+        around.setdefault(page, set()).add(editor)
+    pages, core, k = {e: len(around[e]) for e, _ in links}, {}, 0
+    while around:  # take away whoever has the fewest links left
+        least = min(around, key=lambda node: len(around[node]))
+        k = core[least] = max(k, len(around[least]))
+        for other in around.pop(least):
+            around[other].discard(least)
+    rows = edits.core_editors(spark, odd).collect()
+    assert {(r.user_name, r.pages, r.core) for r in rows} == {(*e, n, core[e]) for e, n in pages.items()} and len(rows) == len(pages)
+
+
+def test_loops_over_a_table_stop_or_fail(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.iterate import RoundLimitExceeded, iterate_table
+
+    # a chain made up for the test: every round hands the smallest number one place further
+    chain = spark.createDataFrame([(i, i + 5) for i in range(6)], "place long, low long")
+
+    def step(rows):
+        before = rows.select((F.col("place") + 1).alias("place"), F.col("low").alias("other"))
+        return rows.join(before, "place", "left").select("place", F.least("low", "other").alias("low"), F.coalesce(F.col("other") < F.col("low"), F.lit(False)).alias("changed"))
+
+    assert {r.low for r in iterate_table(chain, step, 6).collect()} == {5}
+    with pytest.raises(RoundLimitExceeded):
+        iterate_table(chain, step, 5)

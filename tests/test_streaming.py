@@ -7,6 +7,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.conftest import rows_from, rows_of
 from tidewater.functions.tokenize import whitespace_split
 from tidewater.plans import edits, pagelog, relational, sales, text
@@ -128,9 +130,44 @@ def test_edit_landing_merges_by_id(spark, odd, tmp_path):
 def test_sliding_stream_equals_batch(spark, odd, tmp_path):
     from tidewater.plans import keyed
 
-    frame = jobs.sliding_key_sum_stream(table_stream(spark, odd, "keyed_values"))
-    _, batches = collect_batches(frame, "complete", str(tmp_path / "ck"))
-    assert rows_from(batches[-1][1]) == rows_of(keyed.sliding_key_sum(spark, odd))
+    folder = tmp_path / "values"
+    values = read_table(spark, odd, "keyed_values")
+    values.coalesce(1).write.parquet(str(folder))
+    last = spark.sql("SELECT -1L AS key, 0L AS value, timestamp'2026-03-03 00:00:00' AS arrival_ts").select(values.columns)
+    found = []
+    for _ in range(3):
+        frame = jobs.sliding_key_sum_stream(folder_stream(spark, str(folder), values.schema))
+        found += [r for _, rows in collect_batches(frame, "append", str(tmp_path / "ck"))[1] for r in rows]
+        last.coalesce(1).write.mode("append").parquet(str(folder))
+    plan = frame._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Expand") < plan.rindex("Aggregate")  # rows reach the panes before windows multiply them
+    assert rows_from(r for r in found if r.key != -1) == rows_of(keyed.sliding_key_sum(spark, odd))
+
+
+def test_late_records_correct_windows_already_written(spark, odd, tmp_path):
+    from tidewater.sources.tables import SCHEMAS
+
+    jobs_of = {
+        "late_words": (jobs.message_word_count_writer, "line_msgs", text.message_word_count),
+        "late_totals": (jobs.windowed_token_total_writer, "line_msgs", text.windowed_token_total),
+        "late_bytes": (jobs.user_byte_change_writer, "edit_events", edits.user_byte_change),
+        "late_pages": (jobs.most_edited_pages_writer, "edit_events", edits.most_edited_pages),
+    }
+    for name in ("line_msgs", "edit_events"):
+        rows, landing = read_table(spark, odd, name).persist(), tmp_path / name
+        landing.mkdir()
+        early = (F.minute("arrival_ts") < 10) & (F.crc32(F.col("arrival_ts").cast("string").cast("binary")) % 3 == 0)
+        for i, part in enumerate([rows.where(~early), rows.where(early)]):  # a third of the first minutes comes last
+            part.coalesce(1).write.parquet(str(tmp_path / f"{name}{i}"))
+            for f in os.listdir(tmp_path / f"{name}{i}"):
+                if f.endswith(".parquet"):
+                    os.link(tmp_path / f"{name}{i}" / f, landing / f"b{i}-{f}")
+    for view, (writer, name, batch) in jobs_of.items():
+        paths = [str(tmp_path / view / part) for part in ("landed", "table", "ck")]
+        stream = folder_stream(spark, str(tmp_path / name), SCHEMAS[name], max_files_per_trigger=1)
+        run_available(writer(stream, paths[0], view, paths[1]), paths[2])
+        assert rows_of(spark.table(view)) == rows_of(batch(spark, odd)), view
+        spark.sql(f"DROP VIEW {view}")
 
 
 def test_tick_landing_splits_parsed_and_rejected(spark, odd, tmp_path):

@@ -1,4 +1,5 @@
-"""Repeat a row-local step until a condition fails, as a bounded loop over the table.
+"""Bounded loops over a table: steps within a row until a condition fails, and steps over the whole table
+until nothing changes (``iterate_table``).
 
 Each pass advances every remaining row by a run of steps inside one projection (a higher-order
 ``aggregate`` over a fixed-length sequence), sets aside rows whose condition failed, and feeds
@@ -67,3 +68,18 @@ def iterate_rows(
             raise RoundLimitExceeded(f"rows still fed back after {max_rounds} rounds")
     done = reduce(DataFrame.unionAll, finished)
     return done.select(*columns, F.col("_loop")["v"].alias(out_col), F.col("_loop")["n"].alias(steps_col))
+
+
+def iterate_table(state: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int) -> DataFrame:
+    """Replace the whole table by ``step(table)``, which may join and group, until no row changes.
+
+    ``step`` returns the table's columns and a boolean ``changed``. Every round is checkpointed. Fails if rows
+    still change in round ``max_rounds``, instead of returning values that have not settled.
+    """
+    checkpoint_dir(state.sparkSession)
+    for _ in range(max_rounds):
+        stepped = step(state).checkpoint()
+        state = stepped.drop("changed")
+        if stepped.where("changed").isEmpty():
+            return state
+    raise RoundLimitExceeded(f"the table still changed after {max_rounds} rounds")

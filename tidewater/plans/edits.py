@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ..functions.formats import pair_text
 from ..functions.timewin import millis_to_timestamp, window_start_ms
+from ..operators.iterate import iterate_table
 from ..operators.lateness import DROPPED, count_per_event_window, label_late_records
 from ..operators.records import distinct_records
 from ..operators.windows import WINDOW_START_US, fold_windows, tumbling_window_start, with_window_bounds
+from ..session import checkpoint_dir
 from ..sources.tables import read_table
 
 EDIT_KEY = ["edit_id"]
@@ -144,6 +146,46 @@ def custom_window_fold(spark: SparkSession, tables_dir: str, size_ms: int = 5000
     return folded.select("window_start", "window_end", "user_name", "bytes")
 
 
+def top_pages(edits: DataFrame, size_ms: int = 600_000, most: int = 10) -> DataFrame:
+    """Per tumbling window of arrival and channel, the ``most`` edited pages with their edits and named editors; ties by title."""
+    pages = tumbling_window_start(edits, "arrival_ts", size_ms).groupBy(WINDOW_START_US, "channel", "title")
+    counts = pages.agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("user_name").alias("editors"))
+    place = F.row_number().over(Window.partitionBy(WINDOW_START_US, "channel").orderBy(F.desc("edits"), "title"))
+    ranked = counts.withColumn("rank", place).where(F.col("rank") <= most)
+    return with_window_bounds(ranked.select(WINDOW_START_US, "channel", "rank", "title", "edits", "editors"), size_ms)
+
+
+def most_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most edited pages of each channel in every 10-minute window."""
+    return top_pages(distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "title", "user_name"]))
+
+
+def core_editors(spark: SparkSession, tables_dir: str, max_rounds: int = 200) -> DataFrame:
+    """How deep each editor sits in the network of editors and the pages they edit.
+
+    ``core`` is the largest k for which some set of editors and pages holds the editor and links each of its members
+    to at least k others of it. It is found by rounds over the whole network: everyone starts with their number
+    of links and then takes the largest h for which h neighbours have at least h, until nothing changes.
+    """
+    edits = distinct_edits(spark, tables_dir, ["channel", "title", "user_name"]).where("user_name is not null")
+    editor = F.struct(F.lit("").alias("channel"), F.col("user_name").alias("name"), F.lit(True).alias("editor"))
+    page = F.struct("channel", F.col("title").alias("name"), F.lit(False).alias("editor"))
+    pairs = edits.select(editor.alias("node"), page.alias("other")).distinct()
+    checkpoint_dir(spark)
+    links = pairs.unionAll(pairs.select(F.col("other"), F.col("node"))).checkpoint()
+    degrees = links.groupBy("node").agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links"))
+
+    def step(nodes: DataFrame) -> DataFrame:
+        around = links.join(nodes.select(F.col("node").alias("other"), F.col("core").alias("level")), "other")
+        levels = around.groupBy("node", "level").agg(F.count(F.lit(1)).alias("n"))
+        above = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("level")))
+        reached = levels.select("node", F.least("level", above).alias("h")).groupBy("node").agg(F.max("h").alias("h"))
+        return nodes.join(reached, "node").select("node", "links", F.col("h").alias("core"), (F.col("h") != F.col("core")).alias("changed"))
+
+    settled = iterate_table(degrees, step, max_rounds).where("node.editor")
+    return settled.select(F.col("node.name").alias("user_name"), F.col("links").alias("pages"), "core")
+
+
 def bot_edit_share(spark: SparkSession, tables_dir: str, size_ms: int = 60_000) -> DataFrame:
     """Per channel and minute of arrival: edits, edits by bots, and net bytes by bots and by
     everyone else (null byte changes add nothing)."""
@@ -225,3 +267,13 @@ SELECT make_timestamp(s) AS window_start, make_timestamp(s + 60000000) AS window
        coalesce(sum(b) FILTER (WHERE NOT is_bot), 0)::BIGINT AS other_bytes
 FROM w GROUP BY s, channel
 """
+
+# The ten most edited pages per channel and 10-minute window, each edit once.
+MOST_EDITED_PAGES_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, arrival_ts, channel, title, user_name FROM edit_events),
+p AS (SELECT (epoch_us(arrival_ts) // 600000000) * 600000000 AS s, channel, title,
+             count(*)::BIGINT AS edits, count(DISTINCT user_name)::BIGINT AS editors FROM e GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY s, channel ORDER BY edits DESC, title)::INT AS rank FROM p)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end, channel, rank, title, edits, editors
+FROM r WHERE rank <= 10
+"""

@@ -89,11 +89,11 @@ def message_word_count(spark: SparkSession, tables_dir: str, size_ms: int = 10_0
     return windowed_token_counts(distinct_messages(spark, tables_dir, "line_msgs"), space_split, size_ms)
 
 
-def windowed_token_total(spark: SparkSession, tables_dir: str, size_ms: int = 10_000) -> DataFrame:
-    """Number of space tokens per tumbling window of message arrival time."""
-    msgs = tumbling_window_start(distinct_messages(spark, tables_dir, "line_msgs"), "arrival_ts", size_ms)
+def token_totals(messages: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """``window_start``, ``window_end``, ``tokens``: space tokens per tumbling window of arrival, where there are any."""
     totals = (
-        msgs.where(F.col("value").isNotNull())
+        tumbling_window_start(messages, "arrival_ts", size_ms)
+        .where(F.col("value").isNotNull())
         .groupBy(WINDOW_START_US)
         .agg(F.sum(F.size(space_split(F.col("value"))).cast("bigint")).alias("tokens"))
         .where(F.col("tokens") > F.lit(0))
@@ -101,6 +101,11 @@ def windowed_token_total(spark: SparkSession, tables_dir: str, size_ms: int = 10
     return with_window_bounds(totals, size_ms)
 
 
+def windowed_token_total(spark: SparkSession, tables_dir: str, size_ms: int = 10_000) -> DataFrame:
+    """Number of space tokens per tumbling window of message arrival time."""
+    return token_totals(distinct_messages(spark, tables_dir, "line_msgs"), size_ms)
+
+
 # Normalised word counts in SQL: lower-case, split on runs of non-[A-Za-z0-9_], drop empties.
 # Full Unicode lower-casing turns U+0130 into "i" and a combining dot (U+0307), which splits the
 # word; the replace spells that mapping out for engines that use the simple one.

@@ -51,30 +51,31 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def upsert_rows(changes: DataFrame, view: str, folder: str, key: Sequence[str], buckets: int = 32) -> None:
+def upsert_rows(changes: DataFrame, view: str, folder: str, key: Sequence[str], buckets: int = 32, part: Column | None = None) -> None:
     """Merge ``changes`` (one row per key) into the keyed table that everyone reads as the catalog view ``view``.
 
     Rows with a new key are added, the others replace the row with their key; nulls are key values like others.
-    The table's files lie under ``folder`` in ``buckets`` by a hash of the key. Only buckets with changes are
-    written anew, each time to a new subfolder, and then the view is replaced. That is one step in the
+    The table's files lie under ``folder`` in ``buckets`` by a hash of the key, or by ``part``, an integer that follows
+    from the key, such as the hour of a window. Only buckets with changes are written anew, each time to a new subfolder, and then the view is replaced. That is one step in the
     catalog, so readers see all of the changes or none, an interrupted run leaves the table as it was, and
     running it again changes nothing. Subfolders that the view no longer names stay for readers that still
     use them. One writer at a time. The table lasts as long as the catalog does: use a metastore for more than a session.
     """
     spark, key = changes.sparkSession, list(key)
-    placed = changes.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)) if part is None else part
+    placed = changes.withColumn("_bucket", bucket.cast("int")).persist()
     touched = {r[0] for r in placed.select("_bucket").distinct().collect()}
     known = {}
     if spark.catalog.tableExists(view):
         files = spark.table(view).inputFiles()
-        known = {int(found[2]): found[1] for f in files if (found := re.search(r"([^/]+/_bucket=(\d+))/[^/]+$", f))}
+        known = {int(found[2]): found[1] for f in files if (found := re.search(r"([^/]+/_bucket=(-?\d+))/[^/]+$", f))}
     if touched:
         name, merged = uuid4().hex, placed
         if replaced := [f"{folder}/{known[b]}" for b in touched & known.keys()]:
             same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key])
             old = spark.read.schema(changes.schema).parquet(*replaced)
-            kept = old.alias("old").join(changes.alias("new"), same, "left_anti")
-            merged = placed.unionByName(kept.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")))
+            kept = old.alias("old").join(placed.alias("new"), same, "left_anti")
+            merged = placed.unionByName(kept.withColumn("_bucket", bucket.cast("int")))
         merged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{folder}/{name}")
         known |= {b: f"{name}/_bucket={b}" for b in touched}
         columns = ", ".join(f"`{c}`" for c in changes.columns)

@@ -12,20 +12,21 @@ passes its end plus the bound.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.formats import pair_text
-from ..functions.timewin import millis_to_timestamp
+from ..functions.timewin import MICROS_PER_MS, millis_to_timestamp, window_start_us
 from ..functions.tokenize import space_split
 from ..operators.records import MESSAGE_KEY
-from ..plans.edits import EDIT_KEY, land_edits
+from ..plans.edits import EDIT_KEY, land_edits, net_bytes_per_user, top_pages
 from ..plans.pagelog import LANDED_KEY, decode_messages, page_views, rejected_messages
 from ..plans.relational import union_orders
 from ..plans.sales import category_totals, snapshot_of
+from ..plans.text import token_totals, windowed_token_counts
 from ..plans.ticks import parse_ticks, valid_ticks
 from ..sinks import insert_new_rows, upsert_rows
 
@@ -72,14 +73,58 @@ def token_total_stream(messages: DataFrame, splitter: Callable[[Column], Column]
     return _flatten_window(totals, "tokens")
 
 
-def message_word_count_stream(messages: DataFrame, size_ms: int = 10_000, delay: str = "1 minute") -> DataFrame:
-    """Space-token counts per word in tumbling windows of message arrival, each record once."""
-    return windowed_token_counts_stream(distinct_messages_stream(messages, delay), space_split, size_ms, delay=None)
+def corrected_windows_writer(
+    rows: DataFrame,
+    record_key: Sequence[str],
+    size_ms: int,
+    count: Callable[[DataFrame], DataFrame],
+    result_key: Sequence[str],
+    landed_path: str,
+    view: str,
+    folder: str,
+) -> DataStreamWriter:
+    """Results per tumbling window of ``arrival_ts`` in a keyed table that late rows correct, however late they come.
+
+    Every micro-batch inserts its new records into the table at ``landed_path`` and hands all landed records of the
+    windows it touches to ``count``; what that returns (``window_start``, ``result_key``, ...) is merged into ``view``, whose
+    files lie in ``folder`` by hour. A record counts once, however often it is delivered, and an interrupted
+    batch runs again with the same result.
+    """
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        insert_new_rows(batch, landed_path, record_key)
+        start = window_start_us("arrival_ts", size_ms)
+        touched = batch.select(start.alias("touched")).distinct()
+        low, high = touched.agg(F.min("touched"), F.max("touched")).first()
+        if low is None:
+            return
+        landed = batch.sparkSession.read.schema(batch.schema).parquet(landed_path)
+        near = landed.where(F.col("arrival_ts").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high + size_ms * MICROS_PER_MS))))
+        hour = F.floor(F.unix_seconds("window_start") / 3600)
+        upsert_rows(count(near.join(touched, start == F.col("touched"), "left_semi")), view, folder, ["window_start", *result_key], part=hour)
+
+    return rows.writeStream.foreachBatch(handle)
+
 
+def message_word_count_writer(messages: DataFrame, landed_path: str, view: str, folder: str, size_ms: int = 10_000) -> DataStreamWriter:
+    """Space-token counts per word and window of message arrival, corrected by late messages."""
+    count = lambda landed: windowed_token_counts(landed, space_split, size_ms)
+    return corrected_windows_writer(messages, MESSAGE_KEY, size_ms, count, ["word"], landed_path, view, folder)
 
-def windowed_token_total_stream(messages: DataFrame, size_ms: int = 10_000, delay: str = "1 minute") -> DataFrame:
-    """Number of space tokens per tumbling window of message arrival, each record once."""
-    return token_total_stream(distinct_messages_stream(messages, delay), space_split, size_ms)
+
+def windowed_token_total_writer(messages: DataFrame, landed_path: str, view: str, folder: str, size_ms: int = 10_000) -> DataStreamWriter:
+    """Number of space tokens per window of message arrival, corrected by late messages."""
+    return corrected_windows_writer(messages, MESSAGE_KEY, size_ms, lambda landed: token_totals(landed, size_ms), [], landed_path, view, folder)
+
+
+def user_byte_change_writer(edits: DataFrame, landed_path: str, view: str, folder: str, size_ms: int = 5000) -> DataStreamWriter:
+    """Net bytes per editor and window of arrival, corrected by late edits."""
+    return corrected_windows_writer(edits, EDIT_KEY, size_ms, lambda landed: net_bytes_per_user(landed, size_ms), ["user_name"], landed_path, view, folder)
+
+
+def most_edited_pages_writer(edits: DataFrame, landed_path: str, view: str, folder: str, size_ms: int = 600_000) -> DataStreamWriter:
+    """The ten most edited pages per channel and window of arrival, as far as edits have come."""
+    return corrected_windows_writer(edits, EDIT_KEY, size_ms, lambda landed: top_pages(landed, size_ms), ["channel", "rank"], landed_path, view, folder)
 
 
 def edits_with_event_time(edits: DataFrame, bound: str = "3 seconds") -> DataFrame:
@@ -129,11 +174,14 @@ def user_byte_change_messages_stream(edits: DataFrame, size_ms: int = 5000, dela
 
 
 def sliding_key_sum_stream(values: DataFrame, size_ms: int = 2500, slide_ms: int = 500, delay: str = "10 seconds") -> DataFrame:
-    """Sums per key over sliding windows of arrival time."""
-    windowed = values.withWatermark("arrival_ts", delay).groupBy(
-        F.window("arrival_ts", _ms(size_ms), _ms(slide_ms)).alias("w"), "key"
-    )
-    return _flatten_window(windowed.agg(F.sum(F.col("value").cast("bigint")).alias("value_sum")), "key", "value_sum")
+    """Sums per key over sliding windows of arrival time, in append mode.
+
+    Values are summed once per key and slide-long pane; only complete panes are copied into the windows that hold them.
+    """
+    panes = values.withWatermark("arrival_ts", delay).groupBy(F.window("arrival_ts", _ms(slide_ms)).alias("pane"), "key")
+    sums = panes.agg(F.sum(F.col("value").cast("bigint")).alias("pane_sum"))
+    windows = sums.groupBy(F.window(F.window_time("pane"), _ms(size_ms), _ms(slide_ms)).alias("w"), "key")
+    return _flatten_window(windows.agg(F.sum("pane_sum").alias("value_sum")), "key", "value_sum")
 
 
 def discard_writer(frame: DataFrame, output_mode: str = "append") -> DataStreamWriter:
