@@ -15,6 +15,9 @@ from tidewater.plans import edits, relational, text
 def test_sessions_and_product_pairs_equal_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same_rows(edits.editor_sessions(spark, tables), duck(tables), edits.EDITOR_SESSIONS_SQL)
+    assert_same_rows(edits.editor_reverts(spark, tables), duck(tables), edits.EDITOR_REVERTS_SQL)
+    assert_same_rows(text.word_collocations(spark, tables), duck(tables), text.WORD_COLLOCATIONS_SQL)
+    assert_same_rows(text.trending_words(spark, tables), duck(tables), text.TRENDING_WORDS_SQL)
     assert_same_rows(edits.most_edited_pages(spark, tables), duck(tables), edits.MOST_EDITED_PAGES_SQL)
     assert_same_rows(relational.products_ordered_together(spark, tables), duck(tables), relational.PRODUCTS_ORDERED_TOGETHER_SQL)
 

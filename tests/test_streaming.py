@@ -127,6 +127,23 @@ def test_edit_landing_merges_by_id(spark, odd, tmp_path):
     assert rows_of(landed) == rows_of(edits.edit_event_ingest(spark, odd))
 
 
+def test_late_rule_of_a_stream_equals_the_batch(spark, odd, tmp_path):
+    rows = read_table(spark, odd, "edit_events").persist()
+    landing = tmp_path / "edits"
+    landing.mkdir()
+    cuts = [0, *rows.selectExpr("percentile(unix_micros(arrival_ts), array(0.1, 0.5)) AS c").first().c, 2**62]
+    labelled, newest, checkpoint = (str(tmp_path / n) for n in ("labelled", "newest", "ck"))
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):  # restarts after every micro-batch
+        part = rows.where((F.unix_micros("arrival_ts") >= low) & (F.unix_micros("arrival_ts") < high))
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for f in os.listdir(tmp_path / f"part{i}"):
+            if f.endswith(".parquet"):
+                os.link(tmp_path / f"part{i}" / f, landing / f"b{i}-{f}")
+        run_available(jobs.late_edits_writer(folder_stream(spark, str(landing), rows.schema), labelled, newest), checkpoint)
+    found = spark.read.parquet(labelled).select("edit_id", "channel", "ts_ms", "watermark_ms", "status")
+    assert rows_of(found) == rows_of(edits.channel_edit_late_rows(spark, odd))
+
+
 def test_sliding_stream_equals_batch(spark, odd, tmp_path):
     from tidewater.plans import keyed
 

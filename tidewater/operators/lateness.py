@@ -51,12 +51,14 @@ def label_late_records(
     bound_ms: int = 3000,
     window_ms: int = 10_000,
     chunks: int | None = None,
+    newest_ms: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms`` and ``status`` to every row of ``records``.
 
     ``records`` holds one row per record; ``order_cols`` give the arrival order and must be
-    unique together; ``event_col`` is the event time in epoch ms. The records are checkpointed
-    in chunks of that order first (an eager job).
+    unique together; ``event_col`` is the event time in epoch ms. ``newest_ms`` is the largest event time
+    among records that came before all of these, if any. The records are checkpointed in chunks of
+    that order first (an eager job).
     """
     order_cols = list(order_cols)
     chunked = with_order_chunk(records, order_cols, chunks)
@@ -69,7 +71,8 @@ def label_late_records(
     earlier_chunks = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(CHUNK, F.max("_chunk_max").over(earlier_chunks).alias("_max_before_chunk"))
 
-    watermark = shifted_ms(F.greatest(F.col("_max_before_chunk"), F.col("_max_in_chunk")), -bound_ms)
+    before = F.lit(newest_ms).cast("bigint")
+    watermark = shifted_ms(F.greatest(F.col("_max_before_chunk"), F.col("_max_in_chunk"), before), -bound_ms)
     return (
         scanned.join(F.broadcast(carry), CHUNK, "left")
         .withColumn("watermark_ms", watermark)

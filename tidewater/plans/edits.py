@@ -3,7 +3,7 @@ event-time watermark, and the edits that watermark drops."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formats import pair_text
@@ -95,9 +95,9 @@ FROM s GROUP BY user_name, nth
 """
 
 
-def label_edit_lateness(edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000) -> DataFrame:
-    """Every distinct edit with the watermark it met on arrival and its late status."""
-    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms)
+def label_edit_lateness(edits: DataFrame, bound_ms: int = 3000, window_ms: int = 10_000, newest_ms: int | None = None) -> DataFrame:
+    """Every distinct edit with the watermark it met on arrival and its late status; ``newest_ms``: the largest edit time before them."""
+    return label_late_records(edits, EDIT_ARRIVAL_ORDER, "ts_ms", bound_ms, window_ms, newest_ms=newest_ms)
 
 
 def channel_edit_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +160,36 @@ def most_edited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_pages(distinct_edits(spark, tables_dir, ["arrival_ts", "channel", "title", "user_name"]))
 
 
+def editor_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per editor: edits, edits that the next editor of the page undid and how soon on average, and edits that undid another's.
+
+    An edit undoes the one before it on its page (by edit time) if that is someone else's and its own summary has the word
+    "revert" or "rv". Null names count as one editor.
+    """
+    edits = distinct_edits(spark, tables_dir, ["channel", "title", "user_name", "ts_ms", "summary"])
+    says = F.coalesce(F.regexp_like("summary", F.lit(r"(?i)(?<![A-Za-z0-9_])(revert|rv)(?![A-Za-z0-9_])")), F.lit(False))
+    edits = edits.select("edit_id", "channel", "title", "user_name", "ts_ms", says.alias("says"))
+    page = Window.partitionBy("channel", "title").orderBy("ts_ms", "edit_id")
+
+    def undoes(by: Column, of: Column, there: Column, says: Column) -> Column:
+        return there.isNotNull() & ~by.eqNullSafe(of) & says
+
+    last, following = (lambda c: F.lag(c).over(page)), (lambda c: F.lead(c).over(page))
+    name = F.col("user_name")
+    marked = edits.select(
+        "user_name",
+        undoes(name, last("user_name"), last("edit_id"), F.col("says")).alias("reverts"),
+        undoes(following("user_name"), name, following("edit_id"), following("says")).alias("reverted"),
+        (following("ts_ms") - F.col("ts_ms")).alias("ms"),
+    )
+    return marked.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count_if("reverted").alias("reverted"),
+        F.count_if("reverts").alias("reverts"),
+        F.avg(F.when(F.col("reverted"), F.col("ms"))).alias("mean_ms"),
+    )
+
+
 def core_editors(spark: SparkSession, tables_dir: str, max_rounds: int = 200) -> DataFrame:
     """How deep each editor sits in the network of editors and the pages they edit.
 
@@ -277,3 +307,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY s, channel ORDER BY edits DESC,
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end, channel, rank, title, edits, editors
 FROM r WHERE rank <= 10
 """
+
+# Edits undone by the next editor of the page, and edits that undo another's, per editor.
+EDITOR_REVERTS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, channel, title, user_name, ts_ms, summary FROM edit_events),
+w AS (SELECT *, coalesce(regexp_matches(' ' || summary || ' ', '[^A-Za-z0-9_]([Rr][Ee][Vv][Ee][Rr][Tt]|[Rr][Vv])[^A-Za-z0-9_]'), false) AS says FROM e),
+p AS (SELECT user_name, ts_ms,
+             says AND lag(edit_id) OVER page IS NOT NULL AND lag(user_name) OVER page IS DISTINCT FROM user_name AS reverts,
+             coalesce(lead(says) OVER page, false) AND lead(user_name) OVER page IS DISTINCT FROM user_name AS reverted,
+             lead(ts_ms) OVER page - ts_ms AS ms
+      FROM w WINDOW page AS (PARTITION BY channel, title ORDER BY ts_ms, edit_id))
+SELECT user_name, count(*)::BIGINT AS edits, count(*) FILTER (reverted)::BIGINT AS reverted,
+       count(*) FILTER (reverts)::BIGINT AS reverts, avg(ms) FILTER (reverted) AS mean_ms
+FROM p GROUP BY user_name
+"""

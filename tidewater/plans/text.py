@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.formats import delimited_line, word_report_line
@@ -106,6 +106,46 @@ def windowed_token_total(spark: SparkSession, tables_dir: str, size_ms: int = 10
     return token_totals(distinct_messages(spark, tables_dir, "line_msgs"), size_ms)
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring words in a line, with how far their count exceeds chance: ``score`` is that excess over its spread."""
+    words = read_table(spark, tables_dir, "text_lines").select(normalised_words(F.col("value")).alias("words"))
+    places = F.sequence(F.lit(1), F.size("words") - 1)
+    neighbours = F.transform(places, lambda i: F.struct(F.get("words", i - 1).alias("first_word"), F.get("words", i).alias("second_word")))
+    pairs = words.where(F.size("words") > 1).select(F.inline(neighbours)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    first = pairs.groupBy("first_word").agg(F.sum("count").alias("first_count"))
+    second = pairs.groupBy("second_word").agg(F.sum("count").alias("second_count"))
+    every = pairs.select(F.sum("count")).scalar()
+    excess = F.col("count") - F.col("first_count").cast("double") * F.col("second_count") / every
+    joined = pairs.join(first, "first_word").join(second, "second_word")
+    return joined.select("first_word", "second_word", "count", "first_count", "second_count", (excess / F.sqrt("count")).alias("score"))
+
+
+def rising_words(messages: DataFrame, size_ms: int = 300_000, most: int = 10) -> DataFrame:
+    """Per tumbling window of arrival, the ``most`` words whose count exceeds what all messages before it lead one to expect.
+
+    ``now`` and ``before`` are a word's occurrences in the window and in all earlier ones.
+    """
+    words = tumbling_window_start(messages, "arrival_ts", size_ms).select(WINDOW_START_US, F.explode(normalised_words(F.col("value"))).alias("word"))
+    counts = words.groupBy(WINDOW_START_US, "word").agg(F.count(F.lit(1)).alias("now"))
+
+    def earlier(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(WINDOW_START_US).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = counts.groupBy(WINDOW_START_US).agg(F.sum("now").alias("n"))
+    totals = totals.select("*", F.sum("n").over(earlier()).alias("m")).where("m > 0")
+    known = counts.select("*", F.coalesce(F.sum("now").over(earlier("word")), F.lit(0)).alias("before")).join(totals, WINDOW_START_US)
+    expected = F.col("n").cast("double") * (F.col("now") + F.col("before")) / (F.col("n") + F.col("m"))
+    scored = known.withColumn("expected", expected).where("now > expected")
+    scored = scored.withColumn("score", (F.col("now") - F.col("expected")) / F.sqrt("expected"))
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(WINDOW_START_US).orderBy(F.desc("score"), "word")))
+    return with_window_bounds(ranked.where(F.col("rank") <= most).select(WINDOW_START_US, "rank", "word", "now", "before", "score"), size_ms)
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that rise most in each five-minute window of chat messages."""
+    return rising_words(distinct_messages(spark, tables_dir, "line_msgs"))
+
+
 # Normalised word counts in SQL: lower-case, split on runs of non-[A-Za-z0-9_], drop empties.
 # Full Unicode lower-casing turns U+0130 into "i" and a combining dot (U+0307), which splits the
 # word; the replace spells that mapping out for engines that use the simple one.
@@ -127,3 +167,30 @@ def file_word_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
     score = F.col("count") * F.ln(files / F.col("files_with_word"))
     return counts.join(spread, "word").select("file_name", "word", "count", "files_with_word", score.alias("score"))
+
+# Neighbouring words per line and how far each pair exceeds chance.
+WORD_COLLOCATIONS_SQL = """
+WITH l AS (SELECT list_filter(regexp_split_to_array(lower(replace(value, chr(304), 'i' || chr(775))), '[^A-Za-z0-9_]+'), lambda w: w <> '') AS words
+           FROM text_lines),
+n AS (SELECT words[i] AS first_word, words[i + 1] AS second_word FROM (SELECT words, unnest(range(1, len(words))) AS i FROM l)),
+p AS (SELECT first_word, second_word, count(*)::BIGINT AS count FROM n GROUP BY ALL),
+c AS (SELECT *, (sum(count) OVER (PARTITION BY first_word))::BIGINT AS first_count,
+             (sum(count) OVER (PARTITION BY second_word))::BIGINT AS second_count, sum(count) OVER () AS every FROM p)
+SELECT first_word, second_word, count, first_count, second_count,
+       (count - first_count::DOUBLE * second_count / every) / sqrt(count) AS score
+FROM c
+"""
+
+# The ten words per five-minute window that exceed by most what earlier messages lead one to expect.
+TRENDING_WORDS_SQL = """
+WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, arrival_ts, value FROM line_msgs),
+t AS (SELECT (epoch_us(arrival_ts) // 300000000) * 300000000 AS s,
+             unnest(regexp_split_to_array(lower(replace(value, chr(304), 'i' || chr(775))), '[^A-Za-z0-9_]+')) AS word FROM m),
+w AS (SELECT s, word, count(*)::BIGINT AS now FROM t WHERE word <> '' GROUP BY ALL),
+b AS (SELECT a.s, a.word, a.now, coalesce(sum(o.now), 0)::BIGINT AS before FROM w a LEFT JOIN w o ON o.word = a.word AND o.s < a.s GROUP BY ALL),
+n AS (SELECT s, sum(now) AS n, coalesce((SELECT sum(now) FROM w o WHERE o.s < w.s), 0) AS m FROM w GROUP BY s),
+e AS (SELECT b.*, n.n::DOUBLE * (now + before) / (n.n + n.m) AS expected FROM b JOIN n USING (s) WHERE n.m > 0),
+r AS (SELECT *, (now - expected) / sqrt(expected) AS score FROM e WHERE now > expected),
+k AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY score DESC, word)::INT AS rank FROM r)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 300000000) AS window_end, rank, word, now, before, score FROM k WHERE rank <= 10
+"""

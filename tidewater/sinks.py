@@ -44,7 +44,8 @@ def publish_to_folder(df: DataFrame, path: str, value_col: str = "message") -> N
     df.select(F.col(value_col).cast("string").alias("value")).write.mode("append").text(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,7 +96,7 @@ def insert_new_rows(incoming: DataFrame, table_path: str, key: Sequence[str]) ->
     spark = incoming.sparkSession
     key = list(key)
     fresh = incoming.dropDuplicates(key)
-    if _table_exists(spark, table_path):
+    if table_exists(spark, table_path):
         landed = spark.read.schema(incoming.schema).parquet(table_path).select(*key)
         low, high = fresh.agg(F.min(key[-1]), F.max(key[-1])).first()
         landed = landed.where(F.col(key[-1]).between(low, high))

@@ -21,14 +21,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ..functions.formats import pair_text
 from ..functions.timewin import MICROS_PER_MS, millis_to_timestamp, window_start_us
 from ..functions.tokenize import space_split
-from ..operators.records import MESSAGE_KEY
-from ..plans.edits import EDIT_KEY, land_edits, net_bytes_per_user, top_pages
+from ..operators.records import MESSAGE_KEY, distinct_records
+from ..plans.edits import EDIT_KEY, label_edit_lateness, land_edits, net_bytes_per_user, top_pages
 from ..plans.pagelog import LANDED_KEY, decode_messages, page_views, rejected_messages
 from ..plans.relational import union_orders
 from ..plans.sales import category_totals, snapshot_of
 from ..plans.text import token_totals, windowed_token_counts
 from ..plans.ticks import parse_ticks, valid_ticks
-from ..sinks import insert_new_rows, upsert_rows
+from ..sinks import insert_new_rows, table_exists, upsert_rows
 
 
 def _ms(ms: int) -> str:
@@ -145,6 +145,26 @@ def channel_edit_count_stream(edits: DataFrame, size_ms: int = 10_000, bound: st
     return _flatten_window(counts, "channel", "edits")
 
 
+def late_edits_writer(edits: DataFrame, labelled_path: str, newest_path: str, bound_ms: int = 3000, window_ms: int = 10_000) -> DataStreamWriter:
+    """Every edit labelled on time, late but kept, or dropped, by the same record-by-record rule as the batch job.
+
+    Micro-batches must follow the order of arrival; where they are cut makes no difference. Labelled edits are inserted
+    into the table at ``labelled_path``. The largest event time of every micro-batch is stored at ``newest_path``, and
+    later ones start from it, so that an interrupted batch runs again with the same result.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, newest = batch.sparkSession, None
+        if table_exists(spark, newest_path):
+            newest = spark.read.parquet(newest_path).where(F.col("batch_id") < batch_id).agg(F.max("newest_ms")).first()[0]
+        distinct = distinct_records(batch, EDIT_KEY, ["arrival_ts", "channel", "ts_ms"])
+        insert_new_rows(label_edit_lateness(distinct, bound_ms, window_ms, newest), labelled_path, EDIT_KEY)
+        largest = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("ts_ms").alias("newest_ms"))
+        insert_new_rows(largest, newest_path, ["batch_id"])
+
+    return edits.writeStream.foreachBatch(handle)
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as too late, summed over its recent progress."""
     total = 0
