@@ -9,12 +9,14 @@ Only new words go to the tokenizer, many at a time.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from types import ModuleType
 
 import numpy as np
@@ -40,6 +42,18 @@ def pieces_of(text: str) -> list[str]:
     return [first, *(piece[1:] for piece in others)]
 
 
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Words and ids form no reference cycles; to search millions of them for some would take a fifth of the time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class PieceEncoder:
     """Token counts of texts, or with ``ids`` their token ids as little-endian unsigned 32-bit integers."""
 
@@ -85,19 +99,19 @@ class PieceEncoder:
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Add pieces that are not known yet."""
+        """Add pieces, none of which is known yet."""
+        known, closings = self._known, self._closings
         heads, closed = set(), []
         for piece in pieces:
             head = piece.rstrip(_CLOSING)
             if len(head) == len(piece):
                 heads.add(piece)
             elif head and head[-1].lower()[-1].isalnum():  # lower case may add a mark, which joins the full stop
-                heads.add(head)
+                if head not in known:
+                    heads.add(head)
                 closed.append((piece, head, piece[len(head) :]))
             else:
                 heads.add(piece)
-        known, closings = self._known, self._closings
-        heads.difference_update(known)
         words = list(filter(str.isalpha, heads))
         for at in range(0, len(words), WORDS_AT_ONCE):
             own = words[at : at + WORDS_AT_ONCE]
@@ -108,23 +122,28 @@ class PieceEncoder:
         closings.update(zip(new, self._encode(new), strict=True))
         known.update({piece: known[head] + closings[closing] for piece, head, closing in closed})
 
-    def totals(self, texts: list[str]) -> Iterator[int | bytes]:
+    def totals(self, texts: list[str]) -> list[int | bytes]:
         """One value per text."""
+        with _no_cycle_search():
+            return self._totals(texts)
+
+    def _totals(self, texts: list[str]) -> list[int | bytes]:
         if self._chars > MEMORY_CHARS:
             self._known.clear()
             self._chars = 0
         split = [pieces_of(t) for t in texts]
         firsts = [own[0] for own in split]
-        new = set()
         for own in split:
             del own[0]
-            new.update(own)
-        new.difference_update(self._known)
+        # Every piece is looked up once; most are known.
+        known, found = self._known, [list(map(self._known.get, own)) for own in split]
+        new = {piece for own, values in zip(split, found, strict=True) for piece, value in zip(own, values, strict=True) if value is None}
         self._chars += sum(map(len, new))
         self._learn(new)
-        known = self._known.__getitem__
-        for first, own in zip(self._encode(firsts), split, strict=True):
-            yield self._total([first, *map(known, own)])
+        return [
+            self._total([first, *(known[piece] if value is None else value for piece, value in zip(own, values, strict=True))])
+            for first, own, values in zip(self._encode(firsts), split, found, strict=True)
+        ]
 
 
 def encoder_for(tokenizer_json: str, ids: bool = False) -> PieceEncoder:
