@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -232,3 +233,19 @@ def test_main_text_inside_marked_layouts():
         assert main_text.main_text_of(f"<html><body>{start}{story}{end}{around}</body></html>") == want, start
     comments = '<div id="comments">' + '<article class="comment-body"><p>Reader says a thing.</p></article>' * 9 + "</div>"
     assert main_text.main_text_of(f"<body><div>{story}</div>{comments}</body>") == want
+
+
+def test_main_text_keeps_every_part_of_the_article():
+    story = [f"<p>{f'Words of part {i} to read. ' * 12}</p>" for i in range(2)]
+    menu = '<div><a href="/">Home</a> <a href="/about">About</a></div>'
+    want = "\n\n".join(f"Words of part {i} to read. " * 11 + f"Words of part {i} to read." for i in range(2))
+    assert main_text.main_text_of(f"<body>{menu}<article>{story[0]}</article><article>{story[1]}</article></body>") == want
+    apart = f"<body>{menu}<div><h1>The headline</h1></div><div>{''.join(story)}</div><div><p>The last words.</p></div></body>"
+    assert main_text.main_text_of(apart) == f"The headline\n\n{want}\n\nThe last words."
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div ", '<a href="x> ', '<a x="', "<!-- ", "<p>a</b></i></div>", "<div></x></y>", "<b '\">"])
+def test_malformed_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    main_text.main_text_of("<div>" * 50_000 + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 30

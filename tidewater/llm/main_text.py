@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,6 +92,8 @@ def parse(page: str) -> list[_Node]:
     """The block elements of a page in order of their start, surroundings marked with ``skip``."""
     root = here = _Node("", None, False)
     nodes, at, link = [root], 0, None
+    opened: Counter[str] = Counter()
+    tags_end = page.rfind(">") + 1  # what stands behind is no tag, however it starts
 
     def text(piece: str) -> None:
         if piece and not here.skip:
@@ -100,9 +103,16 @@ def parse(page: str) -> list[_Node]:
             here.chars += n
             here.link_chars += n * (link is not None)
 
-    while token := _TOKEN.search(page, at):
+    def close() -> None:
+        nonlocal here
+        opened[here.tag] -= 1
+        here = here.parent
+
+    while token := _TOKEN.search(page, at, tags_end):
         text(page[at : token.start()])
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(page)
         if not (tag := (token["tag"] or "").lower()):
             continue
         if tag in RAW and not token["end"]:
@@ -122,15 +132,14 @@ def parse(page: str) -> list[_Node]:
             here.parts.append(None)
             continue
         if token["end"]:
-            up = here
-            while up.parent is not None and up.tag != tag:
-                up = up.parent
-            if up.parent is not None:
-                here = up.parent
+            while opened[tag] and here.tag != tag:
+                close()
+            if opened[tag]:
+                close()
         else:
             if here.tag == "p" or here.tag in CLOSES.get(tag, ()):
                 while here.parent is not None and (here.tag == "p" or here.tag in CLOSES.get(tag, ())):
-                    here = here.parent
+                    close()
             marked = _marks(token["attrs"]) if token["attrs"] else set()
             # A form may stand around a whole page.
             new = _Node(tag, here, here.skip or (tag in AROUND and tag != "form"), tag == "form" or (bool(marked) and tag not in WHOLE))
@@ -139,10 +148,11 @@ def parse(page: str) -> list[_Node]:
             here.parts.append(new)
             here.children.append(new)
             nodes.append(new)
+            opened[tag] += 1
             here = new
         if link is not None and link is not here:
             link = None  # an unclosed link ends with its block
-    text(page[at:])
+    text(page[at:].partition("<!--")[0])
     _skip_surroundings(nodes)
     return nodes
 
@@ -167,21 +177,24 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _article(nodes: list[_Node]) -> _Node:
-    """The element that holds the whole article."""
+    """The element that holds the whole article.
+
+    An enclosing element is chosen if what it adds is text: words of its own, or a child as dense as the thinnest element
+    on the path to the body, or a child without links, such as a headline in an element of its own. Menus beside the
+    core, thinner than the path and mostly links, are skipped.
+    """
     core = max(nodes, key=lambda n: (sum(c.density for c in n.children), n.density))
     path = [core]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for tag in ("article", "main"):
-        if named := [n for n in path if n.tag == tag]:
-            return named[-1]
-    inner = [n.density for n in path if n.tag not in ("html", "")]
-    threshold = min(inner, default=0.0)
+    threshold = min((n.density for n in path if n.tag not in ("html", "")), default=0.0)
     chosen = core
     for below, node in zip(path, path[1:], strict=False):
-        if any(c is not below and c.density >= threshold and c.chars > c.link_chars for c in node.children) or "".join(
-            p for p in node.parts if isinstance(p, str)
-        ).strip():
+        others = [c for c in node.children if c is not below and not c.skip and c.chars]
+        for child in others:
+            child.skip = child.density < threshold and 2 * child.link_chars > child.chars
+        dense = any(not c.link_chars or c.density >= threshold and c.chars > c.link_chars for c in others)
+        if node.tag in ("article", "main") or dense or any(isinstance(p, str) and not p.isspace() for p in node.parts):
             chosen = node
     return chosen
 
