@@ -181,7 +181,7 @@ def _article(nodes: list[_Node]) -> _Node:
 
     An enclosing element is chosen if what it adds is text: words of its own, or a child as dense as the thinnest element
     on the path to the body, or a child without links, such as a headline in an element of its own. Menus beside the
-    core, thinner than the path and mostly links, are skipped.
+    core or directly in the body, thinner than the path and mostly links, are skipped.
     """
     core = max(nodes, key=lambda n: (sum(c.density for c in n.children), n.density))
     path = [core]
@@ -189,10 +189,11 @@ def _article(nodes: list[_Node]) -> _Node:
         path.append(path[-1].parent)
     threshold = min((n.density for n in path if n.tag not in ("html", "")), default=0.0)
     chosen = core
-    for below, node in zip(path, path[1:], strict=False):
+    for below, node in zip([None, *path], path, strict=False):
         others = [c for c in node.children if c is not below and not c.skip and c.chars]
-        for child in others:
-            child.skip = child.density < threshold and 2 * child.link_chars > child.chars
+        if node is not core or node.tag == "body":
+            for child in others:
+                child.skip = child.density < threshold and 2 * child.link_chars > child.chars
         dense = any(not c.link_chars or c.density >= threshold and c.chars > c.link_chars for c in others)
         if node.tag in ("article", "main") or dense or any(isinstance(p, str) and not p.isspace() for p in node.parts):
             chosen = node
