@@ -120,22 +120,25 @@ def combine_panes(
     panes = df.select(*key_cols, pane_start_us(ts_col, slide_ms).alias(PANE_US), F.col(value_col).alias(out_col))
     groups, schema = [*key_cols, PANE_US], arrow_schema(df.sparkSession, panes.schema)
 
+    def combined(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frame = pa.Table.from_batches(held).to_pandas(types_mapper=EXACT_INTEGERS.get)
+        yield from pa.Table.from_pandas(combine_groups(frame, groups, out_col, combine), schema, preserve_index=False).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pd.DataFrame | None = None
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            frame = batch.to_pandas(types_mapper=EXACT_INTEGERS.get)
-            held = combine_groups(frame if held is None else pd.concat([held, frame], ignore_index=True), groups, out_col, combine)
-            if len(held) > _HELD_PANES:
-                yield from pa.Table.from_pandas(held, schema, preserve_index=False).to_batches()
-                held = None
-        if held is not None:
-            yield from pa.Table.from_pandas(held, schema, preserve_index=False).to_batches()
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= _ROWS_AT_ONCE:
+                yield from combined(held)
+                held = []
+        if held:
+            yield from combined(held)
 
     return panes.mapInArrow(run, panes.schema)
 
 
-#: Panes that a task combines before it hands them on.
-_HELD_PANES = 100_000
+#: Rows that a task combines at once before it hands on what they leave.
+_ROWS_AT_ONCE = 500_000
 
 
 def _range_us(size_ms: int, slide_ms: int, range_ms: int | None = None) -> int:
