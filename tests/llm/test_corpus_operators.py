@@ -249,3 +249,12 @@ def test_malformed_pages_take_time_in_proportion(part):
     started = time.process_time()
     main_text.main_text_of("<div>" * 50_000 + part * (1_000_000 // len(part)))
     assert time.process_time() - started < 30
+
+
+def test_columns_of_the_input_keep_their_values(spark, texts):
+    names = ["_doc", "_LINES", "removed", "copy", "_gone", "_copy", "_row"]
+    rows = [(i, t, "en", "s", *range(i, i + len(names))) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} long" for n in names))
+    for found in (line_dedup.dedup_lines(docs), line_dedup.dedup_lines(docs, drop_copies=True), quality.keep_good(docs)):
+        kept = found.select("doc_id", *names).collect()
+        assert kept and all(tuple(r)[1:] == tuple(range(r.doc_id, r.doc_id + len(names))) for r in kept)

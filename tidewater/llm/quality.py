@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm import unused
 from tidewater.session import checkpoint_dir
 
 #: Statistics compared between documents, each with the spread that is harmless in any group.
@@ -156,6 +157,7 @@ def judge(docs: DataFrame, text_col: str = "text", kinds: tuple[str, ...] = ("la
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", kinds: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns; rows that repeat a document share its fate."""
-    marked = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    rejected = judge(marked.select("_row", text_col, *kinds), text_col, kinds).where("not kept").select("_row").distinct()
-    return marked.join(rejected, "_row", "left_anti").select(docs.columns)
+    row = unused(docs, "_row")
+    marked = docs.withColumn(row, F.xxhash64(id_col, text_col))
+    rejected = judge(marked.select(row, text_col, *kinds), text_col, kinds).where("not kept").select(row).distinct()
+    return marked.join(rejected, row, "left_anti").select(docs.columns)
