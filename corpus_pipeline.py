@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, line_dedup, packing, quality, simhash
+from tidewater.llm import decontamination, line_dedup, packing, quality, simhash, unused
 from tidewater.session import checkpoint_dir
 
 
@@ -29,8 +29,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Scraps are lines too short to compare that are together shorter than what was cut. Short lines that make up
     most of a document stay, as they are its own text.
     """
-    cut = line_dedup.dedup_lines(docs.withColumn("_before", F.char_length("text")), drop_copies=True)
-    own = F.exists(F.split("text", "\n"), lambda line: line_dedup.is_comparable(line)) | (2 * F.char_length("text") > F.col("_before"))
+    before = unused(docs, "_before")
+    cut = line_dedup.dedup_lines(docs.withColumn(before, F.char_length("text")), drop_copies=True)
+    own = F.exists(F.split("text", "\n"), lambda line: line_dedup.is_comparable(line)) | (2 * F.char_length("text") > F.col(before))
     cut = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]") & own)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
