@@ -6,6 +6,9 @@ repeated passage begins, ends or was edited, is sorted in shards that share gram
 suffixes is induced from that of the suffixes one byte shorter, by a stable pass through a queue
 per byte value, and every neighbour's common prefix is induced with it. The bytes of a shard and
 what is found in it are kept on disk; memory holds about 40 bytes per sample.
+
+Where a text repeats a short piece over and over, every few bytes would need a sample. One period of
+such a run is sampled, and the rest is known to be repeated.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from tidewater.session import checkpoint_dir, shuffle_partitions
 
 #: Bytes of the string that marks a sample suffix.
 GRAM = 32
+#: Strings of a text that are sampled at a time, so that memory does not grow with its length.
+BLOCK = 1 << 20
 #: Stands where a sample has no byte; never part of UTF-8.
 _NONE = 0xFF
 
@@ -59,14 +64,39 @@ def sample_suffixes(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, n
     return chosen[first], first, code[chosen[first]].view("i8")
 
 
+def periodic_runs(at: np.ndarray, first: np.ndarray, end: np.ndarray, gram: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Samples that may be left out as their strings repeat the text shortly before, and what is repeated there.
+
+    Returns a mask of the samples to keep, and the ranges ``(start, end)`` of first bytes of repeated
+    strings. Equal grams at equal distances of at most GRAM bytes mean that the text has this
+    period; a string left out equals the one a period earlier, and the earliest of them stays.
+    """
+    keep, known = np.ones(len(at), bool), []
+    step = np.diff(at)
+    linked = (gram[1:] == gram[:-1]) & (step <= GRAM)
+    if not linked.any():
+        return keep, known
+    same = linked[1:] & linked[:-1] & (step[1:] == step[:-1])
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], same, [0]])))
+    # ``same[i]`` joins the samples i, i + 1 and i + 2.
+    for low, high in zip(edges[::2].tolist(), (edges[1::2] + 1).tolist(), strict=True):
+        period = int(step[low])
+        begin = low + int(np.searchsorted(first[low : high + 1], at[low] + period))
+        stop = low + int(np.searchsorted(end[low : high + 1], at[high] + GRAM - length + 1, "right"))
+        if stop - begin > 2:
+            keep[begin:stop] = False
+            known.append((int(first[begin]) - period, int(end[stop - 1])))
+    return keep, known
+
+
 def _samples(docs: DataFrame, length: int) -> DataFrame:
     """Per sample: its gram's hash, the hash of all bytes it stands for, and where it lies.
 
     ``start`` is the first string it represents, ``span`` how many, ``lead`` the bytes from there
-    to the sample itself.
+    to the sample itself. What is known to be repeated within its text is given twice, with a gram of its own.
     """
     names = ["doc", "gram", "around", "start", "span", "lead"]
-    schema = pa.schema([(n, pa.int64()) for n in names[:4]] + [(n, pa.int16()) for n in names[4:]])
+    schema = pa.schema([(n, pa.int64()) for n in names[:4]] + [("span", pa.int32()), ("lead", pa.int16())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -74,17 +104,25 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             parts: list[list[np.ndarray]] = [[] for _ in names]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = (text.as_py() or "").encode()
-                at, start, gram = sample_suffixes(data, length)
-                end = np.append(start[1:], len(data) - length + 1)[: len(start)]
-                view = memoryview(data)
-                around = np.array([xxh64_intdigest(view[a : b + length - 1]) for a, b in zip(start.tolist(), end.tolist(), strict=True)], "u8")
-                for part, values in zip(parts, (np.full(len(at), doc), gram, around.view("i8"), start, end - start, at - start), strict=True):
-                    part.append(values)
+                whole = (text.as_py() or "").encode()
+                for offset in range(0, max(1, len(whole) - length + 1), BLOCK):
+                    data = whole[offset : offset + BLOCK + length - 1]
+                    at, start, gram = sample_suffixes(data, length)
+                    end = np.append(start[1:], len(data) - length + 1)[: len(start)]
+                    keep, known = periodic_runs(at, start, end, gram, length)
+                    at, start, end, gram = at[keep], start[keep], end[keep], gram[keep]
+                    view = memoryview(data)
+                    around = np.array([xxh64_intdigest(view[a : b + length - 1]) for a, b in zip(start.tolist(), end.tolist(), strict=True)], "u8")
+                    for part, values in zip(parts, (np.full(len(at), doc), gram, around.view("i8"), start + offset, end - start, at - start), strict=True):
+                        part.append(values)
+                    for a, b in known * 2:
+                        own = np.array([xxh64_intdigest(f"{doc}:{a + offset}")], "u8").view("i8")
+                        for part, value in zip(parts, (doc, own[0], 0, a + offset, b - a, 0), strict=True):
+                            part.append(np.array([value]))
             if parts[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p), f.type, safe=False) for p, f in zip(parts, schema, strict=True)], schema=schema)
 
-    return docs.select("doc", "text").mapInArrow(find, "doc long, gram long, around long, start long, span short, lead short")
+    return docs.select("doc", "text").mapInArrow(find, "doc long, gram long, around long, start long, span int, lead short")
 
 
 class Shard:
