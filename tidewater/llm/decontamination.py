@@ -5,6 +5,9 @@ A passage of ``m`` characters with at most ``e`` edits still shares ``m + 1 - (e
 shared pieces are counted per passage and per band of shifts (bands overlap, so that no group of
 close shifts is cut in two); bands that reach the bound are aligned to count their edits.
 
+Pieces that occur twice in a passage, as in a row of dashes, say little about where it lies and are not
+counted; the bound is lower by their number.
+
 Passages may start anywhere. The index holds slightly shorter ones that start every few bytes, so that
 every passage contains one of them whole.
 """
@@ -30,6 +33,8 @@ BLOCK_BYTES = 700_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], "u8")
 _TABLE_BITS = 22
+#: Pairs of equal pieces that are counted at a time.
+_PAIRS = 1 << 21
 
 
 def _letters() -> np.ndarray:
@@ -76,29 +81,50 @@ class PassageIndex:
                 edits.append(most_edits)
                 bound.append(least_shared)
         self.lengths = np.array([len(p) for p in self.passages], np.int64)
-        self.edits, self.bound = np.array(edits, np.int64), np.array(bound, np.int64)
-        self.gap = int(self.edits.max(initial=0)) + 1
+        edits, bound = np.array(edits, np.int64), np.array(bound, np.int64)
         codes = [_gram_codes(p) for p in self.passages]
         self.owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         self.at = np.concatenate([np.arange(len(c)) for c in codes]) if codes else np.zeros(0, np.int64)
         codes = np.concatenate(codes) if codes else np.zeros(0, "u8")
         order = np.argsort(codes, kind="stable")
-        self.codes, self.owner, self.at = codes[order], self.owner[order], self.at[order]
+        codes, owner = codes[order], self.owner[order]
+        # Equal pieces of a passage stand side by side now.
+        again = (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])
+        once = np.ones(len(codes), bool)
+        once[1:] &= ~again
+        once[:-1] &= ~again
+        self.codes, self.owner, self.at = codes[once], owner[once], self.at[order][once]
+        # Where too few pieces are left for the bound, fewer edits are allowed; under GRAM pieces, nothing is left to find.
+        left = np.bincount(self.owner, minlength=len(edits))
+        bound = bound - np.bincount(owner[~once], minlength=len(edits))
+        self.edits = np.where(bound > 0, edits, np.minimum(edits, np.maximum(left // GRAM - 1, 0)))
+        self.bound = np.where(bound > 0, bound, left - self.edits * GRAM)
+        self.bound[left < GRAM] = np.iinfo(np.int64).max
+        self.gap = int(self.edits.max(initial=0)) + 1
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.codes >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def _candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages and the smallest shift of each band in which they share enough pieces with the text."""
-        codes = _gram_codes(text)
-        hits = np.flatnonzero(self.seen[codes >> np.uint64(64 - _TABLE_BITS)])
-        low, high = (np.searchsorted(self.codes, codes[hits], side) for side in ("left", "right"))
-        times = high - low
+    def _count(self, hits: np.ndarray, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shared pieces per passage and band; each hit equals ``times`` pieces of the index from ``low`` on."""
         where = np.repeat(hits, times)
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         owner = self.owner[entry]
         shift = where - self.at[entry] + self.lengths.max(initial=0)
         band = shift // self.gap  # a band is two gaps wide: counted with its own gap and the one before
-        keys, counts = np.unique(np.concatenate([(owner << 40) | band, (owner << 40) | (band - 1)]), return_counts=True)
+        return np.unique(np.concatenate([(owner << 40) | band, (owner << 40) | (band - 1)]), return_counts=True)
+
+    def _candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and the smallest shift of each band in which they share enough pieces with the text."""
+        codes = _gram_codes(text)
+        hits = np.flatnonzero(self.seen[codes >> np.uint64(64 - _TABLE_BITS)])
+        low, high = (np.searchsorted(self.codes, codes[hits], side) for side in ("left", "right"))
+        ends = np.cumsum(high - low)
+        cuts = np.searchsorted(ends, np.arange(_PAIRS, ends[-1] if len(ends) else 0, _PAIRS))
+        found = [self._count(*part) for part in zip(*(np.split(x, cuts) for x in (hits, low, high - low)), strict=True)]
+        keys, counts = found[0]
+        if len(found) > 1:
+            keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([c for _, c in found]))
         keys = keys[counts >= self.bound[keys >> 40]]
         return keys >> 40, (keys & ((1 << 40) - 1)) * self.gap - self.lengths.max(initial=0)
 
@@ -151,7 +177,8 @@ def leaked_items(
     edits of up to ``edit_share`` of its length; in items of up to about two windows, one word may be
     replaced instead. Case and kinds of white space do not count. ``passages`` counts the places,
     a few bytes apart, at which matching passages start. Items
-    under ``min_bytes`` are too short to prove a leak and are not searched for. A null or empty
+    under ``min_bytes`` are too short to prove a leak and are not searched for, nor are passages that
+    do little but repeat a short piece; passages that do so in part may have fewer edits. A null or empty
     text, or an empty benchmark, gives an empty array. Repeated items are searched once.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
