@@ -8,6 +8,7 @@ records with one read.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -75,6 +76,13 @@ def parse_record(member: bytes) -> dict:
     }
 
 
+def file_system(folder: str) -> tuple:
+    """The file system of a URI and the path in it; Hadoop's names of S3 are understood."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
     """Write a record per page below ``folder`` and return the index, which is also stored there.
 
@@ -92,9 +100,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = file_system(folder)
         name, offset, out = f"{uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             rows = []
@@ -135,9 +141,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield own
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = file_system(folder)
         open_name, source = None, None
         for own in ranges(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True)):
             if own[0][0] != open_name:
