@@ -105,6 +105,15 @@ def test_repeated_strings(docs, none, texts):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_texts_that_repeat_a_short_piece(spark):
+    draw = random.Random(8)
+    noise = "".join(draw.choices("klmnopqrst", k=500))
+    texts = ["a" * 10_000_000, noise + "a" * 200, "a" * 199, noise[:150] + "xy " * 400_000 + noise[300:], "y xy " + "xy " * 70]
+    own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.remove_repeats(own).select("doc_id", "n_removed", "n_spans").collect()}
+    assert rows == {0: (10_000_000, 1), 1: (400, 1), 2: (0, 0), 3: (1_200_200, 1), 4: (len(texts[4]), 1)}
+
+
 def test_line_dedup(docs, none, texts):
     known: list[list[str]] = []
 
@@ -186,6 +195,50 @@ def test_passages_start_anywhere():
     assert index.search([item[:60], short[:60], " ".join(sorted(words))]) == [[], [], []]
 
 
+def test_passages_equal_brute_force():
+    draw = random.Random(6)
+    words = ["".join(draw.choice("klmnopqrst") for _ in range(draw.randint(3, 9))) for _ in range(60)]
+    items = {str(i): " ".join(draw.choices(words, k=25)) for i in range(12)}
+
+    def edits(passage: str, text: str) -> int:
+        """Fewest edits that turn the passage into any part of the text."""
+        cost = [0] * (len(text) + 1)
+        for i, a in enumerate(passage, 1):
+            last, cost[0] = cost[0], i
+            for j, b in enumerate(text, 1):
+                last, cost[j] = cost[j], min(last + (a != b), cost[j] + 1, cost[j - 1] + 1)
+        return min(cost)
+
+    texts = []
+    for item in items.values():
+        part = list(item[10:115])
+        for _ in range(draw.randint(0, 14)):
+            part[draw.randrange(len(part))] = draw.choice("?!")
+        texts.append(" ".join(draw.choices(words, k=8)) + " " + "".join(part) + " " + " ".join(draw.choices(words, k=8)))
+    found = decontamination.PassageIndex(list(items.items()), 100, 0.05).search(texts)
+    for text, own in zip(texts, found, strict=True):
+        # Every passage of 100 bytes with up to 5% edits must be found; nothing may be found that has more than its cuts allow.
+        fewest = {k: min(edits(v[at : at + 100], text) for at in range(0, len(v) - 99, 5)) for k, v in items.items()}
+        part = {k: min(edits(v[at : at + 93], text) for at in range(0, len(v) - 92, 8)) for k, v in items.items()}
+        names = {f["item"] for f in own}
+        assert {k for k, n in fewest.items() if n <= 5} <= names
+        assert all(part[k] <= 5 or edits(items[k], text) <= decontamination.LONG_WORD for k in names)
+
+
+def test_rows_of_dashes_prove_no_leak():
+    rule = "-" * 120
+    index = decontamination.PassageIndex([("rule", f"Question {rule} what is the answer to this one, and why")], 100, 0.05)
+    began = time.process_time()
+    texts = ["-" * 10_000_000, (rule[:80] + "\n") * 50_000, f"so {rule} what is the answer to this one, and why not"]
+    assert [[f["item"] for f in found] for found in map(index.search, ([t] for t in texts)) for found in found] == [[], [], ["rule"]]
+    assert time.process_time() - began < 30
+
+
+def test_archive_folders_on_s3():
+    system, path = warc.file_system("s3a://bucket/folder?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder")
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/", "x" * 200), (2, None, "x" * 200), (3, "u\r\nInjected: 1", "short"), (4, "v", "short"), (5, "w", None), (6, "é", "ü" * 90)]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -211,6 +264,21 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_common_numbers_in_other_forms_are_added(spark):
+    # Numbers and addresses made up for the test.
+    draw = random.Random(2)
+    number = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    texts = [f"call +1 {number()} today" for _ in range(200)] + [f"call {number()} today" for _ in range(200)]
+    texts += [f"write to user{i}@mail.example.com today" for i in range(200)] + [f"write to user{i} [at] mail [dot] example [dot] com today" for i in range(100)]
+    texts += [f"code ab{draw.randint(10**11, 10**12)}f today" for _ in range(150)] + [f"on 2026-03-{i % 28 + 1:02} 10.30 today" for i in range(100)]
+    texts += [f"log in as user{i}@host today" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [s.kind for s in r.added] for r in personal_data.find_personal_data(docs).collect()}
+    assert sum(added[i] == ["phone"] for i in range(200, 400)) >= 190
+    assert sum(added[i] == ["email"] for i in range(600, 700)) >= 90
+    assert not any(added[i] for i in (*range(200), *range(400, 600), *range(700, len(texts))))
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><nav><a href=x>Menu</a></nav><div class="cookie-notice">We use</div>
     <article><h1>Head &amp; more</h1><p>First  <b>bold<br>line<p>Second <a href="a>b">link</a> text.<ul><li>One<li>Two</ul>
