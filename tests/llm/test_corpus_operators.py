@@ -115,13 +115,18 @@ def test_texts_that_repeat_a_short_piece(spark):
 
 
 def test_line_dedup(docs, none, texts):
-    known: list[list[str]] = []
+    known: list[list[bytes]] = []
 
-    def near(a: list[str], b: list[str]) -> bool:
-        if abs(len(a) - len(b)) > 1:
+    def near(a: list[bytes], b: list[bytes]) -> bool:
+        most = max(1, max(len(a), len(b)) // 10 if min(len(a), len(b)) >= 20 else 1)
+        if abs(len(a) - len(b)) > most:
             return False
-        at = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-        return a[at + (len(a) >= len(b)) :] == b[at + (len(b) >= len(a)) :]
+        cost = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, cost[0] = cost[0], i
+            for j, y in enumerate(b, 1):
+                last, cost[j] = cost[j], min(last + (x != y), cost[j] + 1, cost[j - 1] + 1)
+        return cost[-1] <= most
 
     want = {}
     for i, text in enumerate(texts):
@@ -139,6 +144,16 @@ def test_line_dedup(docs, none, texts):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    words = [f"word{i}" for i in range(50)]
+    three = [*words[:5], "new", *words[5:20], *words[21:40], "other", *words[41:]]
+    six = [w if i % 9 else "changed" for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(three) + "\nEnd.", " ".join(six), " ".join(words[:12] + ["tail"] * 30), None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()}
+    assert left == dict(enumerate(texts)) | {1: "End."}
+
+
 def test_long_lines_without_blanks_are_compared(spark):
     chinese, other, thai = "这一行没有空格但是很长所以也要和别的行比较。", "另外一行也没有空格并且和前面的那一行完全不同。", "บรรทัดนี้ยาวแต่ไม่มีช่องว่างระหว่างคำ"
     texts = [f"{chinese}\n{thai}\n短行", f"{other}\n{chinese}\n短行", f"{thai}\nfour words are short"]
