@@ -294,6 +294,19 @@ def test_common_numbers_in_other_forms_are_added(spark):
     assert not any(added[i] for i in (*range(200), *range(400, 600), *range(700, len(texts))))
 
 
+def test_rare_kinds_are_judged_however_common_others_are(spark):
+    # Candidates made up for the test: very many addresses, few phone numbers.
+    def spans(kind, first, n, verdict, feature):
+        span = [F.lit(kind).alias("kind"), F.lit(0).alias("start"), F.lit(9).alias("end"), F.lit(verdict == "strict").alias("strict")]
+        span += [F.lit(verdict == "wrong").alias("wrong"), F.array(F.lit(float(kind == "email")), F.lit(feature)).alias("features")]
+        return spark.range(first, first + n).select(F.col("id").alias("row"), F.struct(*span).alias("span"))
+
+    rows = spans("email", 0, 1_000_000, "strict", 1.0).union(spans("email", 1_000_000, 1_000_000, "wrong", 0.0))
+    rows = rows.union(spans("phone", 2_000_000, 40, "strict", 1.0)).union(spans("phone", 2_000_040, 40, "wrong", 0.0))
+    rows = rows.union(spans("phone", 2_000_080, 5, "open", 1.0)).union(spans("phone", 2_000_085, 5, "open", 0.0))
+    assert {r.row for r in personal_data.accepted_candidates(rows).collect()} == set(range(2_000_080, 2_000_085))
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><nav><a href=x>Menu</a></nav><div class="cookie-notice">We use</div>
     <article><h1>Head &amp; more</h1><p>First  <b>bold<br>line<p>Second <a href="a>b">link</a> text.<ul><li>One<li>Two</ul>
