@@ -53,6 +53,20 @@ def test_core_editors_by_peeling(spark, odd):
     assert {(r.user_name, r.pages, r.core) for r in rows} == {(*e, n, core[e]) for e, n in pages.items()} and len(rows) == len(pages)
 
 
+def test_core_editors_of_a_chain_settle_early(spark, tmp_path):
+    import datetime as dt
+
+    from tidewater.sources.tables import SCHEMAS
+
+    # Edits made up for the test: each page has two editors in a row, so what the ends lack travels to the middle.
+    edit = {"ts_ms": 0, "arrival_ts": dt.datetime(2026, 1, 1), "channel": "#c", "diff_url": "", "is_minor": False, "is_bot": False, "is_new": False}
+    rows = [edit | {"edit_id": i, "title": f"page {i // 2}", "user_name": f"editor {(i + 1) // 2}"} for i in range(40)]
+    columns = SCHEMAS["edit_events"].fieldNames()
+    spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], SCHEMAS["edit_events"]).write.parquet(f"{tmp_path}/edit_events.parquet")
+    cores = edits.core_editors(spark, str(tmp_path), max_rounds=12).collect()
+    assert {(r.user_name, r.pages, r.core) for r in cores} == {(f"editor {i}", 2 if 0 < i < 20 else 1, 1) for i in range(21)}
+
+
 def test_loops_over_a_table_stop_or_fail(spark):
     from pyspark.sql import functions as F
 

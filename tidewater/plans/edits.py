@@ -190,30 +190,37 @@ def editor_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _tightest(levels: DataFrame, key: str, level: str) -> DataFrame:
+    """Per ``key`` the largest ``h`` for which at least h of its rows have a ``level`` of h or more."""
+    counts = levels.groupBy(key, level).agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.partitionBy(key).orderBy(F.desc(level)))
+    return counts.select(key, F.least(level, above).alias("h")).groupBy(key).agg(F.max("h").alias("h"))
+
+
 def core_editors(spark: SparkSession, tables_dir: str, max_rounds: int = 200) -> DataFrame:
     """How deep each editor sits in the network of editors and the pages they edit.
 
     ``core`` is the largest k for which some set of editors and pages holds the editor and links each of its members
-    to at least k others of it. It is found by rounds over the whole network: everyone starts with their number
-    of links and then takes the largest h for which h neighbours have at least h, until nothing changes.
+    to at least k others of it. It is found by rounds over the whole network: every editor starts with their number
+    of pages; then each page takes the largest h for which h of its editors have at least h, and each editor the same
+    from their pages, until nothing changes. Pages with a single editor always have 1, which every editor has
+    anyway, so only shared pages take part in the rounds.
     """
     edits = distinct_edits(spark, tables_dir, ["channel", "title", "user_name"]).where("user_name is not null")
-    editor = F.struct(F.lit("").alias("channel"), F.col("user_name").alias("name"), F.lit(True).alias("editor"))
-    page = F.struct("channel", F.col("title").alias("name"), F.lit(False).alias("editor"))
-    pairs = edits.select(editor.alias("node"), page.alias("other")).distinct()
     checkpoint_dir(spark)
-    links = pairs.unionAll(pairs.select(F.col("other"), F.col("node"))).checkpoint()
-    degrees = links.groupBy("node").agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links"))
-
-    def step(nodes: DataFrame) -> DataFrame:
-        around = links.join(nodes.select(F.col("node").alias("other"), F.col("core").alias("level")), "other")
-        levels = around.groupBy("node", "level").agg(F.count(F.lit(1)).alias("n"))
-        above = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("level")))
-        reached = levels.select("node", F.least("level", above).alias("h")).groupBy("node").agg(F.max("h").alias("h"))
-        return nodes.join(reached, "node").select("node", "links", F.col("h").alias("core"), (F.col("h") != F.col("core")).alias("changed"))
-
-    settled = iterate_table(degrees, step, max_rounds).where("node.editor")
-    return settled.select(F.col("node.name").alias("user_name"), F.col("links").alias("pages"), "core")
+    pairs = edits.select("user_name", "channel", "title").distinct().checkpoint()
+    pages = pairs.groupBy("channel", "title").agg(F.count(F.lit(1)).alias("editors")).where("editors > 1")
+    pages = pages.select("channel", "title", F.monotonically_increasing_id().alias("page")).checkpoint()
+    shared = pairs.join(pages, ["channel", "title"]).select("user_name", "page").checkpoint()
+    degrees = pairs.groupBy("user_name").agg(F.count(F.lit(1)).alias("pages")).withColumn("core", F.col("pages"))
+
+    def step(editors: DataFrame) -> DataFrame:
+        levels = _tightest(shared.join(editors.select("user_name", "core"), "user_name"), "page", "core")
+        reached = _tightest(shared.join(levels.withColumnRenamed("h", "level"), "page"), "user_name", "level")
+        h = F.coalesce("h", F.lit(1).cast("long"))
+        return editors.join(reached, "user_name", "left").select("user_name", "pages", h.alias("core"), (h != F.col("core")).alias("changed"))
+
+    return iterate_table(degrees, step, max_rounds)
 
 
 def bot_edit_share(spark: SparkSession, tables_dir: str, size_ms: int = 60_000) -> DataFrame:
