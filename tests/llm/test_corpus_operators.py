@@ -154,6 +154,16 @@ def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
     assert left == dict(enumerate(texts)) | {1: "End."}
 
 
+def test_long_lines_are_compared_with_every_earlier_one_that_shares_a_part(spark):
+    # The first line has the opening of the others and the second their ending, so neither part leads to the third first.
+    words = [f"word{i}" for i in range(40)]
+    changed = [w if i not in (10, 25) else "changed" for i, w in enumerate(words)]
+    texts = [" ".join(own) for own in (words[:16] + ["x"] * 24, ["y"] * 24 + words[24:], words, changed)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()}
+    assert left == dict(enumerate(texts)) | {3: ""}
+
+
 def test_long_lines_without_blanks_are_compared(spark):
     chinese, other, thai = "这一行没有空格但是很长所以也要和别的行比较。", "另外一行也没有空格并且和前面的那一行完全不同。", "บรรทัดนี้ยาวแต่ไม่มีช่องว่างระหว่างคำ"
     texts = [f"{chinese}\n{thai}\n短行", f"{other}\n{chinese}\n短行", f"{thai}\nfour words are short"]

@@ -10,7 +10,7 @@ last half of a line as it was. Only lines that share a half with another one emi
 those for edits in the other half.
 
 Longer lines may differ in a tenth of their words. All ways to leave out that many would be too many keys, so
-such lines are compared with the earliest one that has the same words in one of four short parts, two at
+such lines are compared with all earlier ones that have the same words in one of four short parts, two at
 each end.
 """
 
@@ -137,30 +137,27 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def _few_edits_apart(a: Column, b: Column) -> Column:
-    """Whether two word lists differ by edits of at most a tenth of the longer one's words.
-
-    Each word becomes one character, of which there are about 50,000, so that the distance of strings counts words.
-    """
-
-    def letters(words: Column) -> Column:
-        codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(w, F.lit(0xD7FF)) + 1), 4, "0"))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-    most = F.floor(F.greatest(F.size(a), F.size(b)) / 10).cast("int")
-    return F.call_function("levenshtein", letters(a), letters(b), most) >= 0
+def _as_letters(words: Column) -> Column:
+    """A word list as a string with one of about 50,000 characters for each word, so that the distance of strings counts words."""
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(w, F.lit(0xD7FF)) + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _with_several_edits(close: DataFrame) -> DataFrame:
-    """``rank`` of the lines of many words that differ in up to a tenth of them from an earlier line."""
+    """``rank`` of the lines of many words that differ in up to a tenth of them from any earlier line with a part in common.
+
+    A line is compared with the earlier ones of its parts until one is near enough. No pairs are stored.
+    """
     ends = [F.slice("words", 1, _PART), F.slice("words", _PART + 1, _PART), F.slice("words", -_PART, _PART), F.slice("words", -2 * _PART, _PART)]
-    long = close.where(F.size("words") >= _MANY)
-    keys = long.select("rank", F.explode(F.array(*map(F.xxhash64, ends))).alias("key")).distinct()
-    earliest = keys.groupBy("key").agg(F.min("rank").alias("earlier"), F.max("rank").alias("latest")).where("earlier < latest").drop("latest")
-    pairs = keys.join(earliest, "key").where("earlier < rank").select("rank", "earlier").distinct()
-    known = long.select(F.col("rank").alias("earlier"), F.col("words").alias("earlier_words"))
-    pairs = pairs.join(long.select("rank", "words"), "rank").join(known, "earlier")
-    return pairs.where(_few_edits_apart(F.col("words"), F.col("earlier_words"))).select("rank")
+    long = close.where(F.size("words") >= _MANY).select("rank", "words", F.array_distinct(F.array(*map(F.xxhash64, ends))).alias("parts"))
+    shared = long.select(F.explode("parts").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    lines = long.select("rank", F.size("words").alias("n"), _as_letters(F.col("words")).alias("letters"), "parts")
+    lines = lines.select("rank", "n", "letters", F.explode("parts").alias("key")).join(shared, "key")
+    line, other = lines.alias("line"), lines.alias("other")
+    most = F.floor(F.greatest("line.n", "other.n") / 10).cast("int")
+    near = (F.col("other.rank") < F.col("line.rank")) & (F.abs(F.col("line.n") - F.col("other.n")) <= most)
+    near = near & (F.call_function("levenshtein", F.col("line.letters"), F.col("other.letters"), most) >= 0)
+    return line.join(other, (F.col("line.key") == F.col("other.key")) & near, "left_semi").select("rank").distinct()
 
 
 def _near_copies(docs: DataFrame, lines: DataFrame, path: str) -> DataFrame:
