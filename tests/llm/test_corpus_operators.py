@@ -144,6 +144,11 @@ def test_line_dedup(docs, none, texts):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_cutting_lines_does_not_hold_the_search_for_near_copies(docs, capsys):
+    line_dedup.dedup_lines(docs).explain()
+    assert "levenshtein" not in capsys.readouterr().out
+
+
 def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
     words = [f"word{i}" for i in range(50)]
     three = [*words[:5], "new", *words[5:20], *words[21:40], "other", *words[41:]]

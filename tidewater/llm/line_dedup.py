@@ -96,10 +96,12 @@ def _sharing_a_part(lines: DataFrame) -> DataFrame:
     # The lowest bits of a key tell what it stands for, the others are its hash.
     kinds = [(1, ("first_half", "first_more")), (2, ("last_half", "last_more")), (3, _PARTS)]
     keys = [F.col(c).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(kind)) for kind, columns in kinds for c in columns]
-    keyed = lines.select("first.*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    # A line has several keys; its number takes less room beside each than its place.
+    keyed = lines.select("number", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     kind = F.col("key").bitwiseAND(F.lit(3))
-    return keyed.join(shared, "key").groupBy("id", "doc", "line").agg(F.bool_or(kind == 1).alias("same_start"), F.bool_or(kind == 2).alias("same_end"))
+    sharing = keyed.join(shared, "key").groupBy("number").agg(F.bool_or(kind == 1).alias("same_start"), F.bool_or(kind == 2).alias("same_end"))
+    return lines.select("number", "first.*").join(sharing, "number").drop("number")
 
 
 def _edit_keys(lines: DataFrame) -> DataFrame:
@@ -196,10 +198,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     _all_lines(docs, min_words).write.parquet(f"{path}/all")
     places = spark.read.parquet(f"{path}/all").where("long")
     more = [F.max(c).alias(c) for c in ("first_more", "last_more", *_PARTS)] + [F.max("n").alias("words")]
-    places.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n"), *more).write.parquet(f"{path}/distinct")
+    distinct = places.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n"), *more)
+    distinct.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
     # One word is too much of a line with few words.
-    near = _near_copies(docs, distinct.where(F.col("words") >= min_words), path).withColumn("near", F.lit(True))
+    # Stored, so that what the search shuffles is not kept while the texts are cut.
+    _near_copies(docs, distinct.where(F.col("words") >= min_words), path).write.parquet(f"{path}/near")
+    near = spark.read.parquet(f"{path}/near").withColumn("near", F.lit(True))
     judged = distinct.join(near, "first", "left").where("near or n > 1")
     judged = judged.select(*_LINE, "near", F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"))
     repeated = places.select("place.doc", "place.line", *_LINE).join(judged, _LINE).where("near or doc != first_doc or line != first_line")
