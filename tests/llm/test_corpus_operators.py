@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidewater.llm import decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, simhash, token_counts, warc
+from tidewater.llm import decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, simhash, token_counts, tokenizing, warc
 from tidewater.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, _doc int, kept string"
@@ -62,6 +62,17 @@ def test_token_counts(docs, none, texts):
     assert token_counts.count_tokens(none, _path("byte_bpe_50k.json")).count() == 0
 
 
+def test_known_words_around_a_line_break_are_not_encoded_again(monkeypatch):
+    encoder = tokenizing.PieceEncoder(tokenizing.read_tokenizer(_path("byte_bpe_50k.json")), ids=True)
+    encoder.totals(["one two three.\nFour five"])
+    encoded: list = []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    text = "one five two.\nFour three"
+    assert encoder.totals([text]) == [np.array(_ids("byte_bpe_50k.json", text), "<u4").tobytes()]
+    assert encoded == []
+
+
 def test_packing_holds_every_token_once(docs, none, texts):
     rows = packing.pack(docs, _path("word_bpe_49k.json"), end_id=1, capacity=2048).collect()
     found: dict = {}

@@ -2,8 +2,9 @@
 
 Byte-pair tokenizers first cut a text by a pattern and then encode each part by itself. A place
 before a space that a visible character follows is always such a cut, whatever stands before it,
-so the pieces between these places can be encoded alone; so is a place between a letter or
-number and a full stop or the like. Most pieces are words seen before, with or without such marks.
+so the pieces between these places can be encoded alone; so is a place before a line break that
+follows a visible character, and one between a letter or number and a full stop or the like. Most
+pieces are words seen before, with or without such marks.
 Only new words go to the tokenizer, many at a time.
 """
 
@@ -17,6 +18,8 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import compress, count, repeat
+from operator import is_
 from types import ModuleType
 
 import numpy as np
@@ -30,14 +33,15 @@ WORDS_AT_ONCE = 500
 
 _WIDE_GAP = re.compile(r" (?:\s|$)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+_LINE_END = re.compile(r"\n(?<=\S\n)")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?=[\n\r\t ])")
 _CLOSING = ".,;:!?*#%&$|"
 
 
 def pieces_of(text: str) -> list[str]:
-    """The pieces of a text; each but the first stands for itself with one space before it."""
+    """The pieces of a text; each but the first stands for itself with one space before it, or without if it begins with a line break."""
     if _WIDE_GAP.search(text) is None:
-        return text.split(" ")
+        return _LINE_END.sub(" \n", text).split(" ")
     first, *others = _BEFORE_WORD.split(text)
     return [first, *(piece[1:] for piece in others)]
 
@@ -64,7 +68,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._ids = ids
         self._known: dict[str, int | bytes] = {}
-        self._closings: dict[str, int | bytes] = {"": b"" if ids else 0}
+        self._alone: dict[str, int | bytes] = {}  # of texts' first pieces and of marks behind words
         self._chars = 0
         # Tokens that end a word, or else those that begin one with its space.
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
@@ -100,7 +104,7 @@ class PieceEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Add pieces, none of which is known yet."""
-        known, closings = self._known, self._closings
+        known, alone = self._known, self._alone
         heads, closed = set(), []
         for piece in pieces:
             head = piece.rstrip(_CLOSING)
@@ -117,10 +121,14 @@ class PieceEncoder:
             own = words[at : at + WORDS_AT_ONCE]
             known.update(zip(own, self._encode_words(own), strict=True))
         others = list(heads.difference(words))
-        known.update(zip(others, self._encode([" " + w for w in others]), strict=True))
-        new = list({closing for _, _, closing in closed}.difference(closings))
-        closings.update(zip(new, self._encode(new), strict=True))
-        known.update({piece: known[head] + closings[closing] for piece, head, closing in closed})
+        known.update(zip(others, self._encode([w if w[:1] == "\n" else " " + w for w in others]), strict=True))
+        self._learn_alone({closing for _, _, closing in closed})
+        known.update({piece: known[head] + alone[closing] for piece, head, closing in closed})
+
+    def _learn_alone(self, texts: set[str]) -> None:
+        new = list(texts.difference(self._alone))
+        self._chars += sum(map(len, new))
+        self._alone.update(zip(new, self._encode(new), strict=True))
 
     def totals(self, texts: list[str]) -> list[int | bytes]:
         """One value per text."""
@@ -130,20 +138,27 @@ class PieceEncoder:
     def _totals(self, texts: list[str]) -> list[int | bytes]:
         if self._chars > MEMORY_CHARS:
             self._known.clear()
+            self._alone.clear()
             self._chars = 0
-        split = [pieces_of(t) for t in texts]
-        firsts = [own[0] for own in split]
-        for own in split:
-            del own[0]
-        # Every piece is looked up once; most are known.
-        known, found = self._known, [list(map(self._known.get, own)) for own in split]
-        new = {piece for own, values in zip(split, found, strict=True) for piece, value in zip(own, values, strict=True) if value is None}
+        known, alone, new = self._known, self._alone, set()
+        found = []
+        for text in texts:
+            first, *own = pieces_of(text)
+            # Every piece is looked up once; most are known.
+            values = list(map(known.get, own))
+            gaps = list(compress(count(), map(is_, values, repeat(None))))
+            missing = [own[i] for i in gaps]
+            new.update(missing)
+            found.append((first, values, gaps, missing))
         self._chars += sum(map(len, new))
         self._learn(new)
-        return [
-            self._total([first, *(known[piece] if value is None else value for piece, value in zip(own, values, strict=True))])
-            for first, own, values in zip(self._encode(firsts), split, found, strict=True)
-        ]
+        self._learn_alone({first for first, *_ in found})
+        totals = []
+        for first, values, gaps, missing in found:
+            for i, piece in zip(gaps, missing, strict=True):
+                values[i] = known[piece]
+            totals.append(alone[first] + self._total(values))
+        return totals
 
 
 def encoder_for(tokenizer_json: str, ids: bool = False) -> PieceEncoder:
