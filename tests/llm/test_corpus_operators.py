@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import time
 from collections import Counter
+from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -49,10 +52,15 @@ def _path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _ids(name: str, text: str | None) -> list[int]:
+@cache
+def _tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(_path(name)).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(_path(name))
+
+
+def _ids(name: str, text: str | None) -> list[int]:
+    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_counts(docs, none, texts):
@@ -73,6 +81,42 @@ def test_known_words_around_a_line_break_are_not_encoded_again(monkeypatch):
     assert encoded == []
 
 
+def test_words_of_small_letters_are_encoded_without_normalising():
+    encoder = tokenizing.PieceEncoder(tokenizing.read_tokenizer(_path("word_bpe_49k.json")), ids=True)
+    encoder.totals(["one"])
+    normalised: list = []
+    encoder._tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **_: normalised.extend(texts) or [])
+    text = "one übergroß naïvely xqzjk the s t ll ÿþð"
+    assert encoder.totals([text]) == [np.array(_ids("word_bpe_49k.json", text), "<u4").tobytes()]
+    assert normalised == []
+
+
+def test_settings_that_may_change_or_cut_small_letters_have_no_short_way():
+    settings = json.loads(tokenizing.read_tokenizer(_path("word_bpe_49k.json")))
+    cutter = settings["pre_tokenizer"]
+    split, to_bytes = cutter["pretokenizers"]
+    other = split | {"pattern": {"Regex": r"ing|[\p{L}]+|[\p{N}]"}}
+    assert tokenizing.small_letter_settings(settings)
+    assert tokenizing.small_letter_settings(settings | {"normalizer": {"type": "StripAccents"}}) is None
+    assert tokenizing.small_letter_settings(settings | {"pre_tokenizer": cutter | {"pretokenizers": [other, to_bytes]}}) is None
+    assert tokenizing.small_letter_settings(settings | {"pre_tokenizer": None}) is None
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("ids", [True, False])
+def test_a_full_memory_keeps_the_latest_words_and_changes_no_result(monkeypatch, texts, name, ids):
+    monkeypatch.setattr(tokenizing, "MEMORY_CHARS", 60)
+    encoder = tokenizing.PieceEncoder(tokenizing.read_tokenizer(_path(name)), ids)
+    given = [t or "" for t in texts] + ["e\u0301té Σας ΣΑΣ ǅ don't I'LL x1y2 a\u0301. b.\u0301 \n\n c\n", "\n", " ", " a", "a ", "a\n b"]
+    expected = [np.array(_ids(name, t), "<u4").tobytes() if ids else len(_ids(name, t)) for t in given]
+    assert [n for t in given for n in encoder.totals([t])] == expected
+    assert encoder.totals(given) == expected
+    assert encoder.totals([]) == []
+    encoder.totals(["a " + "long" * 10 + " words"])
+    encoder.totals(["a few words " + "more" * 5])
+    assert "words" in encoder._known and "long" * 10 not in encoder._known
+
+
 def test_packing_holds_every_token_once(docs, none, texts):
     rows = packing.pack(docs, _path("word_bpe_49k.json"), end_id=1, capacity=2048).collect()
     found: dict = {}

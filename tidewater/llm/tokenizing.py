@@ -18,11 +18,16 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import compress, count, repeat
-from operator import is_
+from itertools import groupby
 from types import ModuleType
+from typing import TYPE_CHECKING
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 #: Characters of pieces remembered by one Python worker before it starts afresh (about 300 MB).
 MEMORY_CHARS = 12_000_000
@@ -36,14 +41,46 @@ _BEFORE_WORD = re.compile(r"(?= \S)")
 _LINE_END = re.compile(r"\n(?<=\S\n)")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?=[\n\r\t ])")
 _CLOSING = ".,;:!?*#%&$|"
-
-
-def pieces_of(text: str) -> list[str]:
-    """The pieces of a text; each but the first stands for itself with one space before it, or without if it begins with a line break."""
-    if _WIDE_GAP.search(text) is None:
-        return _LINE_END.sub(" \n", text).split(" ")
-    first, *others = _BEFORE_WORD.split(text)
-    return [first, *(piece[1:] for piece in others)]
+#: Letters that neither lower-casing nor composing changes, whatever other such letter stands beside them.
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+
+
+def pieces_of(texts: Iterable[str]) -> pa.ListArray:
+    """The pieces of each text; each but the first stands for itself with one space before it, or without if it begins with a line break."""
+    kind = pa.list_(pa.large_string())
+    found = [pa.array([], kind)]
+    for wide, run in groupby(texts, lambda text: _WIDE_GAP.search(text) is not None):
+        if wide:
+            cut = map(_BEFORE_WORD.split, run)
+            found.append(pa.array([[first, *(piece[1:] for piece in others)] for first, *others in cut], kind))
+        else:
+            found.append(pc.split_pattern(pa.array([_LINE_END.sub(" \n", text) for text in run], pa.large_string()), " ").cast(kind))
+    return pa.concat_arrays(found)
+
+
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
+def small_letter_settings(settings: dict) -> dict | None:
+    """Settings of a tokenizer that gives words of small letters, one space between them, the same tokens in half the time.
+
+    It neither normalises nor searches for words. None if the settings given might change or cut such words.
+    """
+    normaliser, cutter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
+    steps = normaliser["normalizers"] if normaliser and normaliser["type"] == "Sequence" else [normaliser] * bool(normaliser)
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if not all(step == spaces or step["type"] in ("NFC", "Lowercase") for step in steps):
+        return None
+    match cutter.get("pretokenizers"):
+        case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"type": "ByteLevel"} as to_bytes]:
+            before, letters, _ = pattern.partition(r"[\p{L}]+|")
+            if not letters or re.fullmatch(r"('[a-z]+\|)*", before) is None or to_bytes["use_regex"] or to_bytes["add_prefix_space"]:
+                return None
+        case _:
+            return None
+    at_spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+    return settings | {"normalizer": None, "pre_tokenizer": cutter | {"pretokenizers": [at_spaces, to_bytes]}}
 
 
 @contextmanager
@@ -71,7 +108,10 @@ class PieceEncoder:
         self._alone: dict[str, int | bytes] = {}  # of texts' first pieces and of marks behind words
         self._chars = 0
         # Tokens that end a word, or else those that begin one with its space.
-        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        settings = json.loads(tokenizer_json)
+        quick = small_letter_settings(settings)
+        self._quick = Tokenizer.from_str(json.dumps(quick)) if quick else None
+        suffix = settings["model"].get("end_of_word_suffix")
         vocabulary = self._tokenizer.get_vocab()
         self._at_end = bool(suffix)
         self._marks = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -90,9 +130,9 @@ class PieceEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded] if self._ids else list(map(len, encoded))
 
-    def _encode_words(self, words: list[str]) -> list[int | bytes]:
+    def _encode_words(self, words: list[str], tokenizer: Tokenizer) -> list[int | bytes]:
         """Values of words of letters only, each with a space before it, encoded as one text and told apart by their marks."""
-        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(self._marks[ids]) + self._at_end
         cuts = np.concatenate([[0], cuts] if self._at_end else [cuts, [len(ids)]])
         if len(cuts) != len(words) + 1 or cuts[0] != 0 or cuts[-1] != len(ids):
@@ -102,25 +142,32 @@ class PieceEncoder:
         data, cuts = ids.tobytes(), (4 * cuts).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Add pieces, none of which is known yet."""
+    def _learn(self, pieces: list[str]) -> None:
+        """Add different pieces, none of which is known yet. They stay in order, as neighbours in memory are read faster."""
         known, alone = self._known, self._alone
-        heads, closed = set(), []
+        heads, closed = [], []
         for piece in pieces:
             head = piece.rstrip(_CLOSING)
             if len(head) == len(piece):
-                heads.add(piece)
+                heads.append(piece)
             elif head and head[-1].lower()[-1].isalnum():  # lower case may add a mark, which joins the full stop
                 if head not in known:
-                    heads.add(head)
+                    heads.append(head)
                 closed.append((piece, head, piece[len(head) :]))
             else:
-                heads.add(piece)
-        words = list(filter(str.isalpha, heads))
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            own = words[at : at + WORDS_AT_ONCE]
-            known.update(zip(own, self._encode_words(own), strict=True))
-        others = list(heads.difference(words))
+                heads.append(piece)
+        small, words, others = [], [], []
+        for head in dict.fromkeys(heads):
+            if self._quick and _SMALL_LETTERS.fullmatch(head):
+                small.append(head)
+            elif head.isalpha():
+                words.append(head)
+            else:
+                others.append(head)
+        for some, tokenizer in ((small, self._quick), (words, self._tokenizer)):
+            for at in range(0, len(some), WORDS_AT_ONCE):
+                own = some[at : at + WORDS_AT_ONCE]
+                known.update(zip(own, self._encode_words(own, tokenizer), strict=True))
         known.update(zip(others, self._encode([w if w[:1] == "\n" else " " + w for w in others]), strict=True))
         self._learn_alone({closing for _, _, closing in closed})
         known.update({piece: known[head] + alone[closing] for piece, head, closing in closed})
@@ -136,29 +183,42 @@ class PieceEncoder:
             return self._totals(texts)
 
     def _totals(self, texts: list[str]) -> list[int | bytes]:
-        if self._chars > MEMORY_CHARS:
-            self._known.clear()
-            self._alone.clear()
-            self._chars = 0
-        known, alone, new = self._known, self._alone, set()
-        found = []
-        for text in texts:
-            first, *own = pieces_of(text)
-            # Every piece is looked up once; most are known.
-            values = list(map(known.get, own))
-            gaps = list(compress(count(), map(is_, values, repeat(None))))
-            missing = [own[i] for i in gaps]
-            new.update(missing)
-            found.append((first, values, gaps, missing))
+        known, alone = self._known, self._alone
+        cut = pieces_of(texts)
+        ends, pieces = cut.offsets.to_numpy(), cut.flatten()
+        firsts = _strings(pieces.take(pa.array(ends[:-1])))
+        is_other = np.ones(len(pieces), bool)
+        is_other[ends[:-1]] = False
+        ends = ends - np.arange(len(ends))  # without the first pieces
+        # Arrow finds the different pieces, so that each is looked up once for all texts.
+        places = pieces.filter(pa.array(is_other)).dictionary_encode()
+        distinct = _strings(places.dictionary)
+        new = [piece for piece in distinct if piece not in known]
         self._chars += sum(map(len, new))
         self._learn(new)
-        self._learn_alone({first for first, *_ in found})
-        totals = []
-        for first, values, gaps, missing in found:
-            for i, piece in zip(gaps, missing, strict=True):
-                values[i] = known[piece]
-            totals.append(alone[first] + self._total(values))
-        return totals
+        self._learn_alone(set(firsts))
+        own = list(map(known.__getitem__, distinct))
+        values = pa.array(own, pa.large_binary() if self._ids else pa.int64()).take(places.indices)
+        firsts = [alone[first] for first in firsts]
+        if self._chars > MEMORY_CHARS:
+            self._forget(distinct, own)
+        if not self._ids:
+            sums = np.concatenate([[0], np.cumsum(values.to_numpy())])[ends]
+            return [first + n for first, n in zip(firsts, np.diff(sums).tolist(), strict=True)]
+        _, offsets, data = values.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[ends].tolist() if len(values) else [0] * len(ends)
+        data = memoryview(data or b"")
+        return [first + data[a:b] for first, a, b in zip(firsts, cuts, cuts[1:], strict=False)]
+
+    def _forget(self, pieces: list[str], values: list[int | bytes]) -> None:
+        """Remember only these pieces, the latest, among which are the common words; nothing if they are too many."""
+        self._known.clear()
+        self._alone.clear()
+        self._chars = sum(map(len, pieces))
+        if self._chars > MEMORY_CHARS // 2:
+            self._chars = 0
+        else:
+            self._known.update(zip(pieces, values, strict=True))
 
 
 def encoder_for(tokenizer_json: str, ids: bool = False) -> PieceEncoder:
