@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of
-from tidewater.operators.windows import reduce_windows, sliding_sum
+from tidewater.operators.windows import WINDOW_START_US, reduce_windows, sliding_sum
 from tidewater.plans import keyed
 from tidewater.sources.tables import read_table
 
@@ -45,6 +45,31 @@ def test_row_at_ten_seconds_lies_in_five_windows(spark):
     assert starts == [8000, 8500, 9000, 9500, 10000]
 
 
+def test_sliding_sums_shuffle_panes_and_not_windows(spark, sf001):
+    plan = keyed.sliding_key_sum(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above_last_shuffle, shuffled = plan.split("Exchange hashpartitioning", 1)
+    assert "posexplode" in above_last_shuffle and "HashAggregate" not in above_last_shuffle
+    assert WINDOW_START_US not in shuffled and "array(" not in shuffled.split("\n")[1]
+
+
+@pytest.mark.parametrize("size_ms, slide_ms", [(2500, 500), (500, 500), (30_000, 500)])
+def test_sliding_sums_of_odd_rows(spark, size_ms, slide_ms):
+    """Repeated rows, gaps, times before 1970 and at range borders, and rows without key, value or time."""
+    times = [None, None, -61_000, -1, 0, 0, 499, 500, 2600, 57_500, 59_999, 60_000, 62_400, 119_900, 3_600_000]
+    rows = [(key, value, ms) for key in (1, None) for ms in times for value in (None, 3, -8)] + [(2, None, 60_100), (3, 5, None)]
+    df = spark.createDataFrame(rows, "key long, value long, ms long").selectExpr("key", "value", "timestamp_millis(ms) AS arrival_ts")
+    want = {}
+    for key, value, ms in rows:
+        for k in range(size_ms // slide_ms):
+            at = (key, None if ms is None else ms - ms % slide_ms - k * slide_ms)
+            total, count = want.get(at, (None, 0))
+            want[at] = (total if value is None else (total or 0) + value, count + 1)
+    sums = sliding_sum(df, ["key"], "arrival_ts", "value", size_ms, slide_ms).selectExpr("key", "unix_millis(window_start) AS ms", "value_sum", "rows", "window_end - window_start AS length")
+    found = sums.collect()
+    assert len(found) == len(want) and {(r.key, r.ms): (r.value_sum, r.rows) for r in found} == want
+    assert {r.length.total_seconds() * 1000 for r in found if r.ms is not None} == {size_ms}
+
+
 def test_null_values_and_other_combiners(spark):
     rows = [(1, None, 0), (1, None, 100), (2, 5, 0), (2, None, 600), (2, -3, 2600), (3, 7, 0), (3, 9, 0)]
     df = spark.createDataFrame(rows, "key long, value long, ms long").selectExpr("key", "value", "timestamp_millis(ms) AS arrival_ts")

@@ -1,9 +1,9 @@
 """Tumbling and sliding windows over a time column, with built-in and user-supplied aggregates.
 
 Sliding windows are computed from panes: a pane is one slide-long slice of time, every window
-is ``size / slide`` consecutive panes, so each row is aggregated once into its pane and each
-pane result is then copied into the windows that hold it. That shuffles pane results instead
-of ``size / slide`` copies of every row.
+is ``size / slide`` consecutive panes, so each row is aggregated once into its pane and the
+windows are made of pane results. That shuffles pane results instead of ``size / slide`` copies
+of every row.
 
 User functions come in three shapes:
 
@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,21 +58,38 @@ def sliding_sum(
     df: DataFrame, key_cols: Sequence[str], ts_col: str, value_col: str, size_ms: int, slide_ms: int
 ) -> DataFrame:
     """Per window and key: ``value_sum`` (64-bit sum of non-null values, null if all are null)
-    and ``rows`` (row count). Columns: window_start, window_end, keys..., value_sum, rows."""
+    and ``rows`` (row count). Columns: window_start, window_end, keys..., value_sum, rows.
+
+    The panes of a key are sorted by time within coarse time ranges, and each window is summed at the
+    last pane it has. Tasks hold panes, never the windows, which can be ``size / slide`` times as many.
+    Rows without a time share a window without bounds, where each counts ``size / slide`` times.
+    """
     key_cols = list(key_cols)
     panes = df.groupBy(*key_cols, pane_start_us(ts_col, slide_ms).alias(PANE_US)).agg(
         F.sum(F.col(value_col).cast("bigint")).alias("_pane_sum"), F.count(F.lit(1)).alias("_pane_rows")
     )
-    windows = panes.select(
+    pane, start, range_us = F.col(PANE_US), F.col(WINDOW_START_US), _range_us(size_ms, slide_ms)
+    offsets_us = [o * MICROS_PER_MS for o in sliding_offsets(size_ms, slide_ms)]
+    in_time = Window.partitionBy(*key_cols, "_range").orderBy(PANE_US)
+
+    def up_to_pane(column: str) -> Column:
+        """The sums of ``column`` from the start of each window holding the pane."""
+        return F.array(*[F.sum(column).over(in_time.rangeBetween(-o, 0)) for o in offsets_us])
+
+    summed = panes.withColumn("_range", F.explode(_ranges_of_pane(pane, size_ms, slide_ms, range_us))).select(
         *key_cols,
-        F.explode(_window_starts_of_pane(F.col(PANE_US), size_ms, slide_ms)).alias(WINDOW_START_US),
-        "_pane_sum",
-        "_pane_rows",
-    )
-    summed = windows.groupBy(WINDOW_START_US, *key_cols).agg(
-        F.sum("_pane_sum").alias("value_sum"), F.sum("_pane_rows").alias("rows")
+        "_range",
+        PANE_US,
+        F.lead(PANE_US).over(in_time).alias("_next_pane"),
+        up_to_pane("_pane_sum").alias("_sums"),
+        up_to_pane("_pane_rows").alias("_row_counts"),
     )
-    return with_window_bounds(summed, size_ms)
+    windows = summed.select("*", F.posexplode(_window_starts_of_pane(pane, size_ms, slide_ms)).alias("_nth", WINDOW_START_US))
+    is_last_pane = F.col("_next_pane").isNull() | (F.col("_next_pane") >= start + F.lit(size_ms * MICROS_PER_MS))
+    complete = F.when(start.isNull(), F.col("_nth") == 0).otherwise((_range_of(start, range_us) == F.col("_range")) & is_last_pane)
+    times = F.when(start.isNull(), F.lit(len(offsets_us))).otherwise(F.lit(1))
+    sums = [(F.col(c)[F.col("_nth")] * times).alias(name) for c, name in (("_sums", "value_sum"), ("_row_counts", "rows"))]
+    return with_window_bounds(windows.where(complete).select(WINDOW_START_US, *key_cols, *sums), size_ms)
 
 
 #: pandas types that hold integers beside nulls exactly; its default would be doubles.
@@ -149,6 +166,16 @@ def _range_us(size_ms: int, slide_ms: int, range_ms: int | None = None) -> int:
     return max(slide_us, length + (-length) % slide_us)
 
 
+def _range_of(start_us: Column, range_us: int) -> Column:
+    """Number of the coarse time range that holds a window start."""
+    return F.floor(start_us / F.lit(range_us)).cast("bigint")
+
+
+def _ranges_of_pane(pane_us: Column, size_ms: int, slide_ms: int, range_us: int) -> Column:
+    """The coarse time ranges that the windows holding a pane start in."""
+    return F.array_distinct(F.array(*[_range_of(pane_us - F.lit(o * MICROS_PER_MS), range_us) for o in sliding_offsets(size_ms, slide_ms)]))
+
+
 def reduce_windows(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -320,10 +347,8 @@ def apply_to_windows(
     key_cols = list(key_cols)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in key_cols and c != ts_col]
     size_us, slide_us = size_ms * MICROS_PER_MS, slide_ms * MICROS_PER_MS
-    offsets = sliding_offsets(size_ms, slide_ms)
     range_us = _range_us(size_ms, slide_ms, range_ms or max(10_000, 4 * size_ms))
-    pane = pane_start_us(ts_col, slide_ms)
-    ranges = F.array_distinct(F.array(*[F.floor((pane - F.lit(o * MICROS_PER_MS)) / F.lit(range_us)).cast("bigint") for o in offsets]))
+    ranges = _ranges_of_pane(pane_start_us(ts_col, slide_ms), size_ms, slide_ms, range_us)
     values = [c for c in columns if c not in key_cols]
     prepared = df.select(
         *key_cols, *values, F.unix_micros(F.col(ts_col)).alias("_ts_us"), F.explode(ranges).alias("_range")
