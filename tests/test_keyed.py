@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of
-from tidewater.operators.windows import WINDOW_START_US, reduce_windows, sliding_sum
+from tidewater.operators.windows import WINDOW_START_US, apply_to_windows, reduce_windows, sliding_sum
 from tidewater.plans import keyed
 from tidewater.sources.tables import read_table
 
@@ -70,6 +70,21 @@ def test_sliding_sums_of_odd_rows(spark, size_ms, slide_ms):
     assert {r.length.total_seconds() * 1000 for r in found if r.ms is not None} == {size_ms}
 
 
+def test_window_function_rows_are_shuffled_with_their_slide_only(spark, tmp_path, monkeypatch):
+    """Rows without key or value, repeated ones and ones at the edges of slides and ranges keep their sums."""
+    times = [-1, 0, 1, 499_999, 500_000, 2_499_999, 9_999_999, 10_000_000, 10_000_001, 12_000_000, 59_999_999]
+    rows = [(key, value, us) for key in (1, 2, None) for us in times for value in (None, 3, 3, -8)] + [(4, None, 7)]
+    values = spark.createDataFrame(rows, "key long, value long, us long").selectExpr("key", "value", "timestamp_micros(us) AS arrival_ts")
+    values.write.parquet(str(tmp_path / "keyed_values.parquet"))
+    given = []
+    monkeypatch.setattr(keyed, "apply_to_windows", lambda df, *args, **named: given.append(df) or apply_to_windows(df, *args, **named))
+    found = keyed.window_apply_sum(spark, str(tmp_path))
+    want = sliding_sum(values, ["key"], "arrival_ts", "value", 2500, 500)
+    assert rows_of(found) == rows_of(want.select(*found.columns))
+    assert given[0].count() == len(rows)
+    assert given[0].where("unix_micros(arrival_ts) % 500000 != 0").count() == 0
+
+
 def test_null_values_and_other_combiners(spark):
     rows = [(1, None, 0), (1, None, 100), (2, 5, 0), (2, None, 600), (2, -3, 2600), (3, 7, 0), (3, 9, 0)]
     df = spark.createDataFrame(rows, "key long, value long, ms long").selectExpr("key", "value", "timestamp_millis(ms) AS arrival_ts")
@@ -136,7 +151,6 @@ def test_stream_windows_matches_brute_force():
 
 
 def test_window_function_sums_large_values_beside_nulls(spark):
-    from tidewater.operators.windows import apply_to_windows
     from tidewater.plans.keyed import WINDOW_SUM_SCHEMA, make_window_sum
 
     large = 2**53 + 1
@@ -147,7 +161,6 @@ def test_window_function_sums_large_values_beside_nulls(spark):
 
 
 def test_range_length_does_not_change_results(spark, odd):
-    from tidewater.operators.windows import apply_to_windows
     from tidewater.plans.keyed import WINDOW_SUM_SCHEMA, make_window_sum
     from tidewater.sources.tables import read_table
 

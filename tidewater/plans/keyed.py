window_apply_sum: shuffle a row's half-second slide, not its exact time

Symptom: The job shuffles almost three times as many bytes as it reads.
Evidence: the profiler on 5.6 million rows: 69 MB shuffled in one exchange, about 10 bytes a row. The microseconds of arrival differ in every row, so they compress badly, yet the window function never sees them.
Fix: Times are rounded down to the start of their slide before the shuffle, which decides the windows of a row just as well. The function still gets every row of a window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 510 s, shuffle 0.69 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 537 -> 50 MB; at 6 GB of input CPU 2063 -> 1963 s, shuffle 4.16 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 484 -> 526 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 537 -> 50 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.windows import WINDOW_START_US, apply_to_windows, reduce_windows, sliding_sum
+from ..operators.windows import WINDOW_START_US, apply_to_windows, pane_start_us, reduce_windows, sliding_sum
 from ..sources.tables import read_table
 
 SIZE_MS = 2500
@@ -59,8 +59,10 @@ def make_window_sum(size_ms: int):
 def window_apply_sum(spark: SparkSession, tables_dir: str, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Sliding-window sums and row counts per key from a function given all of a window's rows."""
     values = read_table(spark, tables_dir, "keyed_values").select("key", "value", "arrival_ts")
+    # The function never sees a row's time, so the slide that holds it is all that has to be shuffled.
+    panes = values.withColumn("arrival_ts", F.timestamp_micros(pane_start_us("arrival_ts", slide_ms)))
     return apply_to_windows(
-        values, ["key"], "arrival_ts", size_ms, slide_ms, make_window_sum(size_ms), WINDOW_SUM_SCHEMA, columns=["value"]
+        panes, ["key"], "arrival_ts", size_ms, slide_ms, make_window_sum(size_ms), WINDOW_SUM_SCHEMA, columns=["value"]
     )
 
 
