@@ -60,6 +60,26 @@ def test_many_rows_at_one_instant(spark):
     assert got == brute_force(rows)
 
 
+def test_rows_without_event_time_or_order_value(spark):
+    """Nulls come first in the order; a row without event time is on time and moves no watermark."""
+    ordered = [(None, 1, 50_000), (None, 2, None), (0, None, 20_000), (0, 1, 46_000), (0, 2, 48_000), (3, None, None), (3, 0, 90_000), (4, 0, 10)]
+    rows = [(seq, *row) for seq, row in enumerate(ordered)]
+    df = spark.createDataFrame(rows[::-1], "seq long, arrival long, offset long, event_ms long")
+    for chunks in (1, 3, 20):
+        got = {r.seq: (r.watermark_ms, r.status) for r in label_late_records(df, ["arrival", "offset"], "event_ms", chunks=chunks).collect()}
+        assert [got[i][0] for i in range(8)] == [None, 47_000, 47_000, 47_000, 47_000, 47_000, 47_000, 87_000]
+        assert [got[i][1] for i in range(8)] == ["on_time", "on_time", "dropped", "late_kept", "on_time", "on_time", "on_time", "dropped"]
+
+
+def test_order_columns_are_not_shuffled_for_the_scan(spark):
+    rows = spark.range(100).selectExpr("id AS arrival", "id AS offset", "id * 100 AS event_ms", "id % 3 AS kind")
+    counts = label_late_records(rows, ["arrival", "offset"], "event_ms", chunks=4).groupBy("kind", "status").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    scans = [part.split("\n")[1] for part in plan.split("Exchange hashpartitioning(_chunk")[1:]]
+    shuffled = [line for line in scans if "kind" in line]
+    assert shuffled and not any("arrival" in line or "offset" in line for line in shuffled)
+
+
 def test_chunks_follow_the_order_and_split_a_burst(spark):
     from tidewater.operators.chunking import CHUNK, with_order_chunk
 

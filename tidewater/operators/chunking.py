@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, shuffle_partitions
 
 CHUNK = "_chunk"
+POSITION = "_position"
 
 
 def default_chunks(df: DataFrame) -> int:
@@ -23,13 +24,16 @@ def default_chunks(df: DataFrame) -> int:
     return max(1, 4 * shuffle_partitions(df.sparkSession))
 
 
-def with_order_chunk(df: DataFrame, order_cols: str | Sequence[str], chunks: int | None = None) -> DataFrame:
+def with_order_chunk(df: DataFrame, order_cols: str | Sequence[str], chunks: int | None = None, positions: bool = False) -> DataFrame:
     """Add ``_chunk``, at most ``chunks`` numbers that never fall along ``order_cols`` (nulls first).
 
     Rows alike in all order columns share a chunk. The rows are checkpointed with their chunk (an
-    eager job), so that every branch of a plan sees the same one.
+    eager job), so that every branch of a plan sees the same one. With ``positions``, ``_position`` numbers
+    the rows in their order, so that a later sort needs no other column.
     """
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     checkpoint_dir(df.sparkSession)
     ranges = df.repartitionByRange(chunks or default_chunks(df), *order_cols)
+    if positions:
+        ranges = ranges.sortWithinPartitions(*order_cols).withColumn(POSITION, F.monotonically_increasing_id())
     return ranges.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)

@@ -14,9 +14,10 @@ input: a window closes once the watermark passes its end, and records for it are
 
 The running maximum is a prefix scan over the arrival order, computed without a global sort:
 rows are cut into contiguous chunks (``operators.chunking``), each chunk scans its own rows in a
-window partitioned by chunk, and the maxima of all earlier chunks come from a per-chunk table
-whose size is bounded by the chunk count, which is broadcast back. The scan and the per-chunk
-table read the same checkpointed rows instead of recomputing their (often costly) lineage.
+window partitioned by chunk and sorted by position, and the maxima of all earlier chunks come from
+a per-chunk table whose size is bounded by the chunk count, which is broadcast back. The scan and
+the per-chunk table read the same checkpointed rows instead of recomputing their (often costly)
+lineage. Positions stand for the order columns, which are then only shuffled if the caller uses them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timewin import millis_to_timestamp, shifted_ms, window_start_ms
-from .chunking import CHUNK, with_order_chunk
+from .chunking import CHUNK, POSITION, with_order_chunk
 
 ON_TIME = "on_time"
 LATE_KEPT = "late_kept"
@@ -60,11 +61,10 @@ def label_late_records(
     among records that came before all of these, if any. The records are checkpointed in chunks of
     that order first (an eager job).
     """
-    order_cols = list(order_cols)
-    chunked = with_order_chunk(records, order_cols, chunks)
+    chunked = with_order_chunk(records, order_cols, chunks, positions=True)
     event = F.col(event_col)
 
-    earlier_in_chunk = Window.partitionBy(CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_chunk = Window.partitionBy(CHUNK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     scanned = chunked.withColumn("_max_in_chunk", F.max(event).over(earlier_in_chunk))
 
     chunk_max = chunked.groupBy(CHUNK).agg(F.max(event).alias("_chunk_max"))
@@ -77,7 +77,7 @@ def label_late_records(
         scanned.join(F.broadcast(carry), CHUNK, "left")
         .withColumn("watermark_ms", watermark)
         .withColumn("status", late_status(event, F.col("watermark_ms"), window_ms))
-        .drop(CHUNK, "_max_in_chunk", "_max_before_chunk")
+        .drop(CHUNK, POSITION, "_max_in_chunk", "_max_before_chunk")
     )
 
 
