@@ -175,6 +175,12 @@ def test_range_length_does_not_change_results(spark, odd):
         assert rows_of(applied.select("window_start", "key", "value_sum")) == base
 
 
+def test_window_function_tasks_are_not_merged(spark, sf001):
+    values = read_table(spark, sf001, "keyed_values")
+    rows = apply_to_windows(values, ["key"], "arrival_ts", 2500, 500, keyed.make_window_sum(2500), keyed.WINDOW_SUM_SCHEMA, ["value"])
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_values_are_combined_before_the_shuffle(spark, odd):
     plan = keyed.custom_window_reduce(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "collect_list" not in plan

window_apply_sum: tasks are no longer merged by compressed size

Symptom: With a smaller shuffle, Spark merges partitions into fewer tasks, and each task has more rows to sort.
Evidence: 56 million rows, 24 shuffle partitions, 6 local tasks, 3 GB heap, Spark's event log: with exact times 12 tasks, largest 319 MB, 370 MB spilled; with slides only 8 tasks, largest 654 MB, 191 MB spilled.
Fix: Rows are dealt to the session's number of shuffle partitions, which Spark leaves as they are. Jobs with a user combiner over windows get the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 510 s, shuffle 0.69 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 537 -> 50 MB; at 6 GB of input CPU 2063 -> 1963 s, shuffle 4.16 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 484 -> 526 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 537 -> 50 MB.

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timewin import MICROS_PER_MS, floor_to, sliding_offsets, window_bounds, window_start_us
+from ..session import shuffle_partitions
 
 WINDOW_START_US = "_window_start_us"
 PANE_US = "_pane_us"
@@ -354,7 +355,9 @@ def apply_to_windows(
         *key_cols, *values, F.unix_micros(F.col(ts_col)).alias("_ts_us"), F.explode(ranges).alias("_range")
     )
     group_cols = [*key_cols, "_range"]
-    arranged = prepared.repartition(*group_cols).sortWithinPartitions(*group_cols, "_ts_us")
+    # With a given number, Spark does not merge partitions by their compressed size, which says little about the rows to sort.
+    partitions = shuffle_partitions(df.sparkSession)
+    arranged = prepared.repartition(partitions, *group_cols).sortWithinPartitions(*group_cols, "_ts_us")
     out_cols = [*key_cols, *values]
     result_schema = arrow_schema(df.sparkSession, schema)
 
